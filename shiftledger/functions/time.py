@@ -51,9 +51,10 @@ def punch_seconds_strict(text) -> Column:
 def format_seconds(seconds) -> Column:
     """Seconds after midnight as zero-padded ``HH:MM:SS`` text; NULL stays NULL."""
     s = _col(seconds)
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d",
         F.floor(s / 3600).cast("int"),
         (F.floor(s / 60) % 60).cast("int"),
         (s % 60).cast("int"),
     )
+    return F.when(s.isNotNull(), text)
