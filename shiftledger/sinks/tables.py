@@ -87,3 +87,9 @@ def publish_partitioned(df: DataFrame, target: str, columns=("year", "month")) -
         .partitionBy(*columns)
         .parquet(target)
     )
+
+
+def ensure_table(spark: SparkSession, name: str, schema, location: str) -> None:
+    """Create the catalog table ``name`` over Parquet files at ``location`` unless it exists."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
