@@ -18,27 +18,28 @@ from shiftledger.operators.payroll import shift_hours
 DAY = 86400
 
 
-def typical_shift_lengths(timesheets: DataFrame, min_shifts: int = 5, accuracy: int = 10000) -> DataFrame:
-    """Median worked seconds per employee over clean shifts, with the shift count behind it.
+def typical_shift_lengths(timesheets: DataFrame, min_shifts: int = 5, accuracy: int = 10000):
+    """Median worked seconds per employee over clean shifts, and the company-wide median.
 
-    Employees with fewer than ``min_shifts`` clean shifts fall back to the
-    company-wide median (``basis`` says which was used).
+    Returns ``(per_employee, company_median)``.  Employees with fewer than
+    ``min_shifts`` clean shifts fall back to the company median (``basis``
+    says which was used).  The company median is one number from a
+    mergeable sketch, so it is taken to the driver as a scalar.
     """
     lengths = shift_hours(clean_timesheets(timesheets))
+    company = lengths.agg(F.percentile_approx("seconds", 0.5, accuracy)).first()[0]
     per_employee = lengths.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("shifts"),
         F.percentile_approx("seconds", 0.5, accuracy).alias("employee_median"),
     )
-    company = lengths.agg(F.percentile_approx("seconds", 0.5, accuracy).alias("company_median"))
-    with_company = per_employee.join(F.broadcast(company), how="left")
     own = F.col("shifts") >= min_shifts
-    return with_company.select(
+    typical = per_employee.select(
         "employee_id",
         "shifts",
-        F.when(own, F.col("employee_median")).otherwise(F.col("company_median")).alias("typical_seconds"),
+        F.when(own, F.col("employee_median")).otherwise(F.lit(company)).alias("typical_seconds"),
         F.when(own, F.lit("employee")).otherwise(F.lit("company")).alias("basis"),
-        "company_median",
     )
+    return typical, company
 
 
 def impute_missing_punches(timesheets: DataFrame, min_shifts: int = 5) -> DataFrame:
@@ -50,8 +51,7 @@ def impute_missing_punches(timesheets: DataFrame, min_shifts: int = 5) -> DataFr
     else before it.  Employees never seen with a clean shift use the
     company median.  Rows missing both punches stay out.
     """
-    stats = typical_shift_lengths(timesheets, min_shifts)
-    company = stats.select(F.max("company_median").alias("fallback"))
+    stats, company = typical_shift_lengths(timesheets, min_shifts)
     one_missing = timesheets.where(F.col("checkin").isNull() != F.col("checkout").isNull()).select(
         "timesheet_id",
         "employee_id",
@@ -59,10 +59,8 @@ def impute_missing_punches(timesheets: DataFrame, min_shifts: int = 5) -> DataFr
         punch_seconds_strict("checkin").alias("cin"),
         punch_seconds_strict("checkout").alias("cout"),
     )
-    joined = one_missing.join(stats.select("employee_id", "typical_seconds", "basis"), "employee_id", "left").join(
-        F.broadcast(company), how="left"
-    )
-    length = F.coalesce(F.col("typical_seconds"), F.col("fallback"))
+    joined = one_missing.join(stats.select("employee_id", "typical_seconds", "basis"), "employee_id", "left")
+    length = F.coalesce(F.col("typical_seconds"), F.lit(company))
     basis = F.coalesce(F.col("basis"), F.lit("company"))
     known = F.coalesce(F.col("cin"), F.col("cout"))
     later = known + length
