@@ -33,6 +33,7 @@ from shiftledger.sinks.tables import (
     publish_partitioned,
     read_folder,
     replace_contents,
+    replace_table_location,
     require_not_null,
     write_run,
 )
@@ -192,6 +193,15 @@ def run_snapshot(
     return read_folder(spark, target, SALARY_EFFECTIVITY)
 
 
+def run_snapshot_table(
+    spark: SparkSession, employees: DataFrame, timesheets: DataFrame, table: str, staging_root: str
+) -> DataFrame:
+    """Full-snapshot job into a catalog table, switched atomically to the new content."""
+    result = require_not_null(payroll.salary_per_hour(employees, timesheets, strict=True), RESULT_COLUMNS)
+    replace_table_location(spark, table, result, staging_root, SALARY_EFFECTIVITY)
+    return spark.table(table)
+
+
 def run_append(
     spark: SparkSession, employees: DataFrame, timesheets: DataFrame, target: str, staging_root=None
 ) -> DataFrame:

@@ -93,3 +93,22 @@ def ensure_table(spark: SparkSession, name: str, schema, location: str) -> None:
     """Create the catalog table ``name`` over Parquet files at ``location`` unless it exists."""
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def replace_table_location(spark: SparkSession, name: str, df: DataFrame, staging_root: str, schema=None) -> str:
+    """Replace the content of catalog table ``name`` by pointing it at a fresh, validated copy.
+
+    ``df`` is written to a new folder under ``staging_root`` (checks inside its
+    plan fail there, leaving the table as it was); the table is created over
+    that folder if missing, or re-pointed to it in one catalog operation, so
+    readers see either the old or the new content, never a mix.  The previous
+    folder is left in place.  Returns the new location.
+    """
+    location = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema or df.schema)
+    return location

@@ -180,3 +180,15 @@ def test_jdbc_options():
     assert read["dbtable"] == "(SELECT * FROM t) AS q" and read["numPartitions"] == "3" and "query" not in read
     with pytest.raises(ValueError):
         jdbc_read_options("u")
+
+
+def test_snapshot_into_catalog_table_switches_atomically(spark, workdir):
+    employees, timesheets = clean_inputs(spark)
+    name = "effectivity_" + workdir.rsplit("/", 1)[-1].replace("-", "_")
+    first = rows(jobs.run_snapshot_table(spark, employees, timesheets, name, f"{workdir}/versions"))
+    assert first == rows(payroll.salary_per_hour(employees, timesheets, strict=True))
+    bad_employees, bad_timesheets = edge_frames(spark)
+    with pytest.raises(PySparkException, match="strict mode"):
+        jobs.run_snapshot_table(spark, bad_employees, bad_timesheets, name, f"{workdir}/versions")
+    assert rows(spark.table(name)) == first
+    assert rows(jobs.run_snapshot_table(spark, employees, timesheets, name, f"{workdir}/versions")) == first
