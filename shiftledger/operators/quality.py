@@ -12,13 +12,14 @@ from shiftledger.functions import (
     format_seconds,
     integral_div,
     month_label,
+    month_start,
     punch_is_valid,
     punch_seconds,
     punch_seconds_strict,
     year_label,
 )
 from shiftledger.operators.cleaning import clean_timesheets, resolve_employees
-from shiftledger.operators.payroll import branch_month_sums, employee_month_totals, labelled
+from shiftledger.operators.payroll import branch_month_sums, employee_month_totals, labelled, shift_hours
 from shiftledger.schemas import EMPLOYEE_COLUMNS, REQUIRED
 
 
@@ -324,3 +325,36 @@ def shifts_outside_employment(employees: DataFrame, timesheets: DataFrame) -> Da
             F.col("shifts").cast("long"),
         )
     )
+
+
+def employee_month_attendance(timesheets: DataFrame) -> DataFrame:
+    """Per employee and calendar month: raw rows, rows missing a punch, clean shifts,
+    work days, worked seconds, reversed and zero-length shifts.
+
+    Raw rows and clean shifts are each reduced per (employee, month) with
+    map-side combining before they are joined, so a pooled account is never
+    gathered in one task.
+    """
+    raw = timesheets.groupBy("employee_id", month_start("date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("checkin").isNull() | F.col("checkout").isNull()).alias("missing_punch_rows"),
+    )
+    shifts = shift_hours(clean_timesheets(timesheets))
+    clean = shifts.groupBy("employee_id", month_start("date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("clean_shifts"),
+        F.count_distinct("date").alias("work_days"),
+        F.sum("seconds").alias("seconds"),
+        F.count_if(F.col("checkout_seconds") < F.col("checkin_seconds")).alias("reversed_shifts"),
+        F.count_if(F.col("seconds") == 0).alias("zero_length_shifts"),
+    )
+    joined = raw.join(clean, ["employee_id", "month_start"], "left")
+    counts = ["clean_shifts", "work_days", "seconds", "reversed_shifts", "zero_length_shifts"]
+    return labelled(
+        joined.select(
+            "month_start",
+            "employee_id",
+            "rows",
+            "missing_punch_rows",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        )
+    )

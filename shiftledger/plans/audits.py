@@ -88,3 +88,8 @@ def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def shifts_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with shifts outside all their stated employment periods."""
     return quality.shifts_outside_employment(_employees(spark, data_dir), _timesheets(spark, data_dir))
+
+
+def employee_month_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance summary per employee and month."""
+    return quality.employee_month_attendance(_timesheets(spark, data_dir))
