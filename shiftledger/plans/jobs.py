@@ -6,9 +6,9 @@ published, both to cut the lineage (so that appending to a table a plan
 also reads can never change that plan's answer) and so that a failed check
 leaves the published tables untouched.
 
-The functions at the bottom take ``(spark, data_dir)``: they
-copy the stored tables of ``data_dir`` into a fresh workspace under the
-session's checkpoint folder, run the job there and return its result.
+The functions at the bottom take ``(spark, data_dir)``: they read the
+stored tables of ``data_dir`` as they are, write everything new into a fresh
+folder under the session's checkpoint folder, and return the job's result.
 """
 
 import uuid
@@ -60,13 +60,6 @@ def _unprocessed(spark: SparkSession, lines: DataFrame, ledger_path: str) -> Dat
     return lines
 
 
-def _next_id(spark: SparkSession, employees_path: str) -> int:
-    if not folder_exists(spark, employees_path):
-        return 1
-    top = read_folder(spark, employees_path, EMPLOYEES_WITH_ID).agg(F.max("id")).first()[0]
-    return (top or 0) + 1
-
-
 def _raise_if_rejected(results: DataFrame, what: str) -> None:
     rejected = results.where(~F.col("accepted"))
     bad = rejected.count()
@@ -76,27 +69,43 @@ def _raise_if_rejected(results: DataFrame, what: str) -> None:
 
 
 # --- loading received files -------------------------------------------------
+#
+# The loaders take the table's current rows as a DataFrame (``stored``, used
+# only to check keys and to find the largest id) and the folder that
+# receives the accepted rows (``target``).  For a table kept in one folder
+# both come from that folder; a table made of read-only base files plus a
+# folder of loaded rows passes their union (:func:`current_rows`), so the
+# base is never copied.
+
 
+def current_rows(spark: SparkSession, base: DataFrame, loaded: str, schema) -> DataFrame:
+    """A table's rows: ``base`` plus whatever has been loaded into the folder ``loaded``."""
+    if folder_exists(spark, loaded):
+        return base.unionByName(read_folder(spark, loaded, schema).select(*base.columns))
+    return base
 
-def load_timesheet_files(spark: SparkSession, lines: DataFrame, timesheets_path: str, staging_root=None) -> DataFrame:
-    """All-or-nothing load of timesheet file lines into the timesheets table.
+
+def load_timesheet_files(
+    spark: SparkSession, lines: DataFrame, stored: DataFrame, target: str, staging_root=None
+) -> DataFrame:
+    """All-or-nothing load of timesheet file lines.
 
     Returns the appended rows; raises :class:`InvalidUpload` and writes
     nothing if any line breaks a rule (including a timesheet_id repeated
-    among the new lines or already stored).
+    among the new lines or found in ``stored``).
     """
-    stored = read_folder(spark, timesheets_path, TIMESHEETS)
     results = _stage(spark, timesheet_load_results(lines, stored), staging_root, "timesheet_lines")
     _raise_if_rejected(results, "timesheet")
     accepted = results.select(*TIMESHEET_COLUMNS)
-    append_rows(accepted, timesheets_path)
+    append_rows(accepted, target)
     return accepted
 
 
 def load_timesheet_files_quarantine(
     spark: SparkSession,
     lines: DataFrame,
-    timesheets_path: str,
+    stored: DataFrame,
+    target: str,
     quarantine_path: str,
     ledger_path: str,
     staging_root=None,
@@ -107,10 +116,9 @@ def load_timesheet_files_quarantine(
     on the same files writes nothing twice.  Returns the ledger rows of the
     given lines: accepted flag, parsed values and reason.
     """
-    stored = read_folder(spark, timesheets_path, TIMESHEETS)
     fresh = _unprocessed(spark, lines, ledger_path)
     results = _stage(spark, timesheet_load_results(fresh, stored), staging_root, "timesheet_lines")
-    append_rows(results.where("accepted").select(*TIMESHEET_COLUMNS), timesheets_path)
+    append_rows(results.where("accepted").select(*TIMESHEET_COLUMNS), target)
     append_rows(
         results.where(~F.col("accepted")).select(*LEDGER_KEY, F.col("text").alias("line"), "reason"),
         quarantine_path,
@@ -119,29 +127,39 @@ def load_timesheet_files_quarantine(
     return spark.read.parquet(ledger_path).join(lines.select(*LEDGER_KEY), list(LEDGER_KEY), "left_semi")
 
 
-def load_employee_files(spark: SparkSession, lines: DataFrame, employees_path: str, staging_root=None) -> DataFrame:
-    """All-or-nothing load of employee file lines, each accepted record getting a new id."""
-    first = _next_id(spark, employees_path)
-    results = _stage(spark, employee_load_results(lines, F.lit(first)), staging_root, "employee_lines")
+def _next_id(stored: DataFrame) -> int:
+    return (stored.agg(F.max("id")).first()[0] or 0) + 1
+
+
+def load_employee_files(
+    spark: SparkSession, lines: DataFrame, stored: DataFrame, target: str, staging_root=None
+) -> DataFrame:
+    """All-or-nothing load of employee file lines, each accepted record getting a new id.
+
+    ``stored`` holds the current records with their ``id``; new ids start
+    above its largest.
+    """
+    results = _stage(spark, employee_load_results(lines, F.lit(_next_id(stored))), staging_root, "employee_lines")
     _raise_if_rejected(results, "employee")
     accepted = results.select("id", *EMPLOYEE_COLUMNS)
-    append_rows(accepted, employees_path)
+    append_rows(accepted, target)
     return accepted
 
 
 def load_employee_files_quarantine(
     spark: SparkSession,
     lines: DataFrame,
-    employees_path: str,
+    stored: DataFrame,
+    target: str,
     quarantine_path: str,
     ledger_path: str,
     staging_root=None,
 ) -> DataFrame:
     """Load valid employee records with new ids, quarantine invalid lines, record every line."""
-    first = _next_id(spark, employees_path)
+    first = _next_id(stored)
     fresh = _unprocessed(spark, lines, ledger_path)
     results = _stage(spark, employee_load_results(fresh, F.lit(first)), staging_root, "employee_lines")
-    append_rows(results.where("accepted").select("id", *EMPLOYEE_COLUMNS), employees_path)
+    append_rows(results.where("accepted").select("id", *EMPLOYEE_COLUMNS), target)
     append_rows(
         results.where(~F.col("accepted")).select(*LEDGER_KEY, F.col("text").alias("line"), "reason"),
         quarantine_path,
@@ -267,77 +285,89 @@ def upsert_results_by_key(
     return read_folder(spark, target, SALARY_EFFECTIVITY)
 
 
-def daily_load_and_report(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
-    """Daily run over the tables kept under ``warehouse``.
+def daily_load_and_report(
+    spark: SparkSession, lines: DataFrame, employees: DataFrame, timesheets: DataFrame, warehouse: str
+) -> DataFrame:
+    """Daily run: load received files with quarantine, recompute the metric, append it.
 
-    Loads accepted employee and timesheet lines (quarantining the rest),
-    recomputes the metric over the enlarged tables, appends it to
-    ``salary_effectivity`` and returns the appended rows.
+    ``employees`` (with ``id``) and ``timesheets`` are the stored rows;
+    accepted lines are loaded into ``<warehouse>/employees`` and
+    ``<warehouse>/timesheets``, rejected ones into the quarantine folders, and
+    the metric over the enlarged tables is appended to
+    ``<warehouse>/salary_effectivity``.  Returns the appended rows.
     """
-    tables = {t: f"{warehouse}/{t}" for t in ("employees", "timesheets", "salary_effectivity")}
+    loaded_employees = f"{warehouse}/employees"
+    loaded_timesheets = f"{warehouse}/timesheets"
+    staging = f"{warehouse}/staging"
     load_employee_files_quarantine(
-        spark, lines, tables["employees"], f"{warehouse}/employee_quarantine", f"{warehouse}/employee_ledger",
-        f"{warehouse}/staging",
+        spark,
+        lines,
+        current_rows(spark, employees, loaded_employees, EMPLOYEES_WITH_ID),
+        loaded_employees,
+        f"{warehouse}/employee_quarantine",
+        f"{warehouse}/employee_ledger",
+        staging,
     ).count()
     load_timesheet_files_quarantine(
-        spark, lines, tables["timesheets"], f"{warehouse}/timesheet_quarantine", f"{warehouse}/timesheet_ledger",
-        f"{warehouse}/staging",
+        spark,
+        lines,
+        current_rows(spark, timesheets, loaded_timesheets, TIMESHEETS),
+        loaded_timesheets,
+        f"{warehouse}/timesheet_quarantine",
+        f"{warehouse}/timesheet_ledger",
+        staging,
     ).count()
-    employees = read_folder(spark, tables["employees"], EMPLOYEES_WITH_ID).select(*EMPLOYEE_COLUMNS)
-    timesheets = read_folder(spark, tables["timesheets"], TIMESHEETS)
-    return run_append(spark, employees, timesheets, tables["salary_effectivity"], f"{warehouse}/staging")
+    all_employees = current_rows(spark, employees, loaded_employees, EMPLOYEES_WITH_ID).select(*EMPLOYEE_COLUMNS)
+    all_timesheets = current_rows(spark, timesheets, loaded_timesheets, TIMESHEETS)
+    return run_append(spark, all_employees, all_timesheets, f"{warehouse}/salary_effectivity", staging)
 
 
 # --- the jobs over a data folder ---------------------------------------------
 
 
-def _workspace(spark: SparkSession, data_dir: str, purpose: str, tables) -> str:
-    """Copy stored tables of ``data_dir`` into a fresh workspace; employees get record ids."""
-    root = new_work_dir(spark, purpose)
-    for name in tables:
-        df = read_table(spark, data_dir, name)
-        if name == "employees":
-            df = quality.assign_record_ids(df)
-        df.write.parquet(f"{root}/{name}")
-    return root
-
-
-def _employees(spark, root):
-    return read_folder(spark, f"{root}/employees", EMPLOYEES_WITH_ID)
+def _stored_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored employee records with their row ids (taken straight off the scan)."""
+    return quality.assign_record_ids(read_table(spark, data_dir, "employees"))
 
 
 def load_timesheet_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-or-nothing load of the received timesheet files into a copy of timesheets."""
-    root = _workspace(spark, data_dir, "load_timesheet_files", ["timesheets"])
+    """All-or-nothing load of the received timesheet files, checked against stored timesheets."""
+    root = new_work_dir(spark, "load_timesheet_files")
     lines = read_table(spark, data_dir, "upload_lines")
-    return load_timesheet_files(spark, lines, f"{root}/timesheets", f"{root}/staging")
+    stored = read_table(spark, data_dir, "timesheets")
+    return load_timesheet_files(spark, lines, stored, f"{root}/timesheets", f"{root}/staging")
 
 
 def load_employee_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-or-nothing load of the received employee files into a copy of employees."""
-    root = _workspace(spark, data_dir, "load_employee_files", ["employees"])
+    """All-or-nothing load of the received employee files, ids above the stored ones."""
+    root = new_work_dir(spark, "load_employee_files")
     lines = read_table(spark, data_dir, "upload_lines")
-    return load_employee_files(spark, lines, f"{root}/employees", f"{root}/staging")
+    return load_employee_files(spark, lines, _stored_employees(spark, data_dir), f"{root}/employees", f"{root}/staging")
 
 
 def load_timesheet_files_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantining load of the received timesheet files into a copy of timesheets."""
-    root = _workspace(spark, data_dir, "load_timesheet_files_quarantine", ["timesheets"])
+    """Quarantining load of the received timesheet files."""
+    root = new_work_dir(spark, "load_timesheet_files_quarantine")
     lines = read_table(spark, data_dir, "upload_lines")
+    stored = read_table(spark, data_dir, "timesheets")
     out = load_timesheet_files_quarantine(
-        spark, lines, f"{root}/timesheets", f"{root}/quarantine", f"{root}/ledger", f"{root}/staging"
-    )
-    return out.select(
-        "file_name", "line_no", "accepted", *TIMESHEET_COLUMNS, "reason"
+        spark, lines, stored, f"{root}/timesheets", f"{root}/quarantine", f"{root}/ledger", f"{root}/staging"
     )
+    return out.select("file_name", "line_no", "accepted", *TIMESHEET_COLUMNS, "reason")
 
 
 def load_employee_files_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantining load of the received employee files into a copy of employees."""
-    root = _workspace(spark, data_dir, "load_employee_files_quarantine", ["employees"])
+    """Quarantining load of the received employee files."""
+    root = new_work_dir(spark, "load_employee_files_quarantine")
     lines = read_table(spark, data_dir, "upload_lines")
     out = load_employee_files_quarantine(
-        spark, lines, f"{root}/employees", f"{root}/quarantine", f"{root}/ledger", f"{root}/staging"
+        spark,
+        lines,
+        _stored_employees(spark, data_dir),
+        f"{root}/employees",
+        f"{root}/quarantine",
+        f"{root}/ledger",
+        f"{root}/staging",
     )
     return out.select("file_name", "line_no", "accepted", "id", *EMPLOYEE_COLUMNS, "reason")
 
@@ -393,6 +423,12 @@ def upsert_results_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_and_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily run over copies of employees and timesheets."""
-    root = _workspace(spark, data_dir, "daily_load_and_report", ["employees", "timesheets"])
-    return daily_load_and_report(spark, read_table(spark, data_dir, "upload_lines"), root)
+    """Daily run over the stored tables, loading into a fresh warehouse folder."""
+    root = new_work_dir(spark, "daily_load_and_report")
+    return daily_load_and_report(
+        spark,
+        read_table(spark, data_dir, "upload_lines"),
+        _stored_employees(spark, data_dir),
+        read_table(spark, data_dir, "timesheets"),
+        root,
+    )

@@ -16,8 +16,8 @@ withdrawn there, and the accepted and quarantined sets are views of it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.schemas import EMPLOYEE_COLUMNS, EMPLOYEES_WITH_ID
-from shiftledger.sinks.tables import folder_exists, read_folder
+from shiftledger.schemas import EMPLOYEE_COLUMNS
+from shiftledger.sinks.tables import folder_exists
 from shiftledger.sources.uploads import (
     employee_load_results,
     parse_timesheet_lines,
@@ -46,7 +46,7 @@ def _run(writer, checkpoint: str, once: bool):
 
 def stream_employee_uploads(
     lines: DataFrame,
-    stored_employees: str,
+    stored_employees: DataFrame,
     uploaded_employees: str,
     ledger: str,
     quarantine: str,
@@ -55,14 +55,15 @@ def stream_employee_uploads(
 ):
     """Validate employee lines per micro-batch, load good records with new ids, quarantine the rest.
 
-    New ids start above the largest id in the stored and already uploaded
-    records, read at the start of each batch, so they never collide; the
-    per-batch offsets are taken off the batch's scan.
+    ``stored_employees`` holds the stored records with their ``id``.  New ids
+    start above the largest id in the stored and already uploaded records,
+    read at the start of each batch, so they never collide; the per-batch
+    offsets are taken off the batch's scan.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ids = read_folder(spark, stored_employees, EMPLOYEES_WITH_ID).select("id")
+        ids = stored_employees.select("id")
         if folder_exists(spark, uploaded_employees):
             earlier = spark.read.parquet(uploaded_employees).where(F.col("batch_id") != batch_id)
             ids = ids.unionByName(earlier.select("id"))

@@ -120,10 +120,11 @@ def test_all_or_nothing_timesheet_load(spark, workdir):
     header = "timesheet_id,employee_id,date,checkin,checkout"
     bad = upload(spark, "timesheets_x_1.csv", header, ["2,a,2020-01-02,08:00:00,17:00:00", "1,a,2020-01-03,,"])
     with pytest.raises(jobs.InvalidUpload):
-        jobs.load_timesheet_files(spark, bad, stored_path)
+        jobs.load_timesheet_files(spark, bad, read_folder(spark, stored_path, TIMESHEETS), stored_path)
     assert spark.read.parquet(stored_path).count() == 1
     good = upload(spark, "timesheets_x_2.csv", header, ["2,a,2020-01-02,08:00:00,17:00:00", "3,a,2020-01-03,,"])
-    assert jobs.load_timesheet_files(spark, good, stored_path).count() == 2
+    loaded = jobs.load_timesheet_files(spark, good, read_folder(spark, stored_path, TIMESHEETS), stored_path)
+    assert loaded.count() == 2
     assert spark.read.parquet(stored_path).count() == 3
 
 
@@ -133,9 +134,9 @@ def test_quarantine_load_rerun_writes_nothing_twice(spark, workdir):
     header = "timesheet_id,employee_id,date,checkin,checkout"
     lines = upload(spark, "timesheets_x_1.csv", header, ["2,a,2020-01-02,08:00:00,17:00:00", "1,a,2020-01-03,,", "junk"])
     args = (stored_path, f"{workdir}/quarantine", f"{workdir}/ledger")
-    first = rows(jobs.load_timesheet_files_quarantine(spark, lines, *args))
+    first = rows(jobs.load_timesheet_files_quarantine(spark, lines, read_folder(spark, stored_path, TIMESHEETS), *args))
     assert [r[2] for r in first] == [True, False, False]
-    second = rows(jobs.load_timesheet_files_quarantine(spark, lines, *args))
+    second = rows(jobs.load_timesheet_files_quarantine(spark, lines, read_folder(spark, stored_path, TIMESHEETS), *args))
     assert second == first
     assert spark.read.parquet(stored_path).count() == 2
     assert spark.read.parquet(f"{workdir}/quarantine").count() == 2
@@ -147,12 +148,13 @@ def test_employee_loads_give_new_unique_ids(spark, workdir):
     quality.assign_record_ids(employees).write.parquet(stored_path)
     header = '"employe_id","branch_id","salary","join_date","resign_date"'
     lines = upload(spark, "employees_x_1.csv", header, ["n1,A,100,2020-01-01,", ",B,200,2020-01-01,", "n2,,1,2020-01-01,"])
-    out = jobs.load_employee_files_quarantine(spark, lines, stored_path, f"{workdir}/q", f"{workdir}/l")
+    stored = read_folder(spark, stored_path, EMPLOYEES_WITH_ID)
+    out = jobs.load_employee_files_quarantine(spark, lines, stored, stored_path, f"{workdir}/q", f"{workdir}/l")
     assert sorted(r.accepted for r in out.collect()) == [False, True, True]
     ids = [r.id for r in read_folder(spark, stored_path, EMPLOYEES_WITH_ID).collect()]
     assert len(ids) == len(set(ids)) == len(employees.collect()) + 2
     with pytest.raises(jobs.InvalidUpload):
-        jobs.load_employee_files(spark, lines, stored_path)
+        jobs.load_employee_files(spark, lines, read_folder(spark, stored_path, EMPLOYEES_WITH_ID), stored_path)
 
 
 def test_upsert_employee_uploads_keeps_newest_record(spark, workdir):
@@ -192,3 +194,33 @@ def test_snapshot_into_catalog_table_switches_atomically(spark, workdir):
         jobs.run_snapshot_table(spark, bad_employees, bad_timesheets, name, f"{workdir}/versions")
     assert rows(spark.table(name)) == first
     assert rows(jobs.run_snapshot_table(spark, employees, timesheets, name, f"{workdir}/versions")) == first
+
+
+def test_loading_into_a_folder_beside_read_only_base_rows(spark, workdir):
+    base = spark.createDataFrame([("1", "a", dt.date(2020, 1, 1), "08:00:00", "17:00:00")], TIMESHEETS)
+    header = "timesheet_id,employee_id,date,checkin,checkout"
+    loaded = f"{workdir}/loaded"
+    first = upload(spark, "timesheets_x_1.csv", header, ["2,a,2020-01-02,08:00:00,17:00:00"])
+    jobs.load_timesheet_files(spark, first, jobs.current_rows(spark, base, loaded, TIMESHEETS), loaded)
+    again = upload(spark, "timesheets_x_2.csv", header, ["2,b,2020-01-03,,"])
+    with pytest.raises(jobs.InvalidUpload, match="already_stored"):
+        jobs.load_timesheet_files(spark, again, jobs.current_rows(spark, base, loaded, TIMESHEETS), loaded)
+    assert jobs.current_rows(spark, base, loaded, TIMESHEETS).count() == 2
+
+
+def test_daily_run_equals_the_metric_over_enlarged_tables(spark, workdir, small_dir):
+    from shiftledger.schemas import EMPLOYEE_COLUMNS, TIMESHEET_COLUMNS
+    from shiftledger.sources import read_table
+    from shiftledger.sources.uploads import employee_load_results, timesheet_load_results
+
+    lines = read_table(spark, small_dir, "upload_lines")
+    employees = read_table(spark, small_dir, "employees")
+    timesheets = read_table(spark, small_dir, "timesheets")
+    out = jobs.daily_load_and_report(spark, lines, quality.assign_record_ids(employees), timesheets, workdir)
+    new_employees = employee_load_results(lines, F.lit(1)).where("accepted").select(*EMPLOYEE_COLUMNS)
+    new_timesheets = timesheet_load_results(lines, timesheets).where("accepted").select(*TIMESHEET_COLUMNS)
+    expected = payroll.salary_per_hour(
+        employees.unionByName(new_employees), timesheets.unionByName(new_timesheets)
+    )
+    assert rows(out) == rows(expected)
+    assert spark.read.parquet(f"{workdir}/salary_effectivity").count() == out.count()
