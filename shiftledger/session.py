@@ -42,13 +42,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Staging copies, streaming checkpoints and job tables go there.  Only when
-    the setting is absent (a local run) is a fresh local folder created and
-    registered as the checkpoint folder.
+    the setting is absent in local mode is a fresh local folder created and
+    registered as the checkpoint folder; on a cluster a missing setting is an
+    error, because a machine-local folder is not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="shiftledger-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
