@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from shiftledger.schemas import EMPLOYEE_COLUMNS
 from shiftledger.sinks.tables import folder_exists
 from shiftledger.sources.uploads import (
+    apply_id_rules,
     employee_load_results,
+    mark_stored_ids,
     parse_timesheet_lines,
-    timesheet_results_from_parsed,
+    shape_timesheet_results,
 )
 
 
@@ -84,23 +86,59 @@ def stream_employee_uploads(
     return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
-def stream_timesheet_uploads(lines: DataFrame, ledger: str, checkpoint: str, once: bool = True):
-    """Record every timesheet line with its own verdict, batch by batch."""
+def stream_timesheet_uploads(
+    lines: DataFrame,
+    stored_timesheets: DataFrame,
+    ledger: str,
+    verdicts: str,
+    checkpoint: str,
+    once: bool = True,
+):
+    """Validate timesheet lines per micro-batch and keep every line's current verdict.
+
+    Each batch records its lines in the ledger with their own checks and
+    whether their id is already stored (probed once, on arrival).  It then
+    recomputes, over the whole ledger, the verdicts of every batch holding a
+    line with one of its ids, and rewrites those batches' partitions of
+    ``verdicts``; a line accepted before its twin arrived is withdrawn there.
+    Accepted lines of ``verdicts`` are the loaded timesheets and the rejected
+    ones, with text and reason, the quarantine (see
+    :func:`timesheet_upload_state`).
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(parse_timesheet_lines(batch), ledger, batch_id)
+        spark = batch.sparkSession
+        _write_batch_partition(mark_stored_ids(parse_timesheet_lines(batch), stored_timesheets), ledger, batch_id)
+        recorded = spark.read.parquet(ledger)
+        mine = recorded.where(F.col("batch_id") == batch_id).select("timesheet_id").distinct()
+        touched = (
+            recorded.join(mine, "timesheet_id", "left_semi")
+            .select("batch_id")
+            .unionByName(spark.range(1).select(F.lit(batch_id).alias("batch_id")))
+            .distinct()
+        )
+        lines_touched = recorded.join(touched, "batch_id", "left_semi")
+        population = recorded.join(lines_touched.select("timesheet_id").distinct(), "timesheet_id", "left_semi")
+        current = shape_timesheet_results(apply_id_rules(lines_touched, population)).join(
+            lines_touched.select("file_name", "line_no", "batch_id"), ["file_name", "line_no"]
+        )
+        (
+            current.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(verdicts)
+        )
 
     return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
-def timesheet_upload_state(spark: SparkSession, ledger: str, stored_timesheets: DataFrame) -> DataFrame:
-    """Final verdict of every recorded timesheet line, the repeated-id rule applied over all of them.
+def timesheet_upload_state(spark: SparkSession, verdicts: str) -> DataFrame:
+    """Current verdict of every recorded timesheet line.
 
     Accepted lines (``accepted``) are the uploaded timesheets; the others,
     with ``text`` and ``reason``, are the quarantine.
     """
-    parsed = spark.read.parquet(ledger).drop("batch_id")
-    return timesheet_results_from_parsed(parsed, stored_timesheets)
+    return spark.read.parquet(verdicts).drop("batch_id")
 
 
 EMPLOYEE_LEDGER = (

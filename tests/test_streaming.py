@@ -60,6 +60,26 @@ def test_stream_timesheet_uploads_equal_batch(spark, workdir, small_dir, inputs)
     _, timesheets = inputs
     lines = read_table(spark, small_dir, "upload_lines")
     stream = feed(spark, lines, f"{workdir}/feed", 3, UPLOAD_LINES)
-    stream_up.stream_timesheet_uploads(stream, f"{workdir}/ledger", f"{workdir}/checkpoint")
-    got = rows(stream_up.timesheet_upload_state(spark, f"{workdir}/ledger", timesheets).drop("text"))
-    assert got == rows(timesheet_load_results(lines, timesheets).drop("text"))
+    stream_up.stream_timesheet_uploads(stream, timesheets, f"{workdir}/ledger", f"{workdir}/verdicts", f"{workdir}/checkpoint")
+    got = rows(stream_up.timesheet_upload_state(spark, f"{workdir}/verdicts"))
+    assert got == rows(timesheet_load_results(lines, timesheets))
+
+
+def test_stream_withdraws_a_line_when_its_twin_arrives_later(spark, workdir):
+    import datetime as dt
+
+    header = "timesheet_id,employee_id,date,checkin,checkout"
+    first = [("timesheets_a_1.csv", 1, header), ("timesheets_a_1.csv", 2, "7,e,2020-12-01,08:00:00,17:00:00")]
+    second = [("timesheets_b_2.csv", 1, header), ("timesheets_b_2.csv", 2, "7,e,2020-12-02,08:00:00,17:00:00"),
+              ("timesheets_b_2.csv", 3, "8,e,2020-12-02,08:00:00,17:00:00")]
+    source = f"{workdir}/feed"
+    stored = spark.createDataFrame([("1", "e", dt.date(2020, 1, 1), None, None)], TIMESHEETS)
+    args = (stored, f"{workdir}/ledger", f"{workdir}/verdicts", f"{workdir}/checkpoint")
+    spark.createDataFrame(first, UPLOAD_LINES).coalesce(1).write.parquet(f"{source}/a")
+    stream_up.stream_timesheet_uploads(spark.readStream.schema(UPLOAD_LINES).parquet(f"{source}/*"), *args)
+    state = {(r.file_name, r.line_no): r.accepted for r in stream_up.timesheet_upload_state(spark, f"{workdir}/verdicts").collect()}
+    assert state == {("timesheets_a_1.csv", 2): True}
+    spark.createDataFrame(second, UPLOAD_LINES).coalesce(1).write.parquet(f"{source}/b")
+    stream_up.stream_timesheet_uploads(spark.readStream.schema(UPLOAD_LINES).parquet(f"{source}/*"), *args)
+    state = {(r.file_name, r.line_no): r.accepted for r in stream_up.timesheet_upload_state(spark, f"{workdir}/verdicts").collect()}
+    assert state == {("timesheets_a_1.csv", 2): False, ("timesheets_b_2.csv", 2): False, ("timesheets_b_2.csv", 3): True}
