@@ -7,10 +7,11 @@ so no line is ever recorded twice, including after a restart.
 Employee lines need nothing beyond their own text, so their verdict is
 final when they arrive and accepted records are appended to the employees
 table with new ids at once.  A timesheet line's verdict can change when a
-later line with the same timesheet_id arrives, so the timesheet ledger keeps
-each line's own verdict and the final one is derived from the whole ledger
-(:func:`timesheet_upload_state`): a line accepted before its twin arrived is
-withdrawn there, and the accepted and quarantined sets are views of it.
+later line with the same timesheet_id arrives, so each batch also rewrites
+the current verdicts of every earlier batch sharing an id with it: a line
+accepted before its twin arrived is withdrawn, and the accepted and
+quarantined sets are read from those verdicts
+(:func:`timesheet_upload_state`).
 """
 
 from pyspark.sql import DataFrame, SparkSession
