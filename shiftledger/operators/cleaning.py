@@ -6,7 +6,7 @@
   all of them, and records that then agree collapse.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import integral_div, punch_seconds_strict
@@ -45,18 +45,21 @@ def resolve_employees(employees: DataFrame) -> DataFrame:
 
     Every record of a non-NULL employee_id takes ``sum(salary) div count(*)``
     over all records of that id (exact copies count); NULL-id records keep
-    their own salary.  Records then equal in all five columns collapse.  The
-    window shuffles known ids once on employee_id, and the following distinct
-    reuses that partitioning; NULL ids are handled apart so that they never
-    pile up in the single partition a NULL key hashes to.
+    their own salary.  Records then equal in all five columns collapse.
+
+    The sums and counts per id combine map-side before their shuffle, so an
+    id with a very large number of records is reduced to one partial row
+    per task; the means then join back to the records (broadcast when
+    adaptive execution measures them small, otherwise a shuffle join whose
+    skewed partitions it splits).  NULL ids never enter the join, so they
+    cannot pile up in the one partition a NULL key hashes to.
     """
-    by_id = Window.partitionBy("employee_id")
-    known = employees.where(F.col("employee_id").isNotNull()).select(
-        "employee_id",
-        "branch_id",
-        integral_div(F.sum("salary").over(by_id), F.count(F.lit(1)).over(by_id)).alias("salary"),
-        "join_date",
-        "resign_date",
+    known = employees.where(F.col("employee_id").isNotNull())
+    means = known.groupBy("employee_id").agg(
+        integral_div(F.sum("salary"), F.count(F.lit(1))).alias("mean_salary")
+    )
+    resolved = known.join(means, "employee_id").select(
+        "employee_id", "branch_id", F.col("mean_salary").alias("salary"), "join_date", "resign_date"
     )
     unknown = employees.where(F.col("employee_id").isNull()).select(*EMPLOYEE_COLUMNS)
-    return known.distinct().unionByName(unknown.distinct())
+    return resolved.distinct().unionByName(unknown.distinct())
