@@ -37,7 +37,9 @@ from shiftledger.sinks.tables import (
     require_not_null,
     write_run,
 )
+from shiftledger.sinks.jdbc import write_jdbc
 from shiftledger.sources import read_table
+from shiftledger.sources.jdbc import read_jdbc
 from shiftledger.sources.uploads import employee_load_results, parse_employee_lines, timesheet_load_results
 
 LEDGER_KEY = ("file_name", "line_no")
@@ -432,3 +434,36 @@ def daily_load_and_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "timesheets"),
         root,
     )
+
+
+# --- relational databases ----------------------------------------------------
+
+
+def export_rates_jdbc(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    table: str = "salary_effectivity",
+    batch_size: int = 10,
+    max_connections=None,
+    properties=None,
+) -> DataFrame:
+    """Append the metric to a database table in batches of ``batch_size`` rows, creating it if missing.
+
+    Every task writes its own partition over its own connection, so any row
+    count (including 0 or a multiple of the batch size) writes each row once
+    without an empty batch failing.  Returns the rows that were written.
+    """
+    result = payroll.salary_per_hour(read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "timesheets"))
+    staged = _stage(spark, result, None, "jdbc_export")
+    write_jdbc(staged, url, table, batch_size, max_connections, properties)
+    return staged
+
+
+def read_result_table_jdbc(spark: SparkSession, url: str, table=None, query=None, **partitioning) -> DataFrame:
+    """Read a stored result table (or a query over it) back from a database, split over tasks.
+
+    ``partitioning`` takes ``partition_column``, ``lower_bound``,
+    ``upper_bound`` and ``num_partitions``; the bounds only decide the split.
+    """
+    return read_jdbc(spark, url, table=table, query=query, **partitioning)
