@@ -20,13 +20,15 @@ MODULES = (metric, audits, shifts, results, jobs)
 
 
 def available_queries() -> dict:
-    """Every ``(spark, data_dir)`` query function of the plan modules, by name."""
+    """Every query of the plan modules runnable from ``(spark, data_dir)`` alone, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and rest_defaulted:
                 found[name] = fn
     return found
 
