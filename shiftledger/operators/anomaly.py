@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import format_seconds, punch_seconds_strict
-from shiftledger.operators.cleaning import clean_timesheets, resolve_employees
+from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
 from shiftledger.operators.payroll import shift_hours
 
 DAY = 86400
@@ -114,7 +114,7 @@ def unusual_shifts(employees: DataFrame, timesheets: DataFrame, threshold: float
     emp_len = _moments(shifts, ["employee_id"], "seconds", "el")
     emp_start = _moments(shifts, ["employee_id"], "start", "es")
     employee_stats = emp_len.join(emp_start, "employee_id")
-    home = resolve_employees(employees).groupBy("employee_id").agg(F.min("branch_id").alias("branch_id"))
+    home = resolve_known_employees(employees).groupBy("employee_id").agg(F.min("branch_id").alias("branch_id"))
     with_branch = employee_stats.join(home, "employee_id", "left")
     branch_stats = with_branch.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
         *[F.sum(c).alias(c.replace("el_", "bl_").replace("es_", "bs_")) for c in

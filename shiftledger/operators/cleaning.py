@@ -40,19 +40,16 @@ def clean_timesheets(timesheets: DataFrame) -> DataFrame:
     return parsed_complete_punches(timesheets).distinct()
 
 
-def resolve_employees(employees: DataFrame) -> DataFrame:
-    """One salary per employee id.
-
-    Every record of a non-NULL employee_id takes ``sum(salary) div count(*)``
-    over all records of that id (exact copies count); NULL-id records keep
-    their own salary.  Records then equal in all five columns collapse.
+def resolve_known_employees(employees: DataFrame) -> DataFrame:
+    """Resolved records of non-NULL employee ids: the only ones a shift can match.
 
-    The sums and counts per id combine map-side before their shuffle, so an
-    id with a very large number of records is reduced to one partial row
-    per task; the means then join back to the records (broadcast when
-    adaptive execution measures them small, otherwise a shuffle join whose
-    skewed partitions it splits).  NULL ids never enter the join, so they
-    cannot pile up in the one partition a NULL key hashes to.
+    Every record of an id takes ``sum(salary) div count(*)`` over all records
+    of that id (exact copies count); records then equal in all five columns
+    collapse.  The sums and counts per id combine map-side before their
+    shuffle, so an id with a very large number of records is reduced to one
+    partial row per task; the means then join back to the records (broadcast
+    when adaptive execution measures them small, otherwise a shuffle join
+    whose skewed partitions it splits).
     """
     known = employees.where(F.col("employee_id").isNotNull())
     means = known.groupBy("employee_id").agg(
@@ -61,5 +58,16 @@ def resolve_employees(employees: DataFrame) -> DataFrame:
     resolved = known.join(means, "employee_id").select(
         "employee_id", "branch_id", F.col("mean_salary").alias("salary"), "join_date", "resign_date"
     )
+    return resolved.distinct()
+
+
+def resolve_employees(employees: DataFrame) -> DataFrame:
+    """One salary per employee id.
+
+    Known ids as in :func:`resolve_known_employees`; records with a NULL
+    employee_id keep their own salary and collapse only with equal records.
+    They are handled apart, so they never pile up in the one partition a
+    NULL key hashes to.
+    """
     unknown = employees.where(F.col("employee_id").isNull()).select(*EMPLOYEE_COLUMNS)
-    return resolved.distinct().unionByName(unknown.distinct())
+    return resolve_known_employees(employees).unionByName(unknown.distinct())

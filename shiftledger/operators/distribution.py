@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import integral_div, month_start
-from shiftledger.operators.cleaning import clean_timesheets, resolve_employees
+from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
 from shiftledger.operators.payroll import employee_month_totals, labelled, shift_hours
 
 
@@ -35,7 +35,7 @@ def reversed_shift_share(employees: DataFrame, timesheets: DataFrame) -> DataFra
             F.count_if(F.col("checkout_seconds") < F.col("checkin_seconds")).alias("reversed"),
         )
     )
-    per_branch = _per_branch(per_employee, resolve_employees(employees), ["month_start"], ["shifts", "reversed"])
+    per_branch = _per_branch(per_employee, resolve_known_employees(employees), ["month_start"], ["shifts", "reversed"])
     return labelled(
         per_branch.select(
             "month_start",
@@ -54,7 +54,7 @@ def shift_length_histogram(employees: DataFrame, timesheets: DataFrame) -> DataF
         .groupBy("employee_id", integral_div("seconds", F.lit(3600)).cast("int").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("shifts"))
     )
-    per_branch = _per_branch(per_employee, resolve_employees(employees), ["bucket"], ["shifts"])
+    per_branch = _per_branch(per_employee, resolve_known_employees(employees), ["bucket"], ["shifts"])
     return per_branch.select("branch_id", "bucket", F.col("shifts").cast("long"))
 
 
@@ -65,7 +65,7 @@ def weekday_shift_counts(employees: DataFrame, timesheets: DataFrame) -> DataFra
         .groupBy("employee_id", (F.weekday("date") + 1).cast("int").alias("weekday"))
         .agg(F.count(F.lit(1)).alias("shifts"), F.sum("seconds").alias("seconds"))
     )
-    per_branch = _per_branch(per_employee, resolve_employees(employees), ["weekday"], ["shifts", "seconds"])
+    per_branch = _per_branch(per_employee, resolve_known_employees(employees), ["weekday"], ["shifts", "seconds"])
     return per_branch.select(
         "branch_id", "weekday", F.col("shifts").cast("long"), F.col("seconds").cast("long")
     )
@@ -85,7 +85,7 @@ def shift_hours_quantiles(employees: DataFrame, timesheets: DataFrame, quantiles
         .groupBy("employee_id", "seconds")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_value = _per_branch(per_employee, resolve_employees(employees), ["seconds"], ["n"])
+    per_value = _per_branch(per_employee, resolve_known_employees(employees), ["seconds"], ["n"])
     by_branch = Window.partitionBy("branch_id")
     running = by_branch.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = per_value.withColumn("total", F.sum("n").over(by_branch)).withColumn(
@@ -106,7 +106,7 @@ def shift_hours_quantiles(employees: DataFrame, timesheets: DataFrame, quantiles
 
 def approx_employees_per_branch_month(employees: DataFrame, timesheets: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct employees per branch-month of the pay metric."""
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     est = totals.groupBy("month_start", "branch_id").agg(
         F.approx_count_distinct("employee_id", rsd).cast("double").alias("employees_estimate")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import month_label, month_start, rate_per_hour, year_label
-from shiftledger.operators.cleaning import clean_timesheets, resolve_employees
+from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
 
 
 def shift_hours(clean: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def employee_month_totals(resolved: DataFrame, clean: DataFrame) -> DataFrame:
 
 def employee_month_hours(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Seconds of each employee per year, month, branch and resolved salary."""
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     return labelled(totals).select("year", "month", "branch_id", "employee_id", "salary", "seconds")
 
 
@@ -80,7 +80,7 @@ def branch_month_sums(emh: DataFrame, keys=("month_start", "branch_id")) -> Data
 
 def branch_month_totals(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Per year, month and branch: salary_total, seconds_total and paid employees."""
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     return labelled(branch_month_sums(totals)).select(
         "year", "month", "branch_id", "salary_total", "seconds_total", "employees"
     )
@@ -137,7 +137,7 @@ def salary_per_hour(employees: DataFrame, timesheets: DataFrame, strict: bool =
     (rate NULL) and gives a NULL rate to a branch-month with zero seconds.
     ``strict=True`` fails the job in both cases instead.
     """
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     return labelled(rates_from_totals(totals, strict))
 
 
@@ -150,7 +150,7 @@ def employee_month_rates(employees: DataFrame, timesheets: DataFrame) -> DataFra
 
 def company_rate_per_month(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Company-wide rate per month over shifts of known employees."""
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     sums = totals.where(F.col("salary").isNotNull()).groupBy("month_start").agg(
         F.sum("salary").alias("salary_total"), F.sum("seconds").alias("seconds_total")
     )
@@ -159,7 +159,7 @@ def company_rate_per_month(employees: DataFrame, timesheets: DataFrame) -> DataF
 
 def branch_rate_per_year(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Rate of each branch over a whole year; salaries still count once per employee-month."""
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     sums = totals.groupBy(year_label("month_start").alias("year"), "branch_id").agg(
         F.sum("salary").alias("salary_total"), F.sum("seconds").alias("seconds_total")
     )
@@ -202,7 +202,7 @@ def top_branches_by_rate(rates: DataFrame, k: int = 10) -> DataFrame:
 
 def employees_per_branch_month(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Distinct paid employees and salaried rows per branch-month."""
-    totals = employee_month_totals(resolve_employees(employees), clean_timesheets(timesheets))
+    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
     counts = totals.groupBy("month_start", "branch_id").agg(
         F.count_distinct("employee_id").alias("employees"),
         F.count("salary").alias("salaried"),

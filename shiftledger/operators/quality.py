@@ -18,7 +18,7 @@ from shiftledger.functions import (
     punch_seconds_strict,
     year_label,
 )
-from shiftledger.operators.cleaning import clean_timesheets, resolve_employees
+from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
 from shiftledger.operators.payroll import branch_month_sums, employee_month_totals, labelled, shift_hours
 from shiftledger.schemas import EMPLOYEE_COLUMNS, REQUIRED
 
@@ -198,7 +198,7 @@ def strict_violations(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
             "items",
         )
     )
-    sums = branch_month_sums(employee_month_totals(resolve_employees(employees), clean))
+    sums = branch_month_sums(employee_month_totals(resolve_known_employees(employees), clean))
     zero = labelled(
         sums.where((F.col("seconds_total") == 0) & F.col("branch_id").isNotNull())
     ).select(

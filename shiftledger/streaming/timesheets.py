@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions import format_seconds, month_start, punch_seconds_strict
-from shiftledger.operators.cleaning import SHIFT_KEY, parsed_complete_punches, resolve_employees
+from shiftledger.operators.cleaning import SHIFT_KEY, parsed_complete_punches, resolve_known_employees
 from shiftledger.operators.payroll import labelled, rates_from_totals
 from shiftledger.schemas import SALARY_EFFECTIVITY
 from shiftledger.sinks.tables import publish_partitioned, read_folder
@@ -116,7 +116,7 @@ def stream_salary_per_hour(
     monthly = shifts.groupBy("employee_id", month_start("date").alias("month_start")).agg(
         F.sum(seconds).alias("seconds")
     )
-    resolved = resolve_employees(employees)
+    resolved = resolve_known_employees(employees)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
