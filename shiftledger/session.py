@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from
 # measured shuffle sizes (broadcasting only sides proven small at run time),
-# splits skewed join partitions and coalesces small ones.
+# splits skewed join partitions and coalesces small ones.  Streaming state
+# lives in RocksDB so that it can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
