@@ -80,9 +80,15 @@ def write_run(df: DataFrame, target: str, run_id: str, run_column: str = "run_id
 
 
 def publish_partitioned(df: DataFrame, target: str, columns=("year", "month")) -> None:
-    """Write ``df`` under ``target`` split by ``columns``, replacing only the partitions it holds."""
+    """Write ``df`` under ``target`` split by ``columns``, replacing only the partitions it holds.
+
+    Meant for result tables (a few rows per branch and month): each partition
+    is written by one task as one file, so repeated refreshes do not pile up
+    small files.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
         .parquet(target)

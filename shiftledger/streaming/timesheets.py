@@ -119,9 +119,21 @@ def stream_salary_per_hour(
     resolved = resolve_known_employees(employees)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch (employee-months it changed, at most employees x months)
+        # is read twice below; kept, it does not repeat the micro-batch's
+        # de-duplication and state updates for the second read.
+        changed = batch.persist()
+        try:
+            _publish_changed_months(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _publish_changed_months(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # One file per changed month and batch.
         (
             batch.withColumn("batch_id", F.lit(batch_id))
+            .repartition("month_start")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month_start", "batch_id")

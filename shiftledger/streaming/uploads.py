@@ -72,17 +72,23 @@ def stream_employee_uploads(
             ids = ids.unionByName(earlier.select("id"))
         first = (ids.agg(F.max("id")).first()[0] or 0) + 1
         # The batch is replayable and its ids come off its scan, so each of
-        # the three writes below sees the same verdicts and ids.
-        results = employee_load_results(batch, F.lit(first))
-        _write_batch_partition(results.drop("text"), ledger, batch_id)
-        _write_batch_partition(
-            results.where("accepted").select("id", *EMPLOYEE_COLUMNS), uploaded_employees, batch_id
-        )
-        _write_batch_partition(
-            results.where(~F.col("accepted")).select("file_name", "line_no", F.col("text").alias("line"), "reason"),
-            quarantine,
-            batch_id,
-        )
+        # the three writes below sees the same verdicts and ids; keeping the
+        # results (the size of one batch of uploads) saves re-validating twice.
+        results = employee_load_results(batch, F.lit(first)).persist()
+        try:
+            _write_batch_partition(results.drop("text"), ledger, batch_id)
+            _write_batch_partition(
+                results.where("accepted").select("id", *EMPLOYEE_COLUMNS), uploaded_employees, batch_id
+            )
+            _write_batch_partition(
+                results.where(~F.col("accepted")).select(
+                    "file_name", "line_no", F.col("text").alias("line"), "reason"
+                ),
+                quarantine,
+                batch_id,
+            )
+        finally:
+            results.unpersist()
 
     return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, once)
 
