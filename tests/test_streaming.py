@@ -1,5 +1,7 @@
 """Streaming jobs end with the same content as the batch queries, and resume cleanly."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,12 @@ def test_stream_salary_per_hour_equals_batch_and_resumes(spark, workdir, inputs)
     stream_ts.stream_salary_per_hour(stream, *args)
     got = rows(stream_ts.current_result(spark, f"{workdir}/result"))
     assert got == rows(payroll.salary_per_hour(employees, timesheets))
+    # each month of the result, and each month and batch of the log, is one file
+    months = glob.glob(f"{workdir}/result/year=*/month=*")
+    logged = glob.glob(f"{workdir}/totals/month_start=*/batch_id=*")
+    assert months and logged
+    for folder in months + logged:
+        assert len(glob.glob(f"{folder}/*.parquet")) == 1
 
 
 def test_stream_clean_timesheets_equals_batch(spark, workdir, inputs):
