@@ -1,9 +1,10 @@
 """Session settings for the payroll jobs and where jobs keep their work files."""
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from
 # measured shuffle sizes (broadcasting only sides proven small at run time),
@@ -54,7 +55,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="shiftledger-")
         spark.sparkContext.setCheckpointDir(root)
@@ -65,3 +66,27 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under :func:`work_root` for one run."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder like :func:`new_work_dir`'s that goes away when the application ends.
+
+    Results may be read from it for as long as the session lives.
+    """
+    path = new_work_dir(spark, purpose)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(hadoop_path)
+    files.deleteOnExit(hadoop_path)
+    return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a scratch folder on shared storage and read it back.
+
+    Cuts the lineage: later steps survive lost executors without redoing the
+    work before this point, and read only the columns they need.
+    """
+    path = f"{scratch_dir(df.sparkSession, purpose)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
