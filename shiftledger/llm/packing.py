@@ -79,7 +79,7 @@ def pack_documents(
     end = int(end_id).to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(model.value)
+        tokenizer = WordTokenizer.shared(model.value)
         first = TaskContext.get().partitionId() << 32
         names, encoded, held = [], [], 0
 

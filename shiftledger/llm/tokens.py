@@ -1,6 +1,8 @@
 """Token ids of whole texts, each distinct word being tokenised once per worker."""
 
 import re
+import unicodedata
+from functools import lru_cache
 
 import regex
 from pyspark.sql import SparkSession
@@ -20,15 +22,21 @@ def _byte_alphabet() -> dict[int, str]:
 
 
 class _Cache(dict):
-    """Encoded strings by string, made by ``make`` when missing; starts afresh when full."""
+    """Encoded strings by string, made by ``make`` when missing.
+
+    When full, the entries become the older generation; those used again move
+    back, the others go with the next change of generation.
+    """
 
     def __init__(self, make, most: int):
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, key):
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.make(key)
+        value = self.older.get(key)
+        self[key] = value = self.make(key) if value is None else value
         return value
 
 
@@ -43,11 +51,18 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         pattern = re.search(r'"type":"Split","pattern":\{"Regex":"((?:[^"\\]|\\.)*)"', definition)[1]
         self.split = regex.compile(pattern.replace("\\\\", "\\"))
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        specials = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(specials) or "(?!)")
         self.alphabet = _byte_alphabet()
         self.words = _Cache(self._word, cached_words)
         self.pieces = _Cache(self._piece, cached_words)
 
+    @staticmethod
+    @lru_cache(maxsize=1)
+    def shared(definition: str) -> "WordTokenizer":
+        """One tokenizer per Python worker, so that its cache serves one task after another."""
+        return WordTokenizer(definition)
+
     @staticmethod
     def read(spark: SparkSession, path: str) -> str:
         """The tokenizer definition at ``path``, local to the driver or on any storage Spark reads."""
@@ -65,9 +80,11 @@ class WordTokenizer:
         return self._pack([t.id for t in self.tokenizer.model.tokenize(written)])
 
     def _word(self, word: str) -> bytes:
-        if any(s in word for s in self.specials):
+        if self.special.search(word):
             return self._whole(word)
-        normal = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        # str.lower() treats a final capital sigma by its place in the word
+        plain = word.isascii() or (unicodedata.is_normalized("NFC", word) and "\u03a3" not in word)
+        normal = word.lower() if plain else self.tokenizer.normalizer.normalize_str(word)
         return b"".join(map(self.pieces.__getitem__, self.split.findall(normal)))
 
     def _whole(self, text: str) -> bytes:
