@@ -44,8 +44,16 @@ def main(argv=None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    append = sub.add_parser("append-csv", help="compute the rates from two CSV files and append them to a result table")
+    append.add_argument("employees", help="CSV file or folder of salary records")
+    append.add_argument("timesheets", help="CSV file or folder of punches")
+    append.add_argument("target", help="folder of the result table, created when missing")
     args = parser.parse_args(argv)
 
+    if args.command == "append-csv":
+        spark = build_session(app_name="shiftledger append-csv")
+        jobs.append_from_csv_files(spark, args.employees, args.timesheets, args.target)
+        return 0
     queries = available_queries()
     if args.command == "list":
         for name in sorted(queries):

@@ -8,7 +8,7 @@ from shiftledger.functions.calendar import (
     month_start,
     year_label,
 )
-from shiftledger.functions.numbers import integral_div, rate_per_hour, round_half_up_2
+from shiftledger.functions.numbers import integral_div, rate_per_hour
 from shiftledger.functions.time import (
     PUNCH_PATTERN,
     format_seconds,
@@ -30,6 +30,5 @@ __all__ = [
     "punch_seconds",
     "punch_seconds_strict",
     "rate_per_hour",
-    "round_half_up_2",
     "year_label",
 ]

@@ -33,10 +33,3 @@ def rate_per_hour(salary_total, seconds_total) -> Column:
     hundredths = integral_div(F.abs(s) * 720000 + t, t * 2)
     signed = F.when(s < 0, -hundredths).otherwise(hundredths)
     return F.when(s.isNotNull() & t.isNotNull() & (t != 0), signed.cast("double") / 100.0)
-
-
-def round_half_up_2(value) -> Column:
-    """Round a double half away from zero to two decimals through its decimal value."""
-    v = _col(value)
-    exact = F.round(v.cast("decimal(38,10)"), 2).cast("double")
-    return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), v).otherwise(exact)

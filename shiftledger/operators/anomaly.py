@@ -18,12 +18,12 @@ from shiftledger.operators.payroll import shift_hours
 DAY = 86400
 
 
-def typical_shift_lengths(timesheets: DataFrame, min_shifts: int = 5, accuracy: int = 10000):
-    """Median worked seconds per employee over clean shifts, and the company-wide median.
+def typical_shift_lengths(timesheets: DataFrame, prior_shifts: float = 1.0, accuracy: int = 10000):
+    """Typical worked seconds per employee over clean shifts, and the company-wide median.
 
-    Returns ``(per_employee, company_median)``.  Employees with fewer than
-    ``min_shifts`` clean shifts fall back to the company median (``basis``
-    says which was used).  The company median is one number from a
+    Returns ``(per_employee, company_median)``.  An employee's own median
+    weighs by the number of shifts, the company's like ``prior_shifts`` more
+    of them, whatever the length of the history.  The company median is one number from a
     mergeable sketch, so it is taken to the driver as a scalar.
     """
     lengths = shift_hours(clean_timesheets(timesheets))
@@ -32,26 +32,25 @@ def typical_shift_lengths(timesheets: DataFrame, min_shifts: int = 5, accuracy:
         F.count(F.lit(1)).alias("shifts"),
         F.percentile_approx("seconds", 0.5, accuracy).alias("employee_median"),
     )
-    own = F.col("shifts") >= min_shifts
+    weighted = (F.col("employee_median") * F.col("shifts") + F.lit(company) * prior_shifts) / (F.col("shifts") + prior_shifts)
     typical = per_employee.select(
-        "employee_id",
-        "shifts",
-        F.when(own, F.col("employee_median")).otherwise(F.lit(company)).alias("typical_seconds"),
-        F.when(own, F.lit("employee")).otherwise(F.lit("company")).alias("basis"),
+        "employee_id", "shifts", F.round(weighted).cast("int").alias("typical_seconds"), F.lit("employee").alias("basis")
     )
     return typical, company
 
 
-def impute_missing_punches(timesheets: DataFrame, min_shifts: int = 5) -> DataFrame:
+def impute_missing_punches(timesheets: DataFrame, prior_shifts: float = 1.0) -> DataFrame:
     """Rows missing exactly one punch, completed with the employee's typical shift length.
 
     The missing punch is placed so that ``|checkout - checkin|`` equals the
     typical length without crossing midnight (the pay metric never reads a
-    shift as overnight): after the known punch when that fits in the day,
-    else before it.  Employees never seen with a clean shift use the
-    company median.  Rows missing both punches stay out.
+    shift as overnight): a missing check-out after the known punch when that
+    fits in the day, else before it, and a missing check-in the other way
+    round.  A length that fits on neither side is cut at the day's edge on the
+    first side, and ``cut`` says so.  Employees never seen with a clean shift
+    use the company median.  Rows missing both punches stay out.
     """
-    stats, company = typical_shift_lengths(timesheets, min_shifts)
+    stats, company = typical_shift_lengths(timesheets, prior_shifts)
     one_missing = timesheets.where(F.col("checkin").isNull() != F.col("checkout").isNull()).select(
         "timesheet_id",
         "employee_id",
@@ -65,8 +64,8 @@ def impute_missing_punches(timesheets: DataFrame, min_shifts: int = 5) -> DataFr
     known = F.coalesce(F.col("cin"), F.col("cout"))
     later = known + length
     earlier = known - length
-    filled_out = F.when(later < DAY, later).otherwise(earlier)
-    filled_in = F.when(earlier >= 0, earlier).otherwise(later)
+    filled_out = F.when(later < DAY, later).when(earlier >= 0, earlier).otherwise(DAY - 1)
+    filled_in = F.when(earlier >= 0, earlier).when(later < DAY, later).otherwise(0)
     missing_out = F.col("cout").isNull()
     cin = F.when(missing_out, F.col("cin")).otherwise(filled_in)
     cout = F.when(missing_out, filled_out).otherwise(F.col("cout"))
@@ -79,54 +78,57 @@ def impute_missing_punches(timesheets: DataFrame, min_shifts: int = 5) -> DataFr
         F.when(missing_out, F.lit("checkout")).otherwise(F.lit("checkin")).alias("imputed"),
         length.cast("int").alias("typical_seconds"),
         basis.alias("basis"),
+        ((later >= DAY) & (earlier < 0)).alias("cut"),
     )
 
 
-def _moments(df: DataFrame, keys, value: str, prefix: str) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.count(value).alias(f"{prefix}_n"),
-        F.sum(F.col(value).cast("double")).alias(f"{prefix}_sum"),
-        F.sum(F.col(value).cast("double") * F.col(value).cast("double")).alias(f"{prefix}_sq"),
-    )
+MOMENTS = {"n": ("seconds", 0), "length": ("seconds", 1), "length_sq": ("seconds", 2), "begin": ("start", 1), "begin_sq": ("start", 2)}
+
+
+def _moments(shifts: DataFrame) -> DataFrame:
+    """Number, sums and sums of squares of each employee's shift lengths and starts."""
+    value = {c: F.col(c).cast("double") for c in ("seconds", "start")}
+    return shifts.groupBy("employee_id").agg(*(F.sum(value[c] ** power).alias(name) for name, (c, power) in MOMENTS.items()))
 
 
-def _z(value: Column, n: str, s: str, sq: str) -> Column:
-    mean = F.col(s) / F.col(n)
-    var = F.col(sq) / F.col(n) - mean * mean
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+def _z(value: Column, n: Column, total: Column, squares: Column) -> Column:
+    mean = total / n
+    sd = F.sqrt(F.greatest(squares / n - mean * mean, F.lit(0.0)))
     return F.when(sd > 0, (value - mean) / sd)
 
 
-def unusual_shifts(employees: DataFrame, timesheets: DataFrame, threshold: float = 3.0, min_shifts: int = 5) -> DataFrame:
+def unusual_shifts(employees: DataFrame, timesheets: DataFrame, threshold: float = 3.0, prior_shifts: float = 5.0) -> DataFrame:
     """Score each clean shift against its employee's and its branch's usual length and start time.
 
     Scores are z-scores of worked seconds and of the interval start (the
     earlier punch) against the employee's own shifts and against all shifts
     of the employee's branch (the smallest branch_id when records name
-    several).  ``score`` is the largest absolute z-score available, using
-    the employee's history only when it has ``min_shifts`` shifts.  A shift
-    is flagged when the score exceeds ``threshold``, its punches are equal,
+    several).  An employee's figures count the branch's like ``prior_shifts``
+    more shifts, so a short history leans on the branch.  ``score`` is the
+    largest absolute z-score.  A shift is flagged when the score exceeds ``threshold``, its punches are equal,
     or they are reversed.
     """
     shifts = shift_hours(clean_timesheets(timesheets)).withColumn(
         "start", F.least("checkin_seconds", "checkout_seconds")
     )
-    emp_len = _moments(shifts, ["employee_id"], "seconds", "el")
-    emp_start = _moments(shifts, ["employee_id"], "start", "es")
-    employee_stats = emp_len.join(emp_start, "employee_id")
     home = resolve_known_employees(employees).groupBy("employee_id").agg(F.min("branch_id").alias("branch_id"))
-    with_branch = employee_stats.join(home, "employee_id", "left")
-    branch_stats = with_branch.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
-        *[F.sum(c).alias(c.replace("el_", "bl_").replace("es_", "bs_")) for c in
-          ("el_n", "el_sum", "el_sq", "es_n", "es_sum", "es_sq")]
+    own = _moments(shifts).join(home, "employee_id", "left")
+    branches = own.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
+        *(F.sum(name).alias(f"branch_{name}") for name in MOMENTS)
     )
-    stats = with_branch.join(branch_stats, "branch_id", "left")
-    scored = shifts.join(stats, "employee_id", "left")
-    enough = F.col("el_n") >= min_shifts
-    z_len_emp = F.when(enough, _z(F.col("seconds"), "el_n", "el_sum", "el_sq"))
-    z_start_emp = F.when(enough, _z(F.col("start"), "es_n", "es_sum", "es_sq"))
-    z_len_branch = _z(F.col("seconds"), "bl_n", "bl_sum", "bl_sq")
-    z_start_branch = _z(F.col("start"), "bs_n", "bs_sum", "bs_sq")
+    scored = shifts.join(own.join(branches, "branch_id", "left"), "employee_id", "left")
+
+    def against_branch(value, name):
+        return _z(F.col(value), F.col("branch_n"), F.col(f"branch_{name}"), F.col(f"branch_{name}_sq"))
+
+    def against_own(value, name):
+        # without a branch the employee's own mean stands in for it and changes nothing
+        def blended(moment):
+            usual = F.coalesce(F.col(f"branch_{moment}") / F.col("branch_n"), F.col(moment) / F.col("n"))
+            return F.col(moment) + usual * prior_shifts
+
+        return _z(F.col(value), F.col("n") + prior_shifts, blended(name), blended(f"{name}_sq"))
+
     out = scored.select(
         "employee_id",
         "branch_id",
@@ -134,10 +136,10 @@ def unusual_shifts(employees: DataFrame, timesheets: DataFrame, threshold: float
         "checkin_seconds",
         "checkout_seconds",
         "seconds",
-        z_len_emp.alias("z_length_employee"),
-        z_start_emp.alias("z_start_employee"),
-        z_len_branch.alias("z_length_branch"),
-        z_start_branch.alias("z_start_branch"),
+        against_own("seconds", "length").alias("z_length_employee"),
+        against_own("start", "begin").alias("z_start_employee"),
+        against_branch("seconds", "length").alias("z_length_branch"),
+        against_branch("start", "begin").alias("z_start_branch"),
     )
     zs = ["z_length_employee", "z_start_employee", "z_length_branch", "z_start_branch"]
     score = F.greatest(*[F.coalesce(F.abs(F.col(z)), F.lit(0.0)) for z in zs])

@@ -9,6 +9,8 @@ keys among new and stored rows together.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions import punch_is_valid
+
 
 class ConstraintViolation(ValueError):
     """Rows break a declared NOT NULL or key constraint; nothing was written."""
@@ -47,3 +49,11 @@ def check_primary_key(new_rows: DataFrame, stored_rows, keys) -> None:
         clash = stored_rows.select(*keys).join(new_keys, list(keys), "left_semi").limit(5).collect()
         if clash:
             raise ConstraintViolation(f"keys already stored: {[tuple(r) for r in clash]}")
+
+
+def check_punches(timesheets: DataFrame) -> None:
+    """Raise if a punch is neither NULL nor a valid time of day."""
+    valid = [F.coalesce(punch_is_valid(c), F.lit(True)) for c in ("checkin", "checkout")]
+    bad = timesheets.where(~(valid[0] & valid[1])).select("timesheet_id", "checkin", "checkout").first()
+    if bad:
+        raise ConstraintViolation(f"malformed punch: {bad.asDict()}")

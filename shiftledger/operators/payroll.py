@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions import month_label, month_start, rate_per_hour, year_label
 from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
+from shiftledger.session import materialize
 
 
 def shift_hours(clean: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def branch_month_totals(employees: DataFrame, timesheets: DataFrame) -> DataFram
 def strict_rate(sums: DataFrame) -> DataFrame:
     """Rate column that fails the job on an unknown employee or a zero-hour branch-month.
 
-    The checks are part of the plan: every result row passes through them
-    when the result is written or collected, so no extra pass is needed.
+    The checks are part of the rate column, so a caller must compute that
+    column for every row, as :func:`salary_per_hour` does by storing it.
     """
     unknown = F.col("branch_id").isNull() | F.col("salary_total").isNull()
     zero = F.col("seconds_total") == 0
@@ -135,10 +136,13 @@ def salary_per_hour(employees: DataFrame, timesheets: DataFrame, strict: bool =
 
     ``strict=False`` keeps a NULL-branch row for shifts of unknown employees
     (rate NULL) and gives a NULL rate to a branch-month with zero seconds.
-    ``strict=True`` fails the job in both cases instead.
+    ``strict=True`` fails in both cases instead, before any row is returned:
+    the checked result is stored first, so that no later filter, count or
+    column choice can skip a check.
     """
     totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
-    return labelled(rates_from_totals(totals, strict))
+    rates = labelled(rates_from_totals(totals, strict))
+    return materialize(rates, "strict-rates") if strict else rates
 
 
 def employee_month_rates(employees: DataFrame, timesheets: DataFrame) -> DataFrame:

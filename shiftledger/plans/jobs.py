@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.operators import payroll, quality
+from shiftledger.operators.constraints import check_punches
 from shiftledger.operators.reconcile import KEY
 from shiftledger.schemas import (
     EMPLOYEE_COLUMNS,
+    EMPLOYEES,
     EMPLOYEES_WITH_ID,
     RESULT_COLUMNS,
     SALARY_EFFECTIVITY,
@@ -39,6 +41,7 @@ from shiftledger.sinks.tables import (
 )
 from shiftledger.sinks.jdbc import write_jdbc
 from shiftledger.sources import read_table
+from shiftledger.sources.csv import read_typed_csv
 from shiftledger.sources.jdbc import read_jdbc
 from shiftledger.sources.uploads import employee_load_results, parse_employee_lines, timesheet_load_results
 
@@ -209,7 +212,7 @@ def run_snapshot(
     Safe to repeat; if a check fails the target keeps its previous content.
     """
     result = require_not_null(payroll.salary_per_hour(employees, timesheets, strict=True), RESULT_COLUMNS)
-    replace_contents(spark, result, target, staging_root, SALARY_EFFECTIVITY)
+    replace_contents(spark, result, target, staging_root)
     return read_folder(spark, target, SALARY_EFFECTIVITY)
 
 
@@ -235,6 +238,19 @@ def run_append(
     return staged
 
 
+def append_from_csv_files(spark: SparkSession, employees_csv, timesheets_csv, target: str, staging_root=None) -> DataFrame:
+    """The main run: read both CSV inputs, compute the metric and append it to ``target``.
+
+    Columns bind by position, whatever the header says.  Both files are read
+    whole first; a value that doesn't fit its column, or a malformed punch,
+    fails the run before anything is appended.  Returns the appended rows.
+    """
+    employees = _stage(spark, read_typed_csv(spark, employees_csv, EMPLOYEES), staging_root, "employees_csv")
+    timesheets = _stage(spark, read_typed_csv(spark, timesheets_csv, TIMESHEETS), staging_root, "timesheets_csv")
+    check_punches(timesheets)
+    return run_append(spark, employees, timesheets, target, staging_root)
+
+
 def run_append_once(
     spark: SparkSession, employees: DataFrame, timesheets: DataFrame, target: str, run_id: str
 ) -> DataFrame:
@@ -283,7 +299,7 @@ def upsert_results_by_key(
     source = fresh.where(F.col("branch_id").isNotNull() & F.col("salary_per_hour").isNotNull())
     kept = stored.select(*RESULT_COLUMNS).join(source.select(*KEY), list(KEY), "left_anti")
     merged = require_not_null(kept.unionByName(source.select(*RESULT_COLUMNS)), RESULT_COLUMNS)
-    replace_contents(spark, merged, target, staging_root, SALARY_EFFECTIVITY)
+    replace_contents(spark, merged, target, staging_root)
     return read_folder(spark, target, SALARY_EFFECTIVITY)
 
 

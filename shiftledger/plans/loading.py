@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.operators.constraints import check_not_null, check_primary_key
+from shiftledger.operators.constraints import check_not_null, check_primary_key, check_punches
 from shiftledger.schemas import EMPLOYEES, EMPLOYEES_WITH_ID, KEYS, REQUIRED, TIMESHEETS
 from shiftledger.sinks.tables import append_rows, folder_exists, read_folder
 from shiftledger.sources.csv import read_typed_csv
@@ -23,7 +23,7 @@ def load_csv_table(spark: SparkSession, path, table: str, target: str, staging_r
 
     The files are parsed under the declared schema (columns by position),
     staged, checked for required columns and, for timesheets, for a unique
-    timesheet_id among new and stored rows.  Employees get a generated
+    timesheet_id among new and stored rows and well-formed punches.  Employees get a generated
     ``id`` above every stored one.  Any violation fails the load before
     anything is appended.  Returns the appended rows.
     """
@@ -32,6 +32,7 @@ def load_csv_table(spark: SparkSession, path, table: str, target: str, staging_r
     check_not_null(rows, REQUIRED[table])
     exists = folder_exists(spark, target)
     if table == "timesheets":
+        check_punches(rows)
         stored = read_folder(spark, target, TIMESHEETS) if exists else None
         check_primary_key(rows, stored, KEYS["timesheets"])
         append_rows(rows, target)

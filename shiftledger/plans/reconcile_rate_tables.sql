@@ -1,11 +1,4 @@
--- Rate mismatches between the result tables, counted as the manual cross-check does.
-WITH keys AS (
-    SELECT year, month, branch_id FROM effectivity_snapshot
-    UNION
-    SELECT year, month, branch_id FROM effectivity_appended
-)
-SELECT COUNT(*) AS mismatches
-FROM keys k
-LEFT JOIN effectivity_snapshot s ON k.year = s.year AND k.month = s.month AND k.branch_id = s.branch_id
-LEFT JOIN effectivity_appended a ON k.year = a.year AND k.month = a.month AND k.branch_id = a.branch_id
-WHERE s.salary_per_hour <> a.salary_per_hour
+-- Pairs of a snapshot row and an appended row of one branch-month that state different rates.
+SELECT count(*) FILTER (kept.salary_per_hour <> added.salary_per_hour) AS mismatches
+FROM effectivity_snapshot AS kept
+JOIN effectivity_appended AS added USING (year, month, branch_id)

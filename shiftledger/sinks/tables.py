@@ -2,9 +2,9 @@
 
 Writes go through Spark's commit protocol, so a lost executor only causes
 its task to be retried; a failed job leaves no committed output.  Replacing a
-table is staged: the new content is written and validated in a fresh folder
-first, and only then copied over the target, so bad input can never empty
-the published table.
+table adds a new version: the content is written and validated in a fresh
+folder first and then moved into the table in one step, so neither bad input
+nor a failed write can harm what is published.
 """
 
 import uuid
@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Versions are subfolders; the leading underscore hides them from plain readers
+# of a table that also holds files of its own.
+VERSION = "_version-"
+
 
 def require_not_null(df: DataFrame, columns) -> DataFrame:
     """Fail the job on a NULL in any of ``columns``; checked as rows are written."""
@@ -24,8 +28,27 @@ def require_not_null(df: DataFrame, columns) -> DataFrame:
     return df.withColumns(guarded)
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it names it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version of the table at ``path``, 0 if its content was never replaced."""
+    files, hadoop_path = _files(spark, f"{path.rstrip('/')}/{VERSION}*")
+    return max((int(f.getPath().getName().removeprefix(VERSION)) for f in files.globStatus(hadoop_path) or []), default=0)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the current rows of the table at ``path``."""
+    version = latest_version(spark, path)
+    return f"{path.rstrip('/')}/{VERSION}{version:08d}" if version else path
+
+
 def read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a Parquet folder table; partition columns keep the schema's types."""
+    """Read a Parquet folder table in its current version; partition columns keep the schema's types."""
+    path = current_folder(spark, path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -35,7 +58,7 @@ def read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(current_folder(spark, path)).schema
         return True
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
@@ -43,24 +66,30 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def replace_contents(spark: SparkSession, df: DataFrame, target: str, staging_root: str, schema=None) -> str:
-    """Replace the whole content of ``target`` with ``df``, staged.
+def replace_contents(spark: SparkSession, df: DataFrame, target: str, staging_root: str) -> str:
+    """Replace the whole content of ``target`` with ``df`` in one step.
 
-    ``df`` is first written to a fresh folder under ``staging_root``; any
-    check inside its plan (strict metric, NOT NULL guards) fails there and the
-    target keeps its previous content.  The staged copy is then published by
-    an overwrite of the target.  Returns the staging folder.
+    ``df`` is first written to a fresh folder under ``staging_root``, on the
+    same storage; any check inside its plan (strict metric, NOT NULL guards)
+    fails there.  The folder then becomes the newest version of ``target`` by
+    a single move.  Readers (:func:`read_folder`) see the old or the new rows,
+    never a mix.  Earlier versions stay until their owner deletes them.
+    Returns the folder of the new version.
     """
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
-    staged = read_folder(spark, staging, schema or df.schema)
-    staged.write.mode("overwrite").parquet(target)
-    return staging
+    files, root = _files(spark, target)
+    files.mkdirs(root)
+    version = f"{target.rstrip('/')}/{VERSION}{latest_version(spark, target) + 1:08d}"
+    _, published = _files(spark, version)
+    if files.exists(published) or not files.rename(_files(spark, staging)[1], published):
+        raise OSError(f"could not publish {version}; {target} keeps its previous content")
+    return version
 
 
 def append_rows(df: DataFrame, target: str) -> None:
     """Append rows to ``target`` with no key check; a missing table is created."""
-    df.write.mode("append").parquet(target)
+    df.write.mode("append").parquet(current_folder(df.sparkSession, target))
 
 
 def write_run(df: DataFrame, target: str, run_id: str, run_column: str = "run_id") -> None:

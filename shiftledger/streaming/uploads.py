@@ -115,8 +115,10 @@ def stream_timesheet_uploads(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_batch_partition(mark_stored_ids(parse_timesheet_lines(batch), stored_timesheets), ledger, batch_id)
-        recorded = spark.read.parquet(ledger)
+        marked = mark_stored_ids(parse_timesheet_lines(batch), stored_timesheets)
+        _write_batch_partition(marked, ledger, batch_id)
+        # a batch without timesheet lines leaves no file to infer a schema from
+        recorded = spark.read.schema(marked.schema.add("batch_id", "bigint")).parquet(ledger)
         mine = recorded.where(F.col("batch_id") == batch_id).select("timesheet_id").distinct()
         touched = (
             recorded.join(mine, "timesheet_id", "left_semi")

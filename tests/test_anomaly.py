@@ -54,6 +54,14 @@ def test_imputed_lengths_beat_the_company_median_on_held_out_punches(spark):
     assert sum(errors) < sum(baseline) / 5
 
 
+def test_a_length_that_fits_on_neither_side_is_cut_at_the_edge_of_the_day(spark):
+    rows = [(str(i), "long", dt.date(2020, 1, 1) + dt.timedelta(days=i), "06:00:00", "20:00:00") for i in range(10)]
+    rows += [("out", "long", dt.date(2020, 2, 1), "12:00:00", None), ("in", "long", dt.date(2020, 2, 2), None, "12:00:00")]
+    out = {r.timesheet_id: r for r in anomaly.impute_missing_punches(spark.createDataFrame(rows, TIMESHEETS)).collect()}
+    assert (out["out"].checkin, out["out"].checkout, out["out"].cut) == ("12:00:00", "23:59:59", True)
+    assert (out["in"].checkin, out["in"].checkout, out["in"].cut) == ("00:00:00", "12:00:00", True)
+
+
 def test_imputation_never_crosses_midnight(spark):
     rows = [(str(i), "late", dt.date(2020, 1, 1) + dt.timedelta(days=i), "14:00:00", "23:00:00") for i in range(10)]
     rows.append(("x", "late", dt.date(2020, 2, 1), "20:00:00", None))

@@ -10,6 +10,7 @@ from shiftledger.operators import payroll, quality
 from shiftledger.plans import jobs
 from shiftledger.schemas import EMPLOYEES_WITH_ID, SALARY_EFFECTIVITY, TIMESHEETS, UPLOAD_LINES
 from shiftledger.sinks.jdbc import jdbc_write_options
+from shiftledger.sinks import tables
 from shiftledger.sinks.tables import read_folder
 from shiftledger.sources.jdbc import jdbc_read_options
 from tests.fixtures import EDGE_TIMESHEETS, edge_frames
@@ -42,6 +43,36 @@ def test_failed_snapshot_keeps_previous_content(spark, workdir):
     assert rows(read_folder(spark, target, SALARY_EFFECTIVITY)) == before
 
 
+def test_failed_publishing_keeps_previous_content(spark, workdir, monkeypatch):
+    target = f"{workdir}/table"
+    frame = lambda n: spark.createDataFrame([(n,)], "n int")
+    tables.replace_contents(spark, frame(1), target, f"{workdir}/staging")
+    monkeypatch.setattr(tables, "latest_version", lambda *_: 0)  # the move meets a version that exists
+    with pytest.raises(OSError, match="keeps its previous content"):
+        tables.replace_contents(spark, frame(2), target, f"{workdir}/staging")
+    monkeypatch.undo()
+    assert [r.n for r in read_folder(spark, target).collect()] == [1]
+    tables.replace_contents(spark, frame(3), target, f"{workdir}/staging")
+    assert [r.n for r in read_folder(spark, target).collect()] == [3]
+
+
+def test_append_from_csv_files(spark, workdir):
+    for name, text in {
+        "e": '"employe_id","branch_id","salary","join_date","resign_date"\na,1,1000,2019-01-01,\n',
+        "t": "timesheet_id,employee_id,date,checkin,checkout\n1,a,2020-05-04,08:00:00,18:00:00\n",
+        "bad": "timesheet_id,employee_id,date,checkin,checkout\n1,a,2020-05-04,junk,18:00:00\n",
+    }.items():
+        with open(f"{workdir}/{name}.csv", "w") as file:
+            file.write(text)
+    target = f"{workdir}/rates"
+    for _ in range(2):
+        got = jobs.append_from_csv_files(spark, f"{workdir}/e.csv", f"{workdir}/t.csv", target, f"{workdir}/staging")
+        assert rows(got) == [("2020", "May", "1", 100.0)]
+    with pytest.raises(ValueError, match="malformed punch"):
+        jobs.append_from_csv_files(spark, f"{workdir}/e.csv", f"{workdir}/bad.csv", target, f"{workdir}/staging")
+    assert spark.read.parquet(target).count() == 2
+
+
 def test_append_creates_then_doubles(spark, workdir):
     employees, timesheets = edge_frames(spark)
     target = f"{workdir}/appended"

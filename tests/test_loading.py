@@ -25,9 +25,9 @@ def write(folder, name, text):
 
 
 def test_misspelt_header_binds_by_position(spark, workdir):
-    path = write(workdir, "employees.csv", EMP_HEADER + "218078,1,10500000,2020-01-01,\n218078,1,13000000,2020-01-01,\n")
+    path = write(workdir, "employees.csv", EMP_HEADER + "x7,1,100,2020-01-01,\nx7,1,250,2020-01-01,\n")
     rows = read_typed_csv(spark, path, EMPLOYEES).collect()
-    assert [(r.employee_id, r.salary, r.resign_date) for r in rows] == [("218078", 10500000, None), ("218078", 13000000, None)]
+    assert [(r.employee_id, r.salary, r.resign_date) for r in rows] == [("x7", 100, None), ("x7", 250, None)]
 
 
 def test_employee_load_adds_distinct_ids_and_appends(spark, workdir):
@@ -63,6 +63,13 @@ def test_required_column_and_key_checks(spark, workdir):
     assert spark.read.parquet(target).count() == 1
 
 
+def test_malformed_punch_is_not_loaded(spark, workdir):
+    src = write(workdir, "t.csv", TS_HEADER + "1,a,2020-01-01,junk,17:00:00\n")
+    with pytest.raises(ConstraintViolation, match="malformed punch"):
+        load_csv_table(spark, src, "timesheets", f"{workdir}/timesheets", f"{workdir}/staging")
+    assert not os.path.exists(f"{workdir}/timesheets")
+
+
 def test_duplicate_keys_and_primary_key(spark):
     df = spark.createDataFrame([("1",), ("1",), (None,), ("2",)], "k string")
     assert sorted(tuple(r) for r in duplicate_keys(df, ["k"]).collect()) == [("1", 2)]

@@ -36,6 +36,13 @@ def test_strict_fails_on_zero_hours_or_unknown_employee(spark, bad_id):
         payroll.salary_per_hour(employees, timesheets, strict=True).collect()
 
 
+@pytest.mark.parametrize("use", [lambda d: d.count(), lambda d: d.select("year").collect(), lambda d: d.limit(1).collect(), lambda d: d.where("branch_id IS NOT NULL").collect()])
+def test_no_use_of_the_strict_result_skips_its_checks(spark, use):
+    employees, timesheets = edge_frames(spark)
+    with pytest.raises(PySparkException, match="strict mode"):
+        use(payroll.salary_per_hour(employees, timesheets, strict=True))
+
+
 def test_strict_without_violations_gives_the_eight_rows(spark):
     rows = [r for r in EDGE_TIMESHEETS if r[0] not in {"16", "17"}]
     employees, timesheets = edge_frames(spark, rows)

@@ -55,3 +55,8 @@ def test_month_names_round_trip(spark):
     df = spark.range(0, 14).select(F.col("id").cast("int").alias("n"))
     got = df.select("n", month_number_of_name(month_name_of("n")).alias("m")).collect()
     assert [(r.n, r.m) for r in got] == [(n, n if 1 <= n <= 12 else None) for n in range(14)]
+
+
+def test_a_final_line_break_makes_a_punch_invalid(spark):
+    df = spark.createDataFrame([("08:00:00\n",), ("08:00:00\r",), ("08:00:00",)], "t string")
+    assert [r[0] for r in df.select(punch_is_valid("t")).collect()] == [False, False, True]
