@@ -2,6 +2,7 @@
 
 from shiftledger.functions.calendar import (
     MONTH_NAMES,
+    in_months,
     month_label,
     month_name_of,
     month_number_of_name,
@@ -21,6 +22,7 @@ __all__ = [
     "MONTH_NAMES",
     "PUNCH_PATTERN",
     "format_seconds",
+    "in_months",
     "integral_div",
     "month_label",
     "month_name_of",

@@ -4,6 +4,8 @@ Labels are computed from the date's fields, never through a timestamp, so the
 session time zone cannot move a shift into another month.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,21 @@ def month_number_of_name(name) -> Column:
 def month_start(date) -> Column:
     """First day of the date's month; the grouping key behind year and month labels."""
     return F.trunc(_col(date), "month")
+
+
+def in_months(date, months) -> Column:
+    """Whether a date lies in one of ``months``, a list of first days; NULL dates belong to a month NULL.
+
+    Neighbouring months form one plain date range, which the scan can use to skip files.
+    """
+    ranges = []
+    for first in sorted(m for m in months if m is not None):
+        after = (first + dt.timedelta(days=31)).replace(day=1)
+        if ranges and ranges[-1][1] == first:
+            ranges[-1][1] = after
+        else:
+            ranges.append([first, after])
+    found = _col(date).isNull() if None in months else F.lit(False)
+    for first, after in ranges:
+        found = found | ((_col(date) >= F.lit(first)) & (_col(date) < F.lit(after)))
+    return found

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions import in_months, month_start
 from shiftledger.operators import payroll, quality
 from shiftledger.operators.constraints import check_punches
 from shiftledger.operators.reconcile import KEY
@@ -30,6 +31,7 @@ from shiftledger.schemas import (
 )
 from shiftledger.session import new_work_dir
 from shiftledger.sinks.tables import (
+    append_missing,
     append_rows,
     folder_exists,
     publish_partitioned,
@@ -46,6 +48,7 @@ from shiftledger.sources.jdbc import read_jdbc
 from shiftledger.sources.uploads import employee_load_results, parse_employee_lines, timesheet_load_results
 
 LEDGER_KEY = ("file_name", "line_no")
+LOAD = "load_id"
 
 
 class InvalidUpload(ValueError):
@@ -58,11 +61,38 @@ def _stage(spark: SparkSession, df: DataFrame, staging_root: str, name: str) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _unprocessed(spark: SparkSession, lines: DataFrame, ledger_path: str) -> DataFrame:
-    if ledger_path and folder_exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select(*LEDGER_KEY)
-        return lines.join(done, list(LEDGER_KEY), "left_anti")
-    return lines
+def _finish_last_load(spark: SparkSession, ledger: str, columns, key, target: str, quarantine: str) -> int:
+    """Bring the last recorded load's lines into their tables, as far as they lack; returns its number."""
+    if not folder_exists(spark, ledger):
+        return 0
+    recorded = spark.read.parquet(ledger)
+    last = recorded.agg(F.max(LOAD)).first()[0]
+    mine = recorded.where(F.col(LOAD) == last)
+    append_missing(mine.where("accepted").select(*columns), target, key)
+    rejected = mine.where(~F.col("accepted")).select(*LEDGER_KEY, F.col("text").alias("line"), "reason")
+    append_missing(rejected, quarantine, LEDGER_KEY)
+    return last
+
+
+def _load_through_ledger(
+    spark: SparkSession, lines: DataFrame, check, columns, key, target: str, quarantine: str, ledger: str
+) -> DataFrame:
+    """Record the verdicts of new lines in the ledger, then fill the tables from it.
+
+    The ledger decides: a load enters it in one step, as a partition of its
+    own, and the tables get whatever they lack of it.  A run that stopped
+    anywhere is therefore completed by the next one, which starts with the load
+    before.  ``check`` turns new lines and the ledger (None at first) into verdicts.
+    """
+    last = _finish_last_load(spark, ledger, columns, key, target, quarantine)
+    recorded = spark.read.parquet(ledger) if last else None
+    fresh = lines.join(recorded.select(*LEDGER_KEY), list(LEDGER_KEY), "left_anti") if last else lines
+    results = check(fresh, recorded)
+    write_run(results, ledger, last + 1, LOAD)
+    _finish_last_load(spark, ledger, columns, key, target, quarantine)
+    if not folder_exists(spark, ledger):
+        return spark.createDataFrame([], results.schema).drop("text")
+    return spark.read.parquet(ledger).drop("text", LOAD).join(lines.select(*LEDGER_KEY), list(LEDGER_KEY), "left_semi")
 
 
 def _raise_if_rejected(results: DataFrame, what: str) -> None:
@@ -107,29 +137,23 @@ def load_timesheet_files(
 
 
 def load_timesheet_files_quarantine(
-    spark: SparkSession,
-    lines: DataFrame,
-    stored: DataFrame,
-    target: str,
-    quarantine_path: str,
-    ledger_path: str,
-    staging_root=None,
+    spark: SparkSession, lines: DataFrame, stored: DataFrame, target: str, quarantine_path: str, ledger_path: str
 ) -> DataFrame:
     """Load valid timesheet lines, quarantine invalid ones, and record every line handled.
 
     Lines already in the ledger (file_name, line_no) are skipped, so a rerun
-    on the same files writes nothing twice.  Returns the ledger rows of the
-    given lines: accepted flag, parsed values and reason.
+    on the same files writes nothing twice, and a stopped run is completed by
+    the next.  An id that any earlier line had is refused, even if that line was
+    rejected.  Returns the ledger rows of the given lines: accepted flag, parsed
+    values and reason.
     """
-    fresh = _unprocessed(spark, lines, ledger_path)
-    results = _stage(spark, timesheet_load_results(fresh, stored), staging_root, "timesheet_lines")
-    append_rows(results.where("accepted").select(*TIMESHEET_COLUMNS), target)
-    append_rows(
-        results.where(~F.col("accepted")).select(*LEDGER_KEY, F.col("text").alias("line"), "reason"),
-        quarantine_path,
+
+    def check(fresh: DataFrame, recorded: DataFrame) -> DataFrame:
+        return timesheet_load_results(fresh, stored, recorded.select("received_id") if recorded else None)
+
+    return _load_through_ledger(
+        spark, lines, check, TIMESHEET_COLUMNS, ["timesheet_id"], target, quarantine_path, ledger_path
     )
-    append_rows(results.drop("text"), ledger_path)
-    return spark.read.parquet(ledger_path).join(lines.select(*LEDGER_KEY), list(LEDGER_KEY), "left_semi")
 
 
 def _next_id(stored: DataFrame) -> int:
@@ -152,25 +176,20 @@ def load_employee_files(
 
 
 def load_employee_files_quarantine(
-    spark: SparkSession,
-    lines: DataFrame,
-    stored: DataFrame,
-    target: str,
-    quarantine_path: str,
-    ledger_path: str,
-    staging_root=None,
+    spark: SparkSession, lines: DataFrame, stored: DataFrame, target: str, quarantine_path: str, ledger_path: str
 ) -> DataFrame:
-    """Load valid employee records with new ids, quarantine invalid lines, record every line."""
-    first = _next_id(stored)
-    fresh = _unprocessed(spark, lines, ledger_path)
-    results = _stage(spark, employee_load_results(fresh, F.lit(first)), staging_root, "employee_lines")
-    append_rows(results.where("accepted").select("id", *EMPLOYEE_COLUMNS), target)
-    append_rows(
-        results.where(~F.col("accepted")).select(*LEDGER_KEY, F.col("text").alias("line"), "reason"),
-        quarantine_path,
+    """Load valid employee records with new ids, quarantine invalid lines, record every line.
+
+    Reruns and stopped runs behave as in :func:`load_timesheet_files_quarantine`.
+    """
+
+    def check(fresh: DataFrame, recorded: DataFrame) -> DataFrame:
+        first = max(_next_id(stored), _next_id(recorded) if recorded else 1)
+        return employee_load_results(fresh, F.lit(first))
+
+    return _load_through_ledger(
+        spark, lines, check, ["id", *EMPLOYEE_COLUMNS], ["id"], target, quarantine_path, ledger_path
     )
-    append_rows(results.drop("text"), ledger_path)
-    return spark.read.parquet(ledger_path).join(lines.select(*LEDGER_KEY), list(LEDGER_KEY), "left_semi")
 
 
 def newest_employee_records(lines: DataFrame) -> DataFrame:
@@ -278,11 +297,10 @@ def refresh_months(
 
     ``timesheets`` holds every row, old and new; ``target`` is a result
     folder split by year and month.  The touched months are a set bounded
-    by the calendar, so they are broadcast into the filter of the full scan.
+    by the calendar; as date ranges they reach the scan, which skips the rest.
     """
-    months = new_rows.select(F.trunc("date", "month").alias("m")).distinct()
-    touched = timesheets.join(F.broadcast(months), F.trunc(timesheets["date"], "month") == months["m"], "left_semi")
-    publish_partitioned(payroll.salary_per_hour(employees, touched), target)
+    months = [r[0] for r in new_rows.select(month_start("date")).distinct().collect()]
+    publish_partitioned(payroll.salary_per_hour(employees, timesheets.where(in_months("date", months))), target)
     return read_folder(spark, target, SALARY_EFFECTIVITY).select(*RESULT_COLUMNS)
 
 
@@ -324,7 +342,6 @@ def daily_load_and_report(
         loaded_employees,
         f"{warehouse}/employee_quarantine",
         f"{warehouse}/employee_ledger",
-        staging,
     ).count()
     load_timesheet_files_quarantine(
         spark,
@@ -333,7 +350,6 @@ def daily_load_and_report(
         loaded_timesheets,
         f"{warehouse}/timesheet_quarantine",
         f"{warehouse}/timesheet_ledger",
-        staging,
     ).count()
     all_employees = current_rows(spark, employees, loaded_employees, EMPLOYEES_WITH_ID).select(*EMPLOYEE_COLUMNS)
     all_timesheets = current_rows(spark, timesheets, loaded_timesheets, TIMESHEETS)
@@ -369,7 +385,7 @@ def load_timesheet_files_quarantine_job(spark: SparkSession, data_dir: str) -> D
     lines = read_table(spark, data_dir, "upload_lines")
     stored = read_table(spark, data_dir, "timesheets")
     out = load_timesheet_files_quarantine(
-        spark, lines, stored, f"{root}/timesheets", f"{root}/quarantine", f"{root}/ledger", f"{root}/staging"
+        spark, lines, stored, f"{root}/timesheets", f"{root}/quarantine", f"{root}/ledger"
     )
     return out.select("file_name", "line_no", "accepted", *TIMESHEET_COLUMNS, "reason")
 
@@ -385,7 +401,6 @@ def load_employee_files_quarantine_job(spark: SparkSession, data_dir: str) -> Da
         f"{root}/employees",
         f"{root}/quarantine",
         f"{root}/ledger",
-        f"{root}/staging",
     )
     return out.select("file_name", "line_no", "accepted", "id", *EMPLOYEE_COLUMNS, "reason")
 

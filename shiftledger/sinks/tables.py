@@ -8,8 +8,10 @@ nor a failed write can harm what is published.
 """
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Versions are subfolders; the leading underscore hides them from plain readers
@@ -92,6 +94,24 @@ def append_rows(df: DataFrame, target: str) -> None:
     df.write.mode("append").parquet(current_folder(df.sparkSession, target))
 
 
+def append_missing(df: DataFrame, target: str, key, among: Column = None) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``target`` doesn't hold yet.
+
+    Running a stopped append again completes it, even if some of its files were
+    already visible.  ``among`` limits the stored rows that can match, so that
+    the scan skips the others.  The table is probed with the new keys and never
+    shuffled whole; NULLs in keys are equal.
+    """
+    spark = df.sparkSession
+    if folder_exists(spark, target):
+        stored = read_folder(spark, target)
+        stored = (stored if among is None else stored.where(among)).select(*(F.col(k).alias(f"stored_{k}") for k in key))
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in key))
+        present = stored.join(df.select(*key), same, "left_semi")
+        df = df.join(present, same, "left_anti")
+    append_rows(df, target)
+
+
 def write_run(df: DataFrame, target: str, run_id: str, run_column: str = "run_id") -> None:
     """Write one run's rows into its own partition of ``target``, replacing that partition only.
 

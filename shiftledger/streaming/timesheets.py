@@ -2,24 +2,25 @@
 
 Rows may arrive in any order and batching, late rows for past months
 included.  Every query keeps its progress in a checkpoint folder, and every
-micro-batch writes only into partitions named by its batch id (or into an
-exactly-once file sink), so a query stopped at any point resumes without
-losing or recounting rows.
-
-State: de-duplication and running totals live in Spark's state store, keyed
-by shift or by employee-month.  On a cluster use the RocksDB state store
-provider so that state larger than executor memory spills to local disk and
-is checkpointed to the shared folder.
+micro-batch changes its tables in a way that can be repeated (shifts are
+appended where they are missing, running totals only ever grow), so a query
+stopped at any point resumes without losing or recounting rows.  Tables stay
+as large as their current content: a batch replaces the months it touches.
+
+State: the counts of duplicates and the running totals live in Spark's state
+store, keyed by shift or by employee-month.  On a cluster use the RocksDB state
+store provider so that state larger than executor memory spills to local disk
+and is checkpointed to the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions import format_seconds, month_start, punch_seconds_strict
-from shiftledger.operators.cleaning import SHIFT_KEY, parsed_complete_punches, resolve_known_employees
+from shiftledger.functions import format_seconds, in_months, month_start, punch_seconds_strict
+from shiftledger.operators.cleaning import SHIFT_KEY, clean_timesheets, parsed_complete_punches, resolve_known_employees
 from shiftledger.operators.payroll import labelled, rates_from_totals
 from shiftledger.schemas import SALARY_EFFECTIVITY
-from shiftledger.sinks.tables import publish_partitioned, read_folder
+from shiftledger.sinks.tables import append_missing, folder_exists, publish_partitioned, read_folder
 
 
 def _run(writer, checkpoint: str, once: bool):
@@ -31,24 +32,73 @@ def _run(writer, checkpoint: str, once: bool):
     return query
 
 
+def _touched_months(df: DataFrame) -> list:
+    """First days of the months in ``df``, a set bounded by the calendar."""
+    return [r[0] for r in df.select("month_start").distinct().collect()]
+
+
+def _read_months(spark: SparkSession, path: str, schema: str, months: list) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where(in_months("month_start", months))
+
+
+def merge_growing_totals(batch: DataFrame, path: str, key, total: str, schema: str, rows_per_file: int = 1_000_000) -> list:
+    """Merge totals that only ever grow into the table at ``path``, split by ``month_start``.
+
+    Of equal keys the largest total stays, so a replayed batch changes nothing.
+    Only the months in ``batch`` are read and replaced, each as files of about
+    ``rows_per_file`` rows written side by side.  Returns those months.
+    """
+    spark = batch.sparkSession
+    months = _touched_months(batch)
+    if months:
+        columns = ["month_start", *key, total]
+        merged = batch.select(columns)
+        if folder_exists(spark, path):
+            merged = merged.unionByName(_read_months(spark, path, schema, months).select(columns))
+        largest = merged.groupBy("month_start").count().agg(F.max("count")).first()[0]
+        part = F.pmod(F.xxhash64(*key), F.lit(-(-largest // rows_per_file)))
+        (
+            merged.groupBy("month_start", *key)
+            .agg(F.max(total).alias(total))
+            .repartition("month_start", part)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_start")
+            .parquet(path)
+        )
+    return months
+
+
 def stream_clean_timesheets(rows: DataFrame, target: str, checkpoint: str, once: bool = True):
-    """Append each newly seen clean shift to the Parquet table ``target`` exactly once.
+    """Append each clean shift that the Parquet table ``target`` lacks.
 
-    Incomplete rows are dropped, punches parsed to seconds, and a shift is
-    emitted only the first time its (employee_id, date, checkin_seconds,
-    checkout_seconds) is seen in any batch.  The file sink's own log makes
-    the append exactly-once across restarts.
+    Incomplete rows are dropped and punches parsed to seconds.  A shift is
+    appended only if no equal (employee_id, date, checkin_seconds,
+    checkout_seconds) is stored, whether an earlier batch or another job wrote
+    it.  Of the stored shifts, only the months that a batch touches are read.
     """
-    shifts = parsed_complete_punches(rows).dropDuplicates(list(SHIFT_KEY))
-    writer = shifts.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _run(writer, checkpoint, once)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        shifts = clean_timesheets(batch).persist()
+        try:
+            months = _touched_months(shifts.select(month_start("date").alias("month_start")))
+            append_missing(shifts, target, SHIFT_KEY, among=in_months("date", months))
+        finally:
+            shifts.unpersist()
+
+    return _run(rows.writeStream.foreachBatch(write_batch), checkpoint, once)
 
-def duplicate_counts_current(log_path: str, spark: SparkSession) -> DataFrame:
-    """Current duplicate shifts from the count log: the latest (largest) count per group above 1."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("employee_id", "date", "cin", "cout").agg(F.max("rows").alias("rows"))
-    return latest.where(F.col("rows") > 1).select(
+
+DUPLICATE_COUNTS = "employee_id string, date date, cin int, cout int, rows long, month_start date"
+
+
+def duplicate_counts_current(path: str, spark: SparkSession) -> DataFrame:
+    """Current duplicate shifts, from the table that :func:`stream_duplicate_timesheets` keeps."""
+    if folder_exists(spark, path):
+        counts = spark.read.schema(DUPLICATE_COUNTS).parquet(path)
+    else:
+        counts = spark.createDataFrame([], DUPLICATE_COUNTS)
+    return counts.select(
         "employee_id",
         "date",
         format_seconds("cin").alias("checkin"),
@@ -57,14 +107,12 @@ def duplicate_counts_current(log_path: str, spark: SparkSession) -> DataFrame:
     )
 
 
-def stream_duplicate_timesheets(rows: DataFrame, log_path: str, checkpoint: str, once: bool = True):
-    """Keep running row counts per (employee, date, checkin time, checkout time) group.
+def stream_duplicate_timesheets(rows: DataFrame, path: str, checkpoint: str, once: bool = True):
+    """Keep row counts of repeated (employee, date, checkin time, checkout time) groups.
 
-    The state store holds one count per group; each micro-batch appends the
-    groups it changed, with their new totals, to a log partitioned by batch
-    id (a replayed batch rewrites only its own partition).  Counts only grow,
-    so the current list is the largest logged count per group above 1; see
-    :func:`duplicate_counts_current`.
+    The state store holds one count per group.  Each micro-batch merges the
+    groups it changed that have more than one row into the table at ``path``;
+    read it with :func:`duplicate_counts_current`.
     """
     parsed = rows.select(
         "employee_id",
@@ -72,25 +120,27 @@ def stream_duplicate_timesheets(rows: DataFrame, log_path: str, checkpoint: str,
         punch_seconds_strict("checkin").alias("cin"),
         punch_seconds_strict("checkout").alias("cout"),
     )
-    counts = parsed.groupBy("employee_id", "date", "cin", "cout").agg(F.count(F.lit(1)).alias("rows"))
+    key = ["employee_id", "date", "cin", "cout"]
+    counts = parsed.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
+        repeated = batch.where("rows > 1").withColumn("month_start", month_start("date")).persist()
+        try:
+            merge_growing_totals(repeated, path, key, "rows", DUPLICATE_COUNTS)
+        finally:
+            repeated.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, once)
 
 
+EMPLOYEE_MONTH_SECONDS = "employee_id string, seconds long, month_start date"
+
+
 def stream_salary_per_hour(
     rows: DataFrame,
     employees: DataFrame,
-    totals_log: str,
+    totals_path: str,
     result_path: str,
     checkpoint: str,
     once: bool = True,
@@ -102,11 +152,9 @@ def stream_salary_per_hour(
     Each micro-batch receives the employee-months it changed, with their new
     totals, and:
 
-    1. appends them to ``totals_log`` under (month_start, batch_id), so a
-       replayed batch rewrites only what it wrote before;
-    2. recomputes the touched months from the log (largest logged total per
-       employee-month, since totals only grow) joined with the resolved
-       employees read whole;
+    1. merges them into the table of totals at ``totals_path``;
+    2. recomputes the touched months from that table, joined with the
+       resolved employees read whole;
     3. replaces those months in ``result_path`` (split by year and month).
 
     A late row therefore changes exactly the months it belongs to.
@@ -120,36 +168,18 @@ def stream_salary_per_hour(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch (employee-months it changed, at most employees x months)
-        # is read twice below; kept, it does not repeat the micro-batch's
-        # de-duplication and state updates for the second read.
+        # is read several times; kept, it does not repeat the micro-batch's
+        # de-duplication and state updates.
         changed = batch.persist()
         try:
-            _publish_changed_months(changed, batch_id)
+            months = merge_growing_totals(changed, totals_path, ["employee_id"], "seconds", EMPLOYEE_MONTH_SECONDS)
+            if months:
+                publish_months(batch.sparkSession, months)
         finally:
             changed.unpersist()
 
-    def _publish_changed_months(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # One file per changed month and batch.
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .repartition("month_start")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_start", "batch_id")
-            .parquet(totals_log)
-        )
-        # The touched months are a set bounded by the calendar; as a
-        # broadcast semi join they also prune the log's month partitions.
-        touched = batch.select("month_start").distinct()
-        log = spark.read.schema("employee_id string, seconds long, month_start date, batch_id long").parquet(
-            totals_log
-        )
-        current = (
-            log.join(F.broadcast(touched), "month_start", "left_semi")
-            .groupBy("employee_id", "month_start")
-            .agg(F.max("seconds").alias("seconds"))
-        )
+    def publish_months(spark: SparkSession, months: list) -> None:
+        current = _read_months(spark, totals_path, EMPLOYEE_MONTH_SECONDS, months)
         totals = (
             current.join(resolved.select("employee_id", "branch_id", "salary"), "employee_id", "left")
             .groupBy("month_start", "branch_id", "employee_id", "salary")

@@ -173,6 +173,48 @@ def test_quarantine_load_rerun_writes_nothing_twice(spark, workdir):
     assert spark.read.parquet(f"{workdir}/quarantine").count() == 2
 
 
+@pytest.mark.parametrize("write", ["recording the lines", "loading", "quarantining"])
+def test_quarantine_load_is_completed_after_a_stop(spark, workdir, monkeypatch, write):
+    stored_path, quarantine = f"{workdir}/timesheets", f"{workdir}/quarantine"
+    spark.createDataFrame([("1", "a", dt.date(2020, 1, 1), "08:00:00", "17:00:00")], TIMESHEETS).write.parquet(stored_path)
+    header = "timesheet_id,employee_id,date,checkin,checkout"
+    lines = upload(spark, "timesheets_x_1.csv", header, ["2,a,2020-01-02,08:00:00,17:00:00", "3,a,junk,,"])
+
+    def load(lines):
+        stored = read_folder(spark, stored_path, TIMESHEETS)
+        return rows(jobs.load_timesheet_files_quarantine(spark, lines, stored, stored_path, quarantine, f"{workdir}/ledger"))
+
+    def stop(df, target, *rest, **options):
+        if write != "quarantining" or target == quarantine:
+            raise RuntimeError("stopped")
+        append(df, target, *rest, **options)
+
+    append = jobs.append_missing
+    monkeypatch.setattr(jobs, "write_run" if write == "recording the lines" else "append_missing", stop)
+    with pytest.raises(RuntimeError):
+        load(lines)
+    monkeypatch.undo()
+    # the next run brings another file, which repeats one good and one rejected id
+    more = upload(spark, "timesheets_x_2.csv", header, ["2,b,2020-01-02,,", "3,b,2020-01-02,,", "4,b,2020-01-02,,"])
+    load(lines)
+    assert [r[2] for r in load(lines.unionByName(more))] == [True, False, False, False, True]
+    assert sorted(r.timesheet_id for r in spark.read.parquet(stored_path).collect()) == ["1", "2", "4"]
+    assert spark.read.parquet(quarantine).count() == 3
+
+
+def test_month_refresh_reads_only_touched_months(spark, workdir, monkeypatch):
+    employees, timesheets = edge_frames(spark)
+    timesheets.write.parquet(f"{workdir}/timesheets")
+    stored = read_folder(spark, f"{workdir}/timesheets", TIMESHEETS)
+    seen = []
+    compute = payroll.salary_per_hour
+    monkeypatch.setattr(payroll, "salary_per_hour", lambda e, t: seen.append(t) or compute(e, t))
+    out = jobs.refresh_months(spark, employees, stored, stored.where("timesheet_id = '9'"), f"{workdir}/result")
+    assert [(r.year, r.month) for r in out.collect()] == [("2020", "February")]
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2020-02-01)" in plan and "LessThan(date,2020-03-01)" in plan
+
+
 def test_employee_loads_give_new_unique_ids(spark, workdir):
     employees, _ = edge_frames(spark)
     stored_path = f"{workdir}/employees"

@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shiftledger.operators import cleaning, payroll, quality
@@ -41,9 +42,9 @@ def test_stream_salary_per_hour_equals_batch_and_resumes(spark, workdir, inputs)
     stream_ts.stream_salary_per_hour(stream, *args)
     got = rows(stream_ts.current_result(spark, f"{workdir}/result"))
     assert got == rows(payroll.salary_per_hour(employees, timesheets))
-    # each month of the result, and each month and batch of the log, is one file
+    # however many batches wrote a month, its result and its totals are one file each
     months = glob.glob(f"{workdir}/result/year=*/month=*")
-    logged = glob.glob(f"{workdir}/totals/month_start=*/batch_id=*")
+    logged = glob.glob(f"{workdir}/totals/month_start=*")
     assert months and logged
     for folder in months + logged:
         assert len(glob.glob(f"{folder}/*.parquet")) == 1
@@ -68,8 +69,8 @@ def test_stream_timesheet_uploads_equal_batch(spark, workdir, small_dir, inputs)
     _, timesheets = inputs
     lines = read_table(spark, small_dir, "upload_lines")
     stream = feed(spark, lines, f"{workdir}/feed", 3, UPLOAD_LINES)
-    stream_up.stream_timesheet_uploads(stream, timesheets, f"{workdir}/ledger", f"{workdir}/verdicts", f"{workdir}/checkpoint")
-    got = rows(stream_up.timesheet_upload_state(spark, f"{workdir}/verdicts"))
+    stream_up.stream_timesheet_uploads(stream, timesheets, f"{workdir}/uploaded", f"{workdir}/quarantine", f"{workdir}/checkpoint")
+    got = rows(stream_up.timesheet_upload_state(spark, f"{workdir}/uploaded", f"{workdir}/quarantine"))
     assert got == rows(timesheet_load_results(lines, timesheets))
 
 
@@ -82,12 +83,61 @@ def test_stream_withdraws_a_line_when_its_twin_arrives_later(spark, workdir):
               ("timesheets_b_2.csv", 3, "8,e,2020-12-02,08:00:00,17:00:00")]
     source = f"{workdir}/feed"
     stored = spark.createDataFrame([("1", "e", dt.date(2020, 1, 1), None, None)], TIMESHEETS)
-    args = (stored, f"{workdir}/ledger", f"{workdir}/verdicts", f"{workdir}/checkpoint")
+    tables = (f"{workdir}/uploaded", f"{workdir}/quarantine")
+    args = (stored, *tables, f"{workdir}/checkpoint")
     spark.createDataFrame(first, UPLOAD_LINES).coalesce(1).write.parquet(f"{source}/a")
     stream_up.stream_timesheet_uploads(spark.readStream.schema(UPLOAD_LINES).parquet(f"{source}/*"), *args)
-    state = {(r.file_name, r.line_no): r.accepted for r in stream_up.timesheet_upload_state(spark, f"{workdir}/verdicts").collect()}
+    state = {(r.file_name, r.line_no): r.accepted for r in stream_up.timesheet_upload_state(spark, *tables).collect()}
     assert state == {("timesheets_a_1.csv", 2): True}
     spark.createDataFrame(second, UPLOAD_LINES).coalesce(1).write.parquet(f"{source}/b")
     stream_up.stream_timesheet_uploads(spark.readStream.schema(UPLOAD_LINES).parquet(f"{source}/*"), *args)
-    state = {(r.file_name, r.line_no): r.accepted for r in stream_up.timesheet_upload_state(spark, f"{workdir}/verdicts").collect()}
+    state = {(r.file_name, r.line_no): r.accepted for r in stream_up.timesheet_upload_state(spark, *tables).collect()}
     assert state == {("timesheets_a_1.csv", 2): False, ("timesheets_b_2.csv", 2): False, ("timesheets_b_2.csv", 3): True}
+    # the withdrawn line is quarantined with its text, and the uploaded timesheets hold the good one only
+    assert [r.timesheet_id for r in stream_up.uploaded_timesheets(spark, *tables).collect()] == ["8"]
+    quarantined = {(r.file_name, r.line, r.reason) for r in spark.read.parquet(tables[1]).collect()}
+    assert ("timesheets_a_1.csv", first[1][2], "repeated_timesheet_id") in quarantined
+
+
+def test_upload_stream_starts_without_timesheet_lines_and_survives_a_stop_between_writes(spark, workdir, monkeypatch):
+    header = "timesheet_id,employee_id,date,checkin,checkout"
+    source, tables = f"{workdir}/feed", (f"{workdir}/uploaded", f"{workdir}/quarantine")
+    stored = spark.createDataFrame([], TIMESHEETS)
+
+    def run():
+        stream = spark.readStream.schema(UPLOAD_LINES).parquet(f"{source}/*")
+        stream_up.stream_timesheet_uploads(stream, stored, *tables, f"{workdir}/checkpoint")
+
+    def add(name, file, *lines):
+        numbered = [(file, i, line) for i, line in enumerate(lines, 1)]
+        spark.createDataFrame(numbered, UPLOAD_LINES).coalesce(1).write.parquet(f"{source}/{name}")
+
+    add("a", "employees_1.csv", "employee_id", "1")
+    run()
+    assert stream_up.timesheet_upload_state(spark, *tables).count() == 0
+    add("b", "timesheets_1.csv", header, "7,e,2020-12-01,08:00:00,17:00:00", "9,e,2020-12-01,,")
+    run()
+    add("c", "timesheets_2.csv", header, "7,e,2020-12-02,08:00:00,17:00:00", "8,e,2020-12-02,08:00:00,17:00:00")
+    write = stream_up._write_batch_partition
+
+    def stop_before_the_uploaded_lines(df, path, batch_id):
+        if path == tables[0]:
+            raise RuntimeError("stopped")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(stream_up, "_write_batch_partition", stop_before_the_uploaded_lines)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(stream_up, "_write_batch_partition", write)
+    run()
+    state = rows(stream_up.timesheet_upload_state(spark, *tables).select("file_name", "line_no", "accepted"))
+    assert state == [("timesheets_1.csv", 2, False), ("timesheets_1.csv", 3, True), ("timesheets_2.csv", 2, False), ("timesheets_2.csv", 3, True)]
+
+
+def test_stream_clean_timesheets_respects_shifts_already_stored(spark, workdir, inputs):
+    _, timesheets = inputs
+    clean = cleaning.clean_timesheets(timesheets)
+    clean.where("checkin_seconds % 2 = 0").write.parquet(f"{workdir}/clean")
+    stream = feed(spark, timesheets, f"{workdir}/feed", 2, TIMESHEETS)
+    stream_ts.stream_clean_timesheets(stream, f"{workdir}/clean", f"{workdir}/checkpoint")
+    assert rows(spark.read.parquet(f"{workdir}/clean")) == rows(clean)
