@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions import integral_div, month_start
 from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
-from shiftledger.operators.payroll import employee_month_totals, labelled, shift_hours
+from shiftledger.operators.payroll import labelled, shift_hours
 
 
 def _per_branch(per_employee: DataFrame, resolved: DataFrame, keys, sums) -> DataFrame:
@@ -105,9 +105,15 @@ def shift_hours_quantiles(employees: DataFrame, timesheets: DataFrame, quantiles
 
 
 def approx_employees_per_branch_month(employees: DataFrame, timesheets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct employees per branch-month of the pay metric."""
-    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
-    est = totals.groupBy("month_start", "branch_id").agg(
+    """HyperLogLog++ estimate of distinct employees per branch-month of the pay metric.
+
+    Who worked in a month doesn't depend on repeated entries or hours, so
+    neither is worked out: shifts shrink to employee-months before the shuffle.
+    """
+    complete = timesheets.where(F.col("checkin").isNotNull() & F.col("checkout").isNotNull())
+    present = complete.select("employee_id", month_start("date").alias("month_start")).distinct()
+    branches = resolve_known_employees(employees).select("employee_id", "branch_id").distinct()
+    est = present.join(branches, "employee_id", "left").groupBy("month_start", "branch_id").agg(
         F.approx_count_distinct("employee_id", rsd).cast("double").alias("employees_estimate")
     )
     return labelled(est)

@@ -5,7 +5,7 @@ tolerates: repeated shifts and ids, missing punches, unknown employees,
 records that disagree, and the checks behind the strict metric.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import (
@@ -284,46 +284,35 @@ def assign_record_ids(employees: DataFrame) -> DataFrame:
 def shifts_outside_employment(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Employees with clean shifts dated in none of their records' employment periods.
 
-    Shifts are first counted per (employee_id, date), so the join with the
-    records sees at most one row per employee and calendar day.
+    Work days and periods are put in one sequence per employee.  A day is
+    covered if the latest end among the periods that began by then reaches it.
+    Both are first reduced to one row per employee and date, so a sequence is
+    bounded by the calendar.
     """
-    per_day = clean_timesheets(timesheets).groupBy("employee_id", "date").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    periods = employees.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", "join_date", "resign_date"
-    )
-    covered = (F.col("date") >= F.col("join_date")) & (
-        F.col("resign_date").isNull() | (F.col("date") <= F.col("resign_date"))
-    )
-    days = (
-        per_day.join(periods, "employee_id", "inner")
-        .groupBy("employee_id", "date", "n")
-        .agg(
-            F.max(covered.cast("int")).alias("inside"),
-            F.min("join_date").alias("first_join"),
-        )
+    days = clean_timesheets(timesheets).groupBy("employee_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    end = F.when(F.col("join_date").isNotNull(), F.coalesce("resign_date", F.lit("9999-12-31").cast("date")))
+    periods = (
+        employees.where(F.col("employee_id").isNotNull())
+        .groupBy("employee_id", F.col("join_date").alias("date"))
+        .agg(F.max(end).alias("end"))
+        .withColumn("recorded", F.lit(True))
     )
-    # Every day row meets all records of its id, so first_join is the id's
-    # earliest join_date.
-    outside = F.col("inside") == 0
+    sequence = days.unionByName(periods, allowMissingColumns=True)
+    until = Window.partitionBy("employee_id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = sequence.withColumn("reach", F.max("end").over(until))
+    outside = F.col("date").isNotNull() & (F.col("reach").isNull() | (F.col("reach") < F.col("date")))
+    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+    before = F.when(F.max("end").isNotNull(), count(outside & F.col("reach").isNull())).otherwise(0)
     return (
-        days
-        .groupBy("employee_id")
+        reached.groupBy("employee_id")
         .agg(
-            F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("outside_shifts"),
-            F.sum(F.when(outside & (F.col("date") < F.col("first_join")), F.col("n")).otherwise(0)).alias(
-                "before_first_join"
-            ),
-            F.sum("n").alias("shifts"),
-        )
-        .where(F.col("outside_shifts") > 0)
-        .select(
-            "employee_id",
-            F.col("outside_shifts").cast("long"),
-            F.col("before_first_join").cast("long"),
-            F.col("shifts").cast("long"),
+            count(outside).alias("outside_shifts"),
+            before.cast("long").alias("before_first_join"),
+            count(F.lit(True)).alias("shifts"),
+            F.max("recorded").alias("recorded"),
         )
+        .where("recorded AND outside_shifts > 0")
+        .drop("recorded")
     )
 
 
