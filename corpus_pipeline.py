@@ -7,7 +7,9 @@ with the same columns.
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.llm.decontamination import find_items
 from shiftledger.llm.exact_dedup import deduplicate_once
@@ -18,29 +20,51 @@ from shiftledger.session import materialize
 from shiftledger.sources.tables import read_table
 
 
+KEY = "_row_key"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add a key that no two rows share: the id, then the place of the row in its file.
+
+    Ids alone would not do, since rows may repeat them or have none.
+    Documents that don't come straight from files are stored first.
+    """
+    place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn(KEY, place)
+    except AnalysisException:
+        return materialize(docs, "documents").withColumn(KEY, place)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents of :func:`with_keys` whose key is not among ``dropped``, without the key."""
+    return docs.join(dropped.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return without(docs, judge(docs, read_table(spark, data_dir, "labels")).where("NOT kept"))
+    docs = with_keys(docs)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    labels = docs.select("doc_id", KEY).join(labels, "doc_id").select(KEY, "quality")
+    return without(docs, judge(docs, labels, id_col=KEY).where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of equal texts."""
-    return without(docs, deduplicate_once(docs).where("NOT kept"))
+    """Keep one document of equal texts, the one with the largest id."""
+    docs = with_keys(docs)
+    return without(docs, deduplicate_once(docs, id_col=KEY).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    return without(docs, near_duplicates(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of every near-duplicate group."""
+    docs = with_keys(docs)
+    return without(docs, near_duplicates(docs, id_col=KEY).where(F.col("component_id") != F.col(KEY)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, find_items(docs, read_table(spark, data_dir, "benchmark")))
+    docs = with_keys(docs)
+    return without(docs, find_items(docs, read_table(spark, data_dir, "benchmark"), id_col=KEY))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
