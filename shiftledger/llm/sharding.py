@@ -3,12 +3,16 @@
 A node of the tree splits at the weighted median (for uneven shard counts the
 matching quantile) of the metadata dimension in which its documents spread
 widest.  Documents that are alike in metadata therefore share shards.  The
-medians come from distributed histograms, so the driver only ever sees a fixed
-number of sums, and the finished tree is a column expression.
+medians come from distributed histograms, and the finished tree is a column
+expression.  Large groups of equal texts, of which there are only so many per
+shard, are placed whole on the driver; the cuts between all others make up for
+their sizes.
 """
 
+import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,15 @@ COORDINATE_BITS = HASH_BITS = 24
 BIN_BITS = 10
 
 
+@dataclass(frozen=True)
+class Large:
+    """A point that is placed whole: its key, weight and position in each dimension."""
+
+    key: tuple
+    weight: int
+    positions: tuple
+
+
 @dataclass
 class Node:
     """A node of the tree: a leaf while ``cut`` is None."""
@@ -33,6 +46,8 @@ class Node:
     cut: int | None = None
     below: "Node | None" = None
     above: "Node | None" = None
+    large: list["Large"] = field(default_factory=list)
+    large_below: list["Large"] = field(default_factory=list)
 
     def leaves(self) -> list["Node"]:
         return [self] if self.cut is None else self.below.leaves() + self.above.leaves()
@@ -54,8 +69,42 @@ def coordinate(df: DataFrame, column: str) -> Column:
     return F.coalesce(F.signum(value) * F.log2(F.abs(value) + 1), F.lit(0.0))
 
 
+def _packed(large: list[Large], shards: int) -> list[list[Large]]:
+    """Large points by shard, each put where the least weight is, the heaviest first."""
+    packed, loads = [[] for _ in range(shards)], [(0, i) for i in range(shards)]
+    for point in sorted(large, key=lambda p: (-p.weight, p.key)):
+        load, i = heapq.heappop(loads)
+        packed[i].append(point)
+        heapq.heappush(loads, (load + point.weight, i))
+    return packed
+
+
+def _fullest(large: list[Large], shards: int) -> int:
+    return max(sum(p.weight for p in shard) for shard in _packed(large, shards))
+
+
+def split_large(large: list[Large], shards: int, dimension: int, room: float) -> list[Large]:
+    """The large points that go to the lower half of the shards.
+
+    They are cut along the dimension near their own quantile, where both sides
+    then fit into shards of size ``room``.  Where no such cut is near, they
+    are packed by weight alone.
+    """
+    half = shards // 2
+    ordered = sorted(large, key=lambda p: (p.positions[dimension], p.key))
+    below = [0, *accumulate(p.weight for p in ordered)]
+    goal = below[-1] * half / shards
+    for cut in sorted(range(len(below)), key=lambda i: abs(below[i] - goal))[:16]:
+        if _fullest(ordered[:cut], half) <= room and _fullest(ordered[cut:], shards - half) <= room:
+            return ordered[:cut]
+    return [p for shard in _packed(large, shards)[:half] for p in shard]
+
+
 def _quantiles(points: DataFrame, leaf: Column, positions: list[Column], nodes: list[Node], close: float) -> None:
-    """Set each node's cut so that its shards below get their share of the weight, within ``close``."""
+    """Set each node's cut so that its shards below get their share of the weight, within ``close``.
+
+    What the node's large points weigh on either side counts towards the shares.
+    """
     key = F.element_at(F.create_map(*(F.lit(x) for n in nodes for x in (n.first, n.dimension))), leaf)
     position = F.element_at(F.array(*positions), key + 1)
     ranged = points.select(leaf.alias("leaf"), position.alias("position"), "weight")
@@ -75,7 +124,11 @@ def _quantiles(points: DataFrame, leaf: Column, positions: list[Column], nodes:
         still = []
         for n in open_nodes:
             own = sorted((r.bin, r.weight) for r in bins if r.leaf == n.first)
-            goal = left.setdefault(n.first, sum(w for _, w in own) * (n.shards // 2) / n.shards)
+            if n.first not in left:
+                small = sum(w for _, w in own)
+                share = (small + sum(p.weight for p in n.large)) * (n.shards // 2) / n.shards
+                left[n.first] = min(max(0, share - sum(p.weight for p in n.large_below)), small)
+            goal = left[n.first]
             for at, weight in own:
                 if goal <= weight or at == own[-1][0]:
                     break
@@ -89,8 +142,12 @@ def _quantiles(points: DataFrame, leaf: Column, positions: list[Column], nodes:
         open_nodes, shift = still, max(0, shift - BIN_BITS)
 
 
-def build_tree(points: DataFrame, dimensions: int, shards: int, close: float) -> tuple[Node, list[Column]]:
-    """Split ``points`` (``x0``, ``x1``..., ``weight``, ``tie``) into ``shards`` leaves of equal weight."""
+def build_tree(points: DataFrame, dimensions: int, shards: int, portion: float, room: float) -> tuple[Node, list[Column]]:
+    """Split ``points`` (``x0``, ``x1``..., ``weight``, ``tie``) into ``shards`` leaves of equal weight.
+
+    Points heavier than ``portion`` are found in their leaf's ``large``; the
+    tree's cuts place all others.  ``room`` is the size of a shard.
+    """
     ends = points.agg(*(f(f"x{i}").alias(f"{g}{i}") for i in range(dimensions) for g, f in (("min", F.min), ("max", F.max)))).first()
     scaled = []
     for i in range(dimensions):
@@ -98,7 +155,9 @@ def build_tree(points: DataFrame, dimensions: int, shards: int, close: float) ->
         scaled.append((F.col(f"x{i}") - (ends[f"min{i}"] or 0)) / span)
     tie = F.pmod(F.col("tie"), F.lit(1 << HASH_BITS))
     positions = [F.floor(x * ((1 << COORDINATE_BITS) - 1)) * (1 << HASH_BITS) + tie for x in scaled]
-    root = Node(shards, 0)
+    large = points.where(F.col("weight") > portion).select("text_key", "portion", "weight", F.array(*positions).alias("at")).collect()
+    root = Node(shards, 0, large=[Large((r.text_key, r.portion), r.weight, tuple(r.at)) for r in large])
+    points = points.where(F.col("weight") <= portion)
     while nodes := [n for n in root.leaves() if n.shards > 1]:
         leaf = root.shard(positions)
         spread = {
@@ -110,13 +169,16 @@ def build_tree(points: DataFrame, dimensions: int, shards: int, close: float) ->
         for n in nodes:
             if n.first in spread:
                 n.dimension = max(range(dimensions), key=lambda i: spread[n.first][f"w{i}"])
+            n.large_below = split_large(n.large, n.shards, n.dimension, room)
         filled = [n for n in nodes if n.first in spread]
         if filled:
-            _quantiles(points, leaf, positions, filled, close)
+            _quantiles(points, leaf, positions, filled, portion / 10)
         for n in nodes:
             n.cut = 0 if n.cut is None else n.cut
             half = n.shards // 2
-            n.below, n.above = Node(half, n.first), Node(n.shards - half, n.first + half)
+            below = {p.key for p in n.large_below}
+            n.below = Node(half, n.first, large=n.large_below)
+            n.above = Node(n.shards - half, n.first + half, large=[p for p in n.large if p.key not in below])
     return root, positions
 
 
@@ -133,8 +195,8 @@ def assign_shards(
     """Place every row in one of ``shards`` shards of nearly equal bytes.
 
     A row's size is its text's UTF-8 bytes (NULL: none) plus ``row_overhead``.
-    Equal texts go to one shard; only where their bytes exceed ``tolerance`` of
-    a shard are they dealt out in portions of that size.  NULL metadata sorts
+    Equal texts go to one shard; only where no shard can hold them are they
+    dealt out, in portions of ``tolerance`` of a shard.  NULL metadata sorts
     first; repeated rows are placed like others.  Returns the id, ``size``,
     ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in each shard).
     """
@@ -153,8 +215,9 @@ def assign_shards(
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"), *(F.min(x).alias(x) for x in xs))
     groups = materialize(groups, "shard-groups")
     totals = groups.agg(F.sum("bytes").alias("bytes"), F.sum("copies").alias("rows")).first()
-    portion = max(1.0, (totals.bytes or 0) / shards * tolerance)
-    portions = F.greatest(F.lit(1), F.ceil(F.col("bytes") / portion))
+    room = (totals.bytes or 0) / shards
+    portion = max(1.0, room * tolerance)
+    portions = F.when(F.col("bytes") > room, F.ceil(F.col("bytes") / portion)).otherwise(1)
     dealt = join_groups(rows.drop(*xs), groups.withColumn("portions", portions), "text_key", "copies")
     dealt = dealt.withColumn("portion", F.pmod(F.xxhash64(id_col), F.col("portions")))
     points = materialize(
@@ -162,10 +225,15 @@ def assign_shards(
         .withColumn("tie", F.xxhash64("text_key", "portion")),
         "shard-points",
     )
-    tree, positions = build_tree(points, len(xs), shards, portion / 10)
+    tree, positions = build_tree(points, len(xs), shards, portion, room)
+    homes = df.sparkSession.createDataFrame(
+        [(*p.key, n.first) for n in tree.leaves() for p in n.large], "text_key bigint, portion bigint, home int"
+    )
     # a portion's rows share its coordinates, so the tree places rows directly
-    placed = dealt.withColumn("tie", F.xxhash64("text_key", "portion")).select(
-        id_col, "size", "text_crc32", tree.shard(positions).alias("shard")
+    placed = (
+        dealt.withColumns({"tie": F.xxhash64("text_key", "portion"), "key": F.struct("text_key", "portion")})
+        .join(F.broadcast(homes.select(F.struct("text_key", "portion").alias("key"), "home")), "key", "left")
+        .select(id_col, "size", "text_crc32", F.coalesce("home", tree.shard(positions)).alias("shard"))
     )
     return number_slots(placed, id_col, math.ceil((totals.rows or 0) / shards / rows_per_numbering_task))
 

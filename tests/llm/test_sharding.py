@@ -18,6 +18,19 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    # 20 texts with 5 to 24 copies, the largest nearly half a shard, among many small ones
+    rows = [(n * 100 + i, f"{n:03}" * 300, "s") for n in range(20) for i in range(n + 5)]
+    rows += [(10_000 + i, f"{i:05}" * 20, "s") for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    texts, size, homes = {i: t for i, t, _ in rows}, Counter(), defaultdict(set)
+    for r in assign_shards(df, 8, ["source"]).collect():
+        size[r.shard] += r.size
+        homes[texts[r.doc_id]].add(r.shard)
+    assert all(len(h) == 1 for h in homes.values())
+    assert len(size) == 8 and max(size.values()) < 1.05 * min(size.values())
+
+
 def test_one_text_holding_most_rows_is_dealt_out(spark):
     rows = [(i, "same" if i % 3 else None, None) for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
