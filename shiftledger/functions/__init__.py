@@ -9,7 +9,7 @@ from shiftledger.functions.calendar import (
     month_start,
     year_label,
 )
-from shiftledger.functions.numbers import integral_div, rate_per_hour
+from shiftledger.functions.numbers import integral_div, rate_per_hour, rounded_ratio
 from shiftledger.functions.time import (
     PUNCH_PATTERN,
     format_seconds,
@@ -32,5 +32,6 @@ __all__ = [
     "punch_seconds",
     "punch_seconds_strict",
     "rate_per_hour",
+    "rounded_ratio",
     "year_label",
 ]

@@ -22,14 +22,19 @@ def integral_div(a, b) -> Column:
     return F.call_function("div", _col(a), _col(b))
 
 
-def rate_per_hour(salary_total, seconds_total) -> Column:
-    """``3600 * S / T`` rounded half away from zero to 2 decimals.
+def rounded_ratio(total, parts, factor: int = 1) -> Column:
+    """``factor * S / T`` rounded half away from zero to 2 decimals, for a positive ``T``.
 
     NULL when ``S`` is NULL or ``T`` is NULL or 0.  The quotient
-    ``(720000*|S| + T) div (2*T)`` is the rate in hundredths rounded half up.
+    ``(200*factor*|S| + T) div (2*T)`` is the ratio in hundredths rounded half up.
     """
-    s = _col(salary_total).cast(_WIDE)
-    t = _col(seconds_total).cast(_WIDE)
-    hundredths = integral_div(F.abs(s) * 720000 + t, t * 2)
+    s = _col(total).cast(_WIDE)
+    t = _col(parts).cast(_WIDE)
+    hundredths = integral_div(F.abs(s) * (200 * factor) + t, t * 2)
     signed = F.when(s < 0, -hundredths).otherwise(hundredths)
     return F.when(s.isNotNull() & t.isNotNull() & (t != 0), signed.cast("double") / 100.0)
+
+
+def rate_per_hour(salary_total, seconds_total) -> Column:
+    """The hourly rate ``3600 * S / T``, rounded as in :func:`rounded_ratio`."""
+    return rounded_ratio(salary_total, seconds_total, 3600)

@@ -15,8 +15,8 @@ from shiftledger.schemas import EMPLOYEE_COLUMNS
 SHIFT_KEY = ("employee_id", "date", "checkin_seconds", "checkout_seconds")
 
 
-def parsed_complete_punches(timesheets: DataFrame) -> DataFrame:
-    """Rows with both punches, punches parsed to seconds; malformed text fails the job.
+def parsed_complete_punches(timesheets: DataFrame, *more: str) -> DataFrame:
+    """Rows with both punches, punches parsed to seconds, and columns ``more``; malformed text fails the job.
 
     The NULL test on the raw text columns is pushed to the Parquet scan.
     """
@@ -25,6 +25,7 @@ def parsed_complete_punches(timesheets: DataFrame) -> DataFrame:
         "date",
         punch_seconds_strict("checkin").alias("checkin_seconds"),
         punch_seconds_strict("checkout").alias("checkout_seconds"),
+        *more,
     )
 
 

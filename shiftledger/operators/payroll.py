@@ -49,21 +49,25 @@ def employee_month_seconds(clean: DataFrame) -> DataFrame:
     )
 
 
-def employee_month_totals(resolved: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row per (month_start, branch_id, employee_id, salary) with summed seconds.
+def paid_employee_months(resolved: DataFrame, worked: DataFrame) -> DataFrame:
+    """One row per (month_start, branch_id, employee_id, salary) from the seconds per employee and month.
 
     A shift matching two records of one branch counts twice, and one matching
     two branches counts in each; an unmatched shift has NULL branch and salary.
     """
     records = resolved.select("employee_id", "branch_id", "salary")
     return (
-        employee_month_seconds(clean)
-        .join(records, "employee_id", "left")
+        worked.join(records, "employee_id", "left")
         .groupBy("month_start", "branch_id", "employee_id", "salary")
         .agg(F.sum("seconds").alias("seconds"))
     )
 
 
+def employee_month_totals(resolved: DataFrame, clean: DataFrame) -> DataFrame:
+    """:func:`paid_employee_months` of clean shifts."""
+    return paid_employee_months(resolved, employee_month_seconds(clean))
+
+
 def employee_month_hours(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Seconds of each employee per year, month, branch and resolved salary."""
     totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
@@ -131,6 +135,11 @@ def rates_from_totals(totals: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def rates_from_employee_months(resolved: DataFrame, worked: DataFrame) -> DataFrame:
+    """Branch-month rates from the seconds per employee and month, keyed by month_start."""
+    return rates_from_totals(paid_employee_months(resolved, worked))
+
+
 def salary_per_hour(employees: DataFrame, timesheets: DataFrame, strict: bool = False) -> DataFrame:
     """Salary paid per worked hour for each year, month and branch.
 

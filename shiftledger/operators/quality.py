@@ -5,7 +5,7 @@ tolerates: repeated shifts and ids, missing punches, unknown employees,
 records that disagree, and the checks behind the strict metric.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import (
@@ -18,7 +18,7 @@ from shiftledger.functions import (
     punch_seconds_strict,
     year_label,
 )
-from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
+from shiftledger.operators.cleaning import SHIFT_KEY, clean_timesheets, resolve_known_employees
 from shiftledger.operators.payroll import branch_month_sums, employee_month_totals, labelled, shift_hours
 from shiftledger.schemas import EMPLOYEE_COLUMNS, REQUIRED
 
@@ -96,6 +96,36 @@ def orphan_timesheets(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def canonical_id(employee_id) -> Column:
+    """An id without white space at both ends and then without leading zeros; NULL if nothing is left."""
+    trimmed = F.regexp_replace(employee_id, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return F.nullif(F.regexp_replace(trimmed, "^0+", ""), F.lit(""))
+
+
+def suggest_orphan_matches(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Known employees that the ids of :func:`orphan_timesheets` probably mean, and the shifts they would gain.
+
+    Ids agree when their :func:`canonical_id` is equal.  ``new_shifts`` leaves
+    out those that the suggested employee has already; they are looked up by the
+    whole shift, so the many shifts of one account never meet in a task.
+    """
+    known = employees.select(F.col("employee_id").alias("suggested_id")).where("suggested_id IS NOT NULL").distinct()
+    orphans = timesheets.select("employee_id").distinct().join(known, F.col("employee_id") == F.col("suggested_id"), "left_anti")
+    pairs = orphans.withColumn("canonical", canonical_id("employee_id")).join(
+        known.withColumn("canonical", canonical_id("suggested_id")), "canonical"
+    )
+    clean = clean_timesheets(timesheets)
+    shifts = pairs.select("employee_id", "suggested_id").join(clean, "employee_id", "left")
+    stored = clean.select(F.col("employee_id").alias("suggested_id"), *SHIFT_KEY[1:], F.lit(1).alias("stored"))
+    counts = (
+        shifts.join(stored, ["suggested_id", *SHIFT_KEY[1:]], "left")
+        .groupBy("employee_id", "suggested_id")
+        .agg(F.count("date").alias("clean_shifts"), F.count_if(F.col("date").isNotNull() & F.col("stored").isNull()).alias("new_shifts"))
+    )
+    candidates = F.count(F.lit(1)).over(Window.partitionBy("employee_id"))
+    return counts.select("employee_id", "suggested_id", candidates.alias("candidates"), "clean_shifts", "new_shifts")
+
+
 def missing_punch_counts(timesheets: DataFrame) -> DataFrame:
     """Per calendar month of date: all rows and the rows lacking one or both punches."""
     cin_null = F.col("checkin").isNull()

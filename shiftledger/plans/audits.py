@@ -93,3 +93,8 @@ def shifts_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_month_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance summary per employee and month."""
     return quality.employee_month_attendance(_timesheets(spark, data_dir))
+
+
+def suggest_orphan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known employees probably meant by unknown timesheet ids, and the shifts they would gain."""
+    return quality.suggest_orphan_matches(_timesheets(spark, data_dir), _employees(spark, data_dir))

@@ -9,9 +9,12 @@ leaves the published tables untouched.
 The functions at the bottom take ``(spark, data_dir)``: they read the
 stored tables of ``data_dir`` as they are, write everything new into a fresh
 folder under the session's checkpoint folder, and return the job's result.
+A catalog table that such a run needs is dropped again at its end.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +39,8 @@ from shiftledger.sinks.tables import (
     folder_exists,
     publish_partitioned,
     read_folder,
-    replace_contents,
-    replace_table_location,
+    replace_months,
+    replace_table,
     require_not_null,
     write_run,
 )
@@ -203,45 +206,34 @@ def newest_employee_records(lines: DataFrame) -> DataFrame:
     return newest.select("employee_id", *[F.col(f"r.{c}").alias(c) for c in EMPLOYEE_COLUMNS[1:]])
 
 
+def merged_employees(lines: DataFrame, employees: DataFrame) -> DataFrame:
+    """Employee records after the uploads: stored ones of other ids (NULL ids included) stay, repeats included."""
+    newest = newest_employee_records(lines)
+    kept = employees.select(*EMPLOYEE_COLUMNS).join(newest.select("employee_id"), "employee_id", "left_anti")
+    return kept.unionByName(newest)
+
+
 def upsert_employee_uploads(
-    spark: SparkSession, lines: DataFrame, employees: DataFrame, target: str, staging_root: str
+    lines: DataFrame, employees: DataFrame, table: str, root: str
 ) -> DataFrame:
     """Merge uploaded records so that the newest one of an id replaces all its stored records.
 
-    Stored records of other ids (NULL ids included) stay, repeats included.
-    The merged table replaces ``target`` through a staged copy, so ``target``
-    may be the table ``employees`` was read from, and a second merge of the
-    same files gives the same table.
+    The merged rows replace the content of catalog table ``table``, which may be
+    the one ``employees`` was read from; a second merge of the same files gives
+    the same table.
     """
-    newest = newest_employee_records(lines)
-    kept = employees.select(*EMPLOYEE_COLUMNS).join(newest.select("employee_id"), "employee_id", "left_anti")
-    merged = kept.unionByName(newest)
-    replace_contents(spark, merged, target, staging_root)
-    return read_folder(spark, target).select(*EMPLOYEE_COLUMNS)
+    return replace_table(merged_employees(lines, employees), table, root)
 
 
 # --- publishing the metric --------------------------------------------------
 
 
-def run_snapshot(
-    spark: SparkSession, employees: DataFrame, timesheets: DataFrame, target: str, staging_root: str
-) -> DataFrame:
-    """Full-snapshot job: strict metric, no NULL in any column, whole content replaced.
+def run_snapshot(employees: DataFrame, timesheets: DataFrame, table: str, root: str) -> DataFrame:
+    """Full-snapshot job: strict metric, no NULL in any column, whole content of the catalog table replaced.
 
-    Safe to repeat; if a check fails the target keeps its previous content.
+    Safe to repeat; if a check fails the table keeps its previous content.
     """
-    result = require_not_null(payroll.salary_per_hour(employees, timesheets, strict=True), RESULT_COLUMNS)
-    replace_contents(spark, result, target, staging_root)
-    return read_folder(spark, target, SALARY_EFFECTIVITY)
-
-
-def run_snapshot_table(
-    spark: SparkSession, employees: DataFrame, timesheets: DataFrame, table: str, staging_root: str
-) -> DataFrame:
-    """Full-snapshot job into a catalog table, switched atomically to the new content."""
-    result = require_not_null(payroll.salary_per_hour(employees, timesheets, strict=True), RESULT_COLUMNS)
-    replace_table_location(spark, table, result, staging_root, SALARY_EFFECTIVITY)
-    return spark.table(table)
+    return replace_table(require_not_null(payroll.salary_per_hour(employees, timesheets, strict=True), RESULT_COLUMNS), table, root)
 
 
 def run_append(
@@ -290,35 +282,30 @@ def publish_result_folder(spark: SparkSession, employees: DataFrame, timesheets:
     return read_folder(spark, target, SALARY_EFFECTIVITY).select(*RESULT_COLUMNS)
 
 
-def refresh_months(
-    spark: SparkSession, employees: DataFrame, timesheets: DataFrame, new_rows: DataFrame, target: str
-) -> DataFrame:
+def refresh_months(employees: DataFrame, timesheets: DataFrame, new_rows: DataFrame, table: str, root: str) -> DataFrame:
     """Recompute only the months that new timesheet rows touch, from all rows of those months.
 
-    ``timesheets`` holds every row, old and new; ``target`` is a result
-    folder split by year and month.  The touched months are a set bounded
-    by the calendar; as date ranges they reach the scan, which skips the rest.
+    ``timesheets`` holds every row, old and new; ``table`` is a result table in
+    the catalog, such as :func:`run_snapshot` keeps.  The touched months are a
+    set bounded by the calendar; as date ranges they reach the scan, which
+    skips the rest.  Returns the table's rows.
     """
     months = [r[0] for r in new_rows.select(month_start("date")).distinct().collect()]
-    publish_partitioned(payroll.salary_per_hour(employees, timesheets.where(in_months("date", months))), target)
-    return read_folder(spark, target, SALARY_EFFECTIVITY).select(*RESULT_COLUMNS)
+    replace_months(payroll.salary_per_hour(employees, timesheets.where(in_months("date", months))), months, table, root)
+    return employees.sparkSession.table(table).select(*RESULT_COLUMNS)
 
 
-def upsert_results_by_key(
-    spark: SparkSession, fresh: DataFrame, stored: DataFrame, target: str, staging_root: str
-) -> DataFrame:
+def upsert_results_by_key(fresh: DataFrame, stored: DataFrame, table: str, root: str) -> DataFrame:
     """Merge fresh rates into a stored result by (year, month, branch_id): update and insert.
 
     Only fresh rows with a branch and a rate are merged (every column of the
     target is required).  Target keys absent from the source stay as they
-    are.  Replaces ``target`` through a staged copy; merging twice changes
-    nothing more.
+    are.  The merged rows replace the content of catalog table ``table``;
+    merging twice changes nothing more.
     """
     source = fresh.where(F.col("branch_id").isNotNull() & F.col("salary_per_hour").isNotNull())
     kept = stored.select(*RESULT_COLUMNS).join(source.select(*KEY), list(KEY), "left_anti")
-    merged = require_not_null(kept.unionByName(source.select(*RESULT_COLUMNS)), RESULT_COLUMNS)
-    replace_contents(spark, merged, target, staging_root)
-    return read_folder(spark, target, SALARY_EFFECTIVITY)
+    return replace_table(require_not_null(kept.unionByName(source.select(*RESULT_COLUMNS)), RESULT_COLUMNS), table, root)
 
 
 def daily_load_and_report(
@@ -359,6 +346,16 @@ def daily_load_and_report(
 # --- the jobs over a data folder ---------------------------------------------
 
 
+@contextmanager
+def passing_table(spark: SparkSession) -> Iterator[str]:
+    """Name for a catalog table that is dropped afterwards; its files stay, so returned rows can still be read."""
+    name = f"job_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _stored_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored employee records with their row ids (taken straight off the scan)."""
     return quality.assign_record_ids(read_table(spark, data_dir, "employees"))
@@ -409,21 +406,15 @@ def upsert_employee_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Employees after merging the newest uploaded record of each id."""
     root = new_work_dir(spark, "upsert_employee_uploads")
     lines = read_table(spark, data_dir, "upload_lines")
-    return upsert_employee_uploads(
-        spark, lines, read_table(spark, data_dir, "employees"), f"{root}/employees", f"{root}/staging"
-    )
+    with passing_table(spark) as table:
+        return upsert_employee_uploads(lines, read_table(spark, data_dir, "employees"), table, root)
 
 
 def snapshot_salary_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-snapshot job into a fresh result table; fails when the strict checks fail."""
     root = new_work_dir(spark, "snapshot_salary_per_hour")
-    return run_snapshot(
-        spark,
-        read_table(spark, data_dir, "employees"),
-        read_table(spark, data_dir, "timesheets"),
-        f"{root}/salary_effectivity",
-        f"{root}/staging",
-    )
+    with passing_table(spark) as table:
+        return run_snapshot(read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "timesheets"), table, root)
 
 
 def append_salary_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,9 +441,8 @@ def upsert_results_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot after merging freshly computed rates by key."""
     root = new_work_dir(spark, "upsert_results_by_key")
     fresh = payroll.salary_per_hour(read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "timesheets"))
-    return upsert_results_by_key(
-        spark, fresh, read_table(spark, data_dir, "effectivity_snapshot"), f"{root}/result", f"{root}/staging"
-    )
+    with passing_table(spark) as table:
+        return upsert_results_by_key(fresh, read_table(spark, data_dir, "effectivity_snapshot"), table, root)
 
 
 def daily_load_and_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

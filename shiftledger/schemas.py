@@ -29,6 +29,8 @@ TIMESHEETS = T.StructType(
     ]
 )
 
+TIMESHEET_FEED = T.StructType(TIMESHEETS.fields + [T.StructField("received_on", T.DateType(), True)])
+
 UPLOAD_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
@@ -71,6 +73,7 @@ KEYS = {
 TABLE_SCHEMAS = {
     "employees": EMPLOYEES,
     "timesheets": TIMESHEETS,
+    "timesheet_feed": TIMESHEET_FEED,
     "upload_lines": UPLOAD_LINES,
     "effectivity_snapshot": SALARY_EFFECTIVITY,
     "effectivity_appended": SALARY_EFFECTIVITY,

@@ -1,10 +1,12 @@
 """Writing result and input tables stored as Parquet folders.
 
 Writes go through Spark's commit protocol, so a lost executor only causes
-its task to be retried; a failed job leaves no committed output.  Replacing a
-table adds a new version: the content is written and validated in a fresh
-folder first and then moved into the table in one step, so neither bad input
-nor a failed write can harm what is published.
+its task to be retried; a failed job leaves no committed output.  Tables that
+are replaced, whole or by month, live in the catalog: their new rows are written
+to a fresh folder first, where any check in their plan fails, and the catalog
+entry is then pointed at it in one operation.  Every reader of the table sees the
+old or the new rows, never a mix.  Folders no longer pointed at stay until their
+owner deletes them.
 """
 
 import uuid
@@ -14,9 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Versions are subfolders; the leading underscore hides them from plain readers
-# of a table that also holds files of its own.
-VERSION = "_version-"
+from shiftledger.functions import MONTH_NAMES
 
 
 def require_not_null(df: DataFrame, columns) -> DataFrame:
@@ -30,27 +30,8 @@ def require_not_null(df: DataFrame, columns) -> DataFrame:
     return df.withColumns(guarded)
 
 
-def _files(spark: SparkSession, path: str):
-    """The file system of ``path`` and the path as it names it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
-def latest_version(spark: SparkSession, path: str) -> int:
-    """Number of the newest version of the table at ``path``, 0 if its content was never replaced."""
-    files, hadoop_path = _files(spark, f"{path.rstrip('/')}/{VERSION}*")
-    return max((int(f.getPath().getName().removeprefix(VERSION)) for f in files.globStatus(hadoop_path) or []), default=0)
-
-
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder with the current rows of the table at ``path``."""
-    version = latest_version(spark, path)
-    return f"{path.rstrip('/')}/{VERSION}{version:08d}" if version else path
-
-
 def read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a Parquet folder table in its current version; partition columns keep the schema's types."""
-    path = current_folder(spark, path)
+    """Read a Parquet folder table; partition columns keep the schema's types."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -60,7 +41,7 @@ def read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path``."""
     try:
-        spark.read.parquet(current_folder(spark, path)).schema
+        spark.read.parquet(path).schema
         return True
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
@@ -68,30 +49,9 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def replace_contents(spark: SparkSession, df: DataFrame, target: str, staging_root: str) -> str:
-    """Replace the whole content of ``target`` with ``df`` in one step.
-
-    ``df`` is first written to a fresh folder under ``staging_root``, on the
-    same storage; any check inside its plan (strict metric, NOT NULL guards)
-    fails there.  The folder then becomes the newest version of ``target`` by
-    a single move.  Readers (:func:`read_folder`) see the old or the new rows,
-    never a mix.  Earlier versions stay until their owner deletes them.
-    Returns the folder of the new version.
-    """
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    files, root = _files(spark, target)
-    files.mkdirs(root)
-    version = f"{target.rstrip('/')}/{VERSION}{latest_version(spark, target) + 1:08d}"
-    _, published = _files(spark, version)
-    if files.exists(published) or not files.rename(_files(spark, staging)[1], published):
-        raise OSError(f"could not publish {version}; {target} keeps its previous content")
-    return version
-
-
 def append_rows(df: DataFrame, target: str) -> None:
     """Append rows to ``target`` with no key check; a missing table is created."""
-    df.write.mode("append").parquet(current_folder(df.sparkSession, target))
+    df.write.mode("append").parquet(target)
 
 
 def append_missing(df: DataFrame, target: str, key, among: Column = None) -> None:
@@ -150,20 +110,58 @@ def ensure_table(spark: SparkSession, name: str, schema, location: str) -> None:
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 
 
-def replace_table_location(spark: SparkSession, name: str, df: DataFrame, staging_root: str, schema=None) -> str:
-    """Replace the content of catalog table ``name`` by pointing it at a fresh, validated copy.
+def _write_aside(df: DataFrame, root: str, *split_by: str) -> str:
+    """Write ``df`` to a new folder under ``root``, one file for each value of ``split_by``; returns the folder."""
+    location = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    (df.repartition(*split_by) if split_by else df).write.mode("errorifexists").partitionBy(*split_by).parquet(location)
+    return location
 
-    ``df`` is written to a new folder under ``staging_root`` (checks inside its
-    plan fail there, leaving the table as it was); the table is created over
-    that folder if missing, or re-pointed to it in one catalog operation, so
-    readers see either the old or the new content, never a mix.  The previous
-    folder is left in place.  Returns the new location.
+
+def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Replace the whole content of catalog table ``name`` by ``df``, creating it when missing.
+
+    ``df`` may read the table itself.  Returns the new content, which stays
+    readable whatever later happens to the table.
     """
-    location = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(location)
+    spark = df.sparkSession
+    location = _write_aside(df, root)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema or df.schema)
-    return location
+        spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+    return spark.read.schema(df.schema).parquet(location)
+
+
+def replace_months(df: DataFrame, months: list, name: str, root: str) -> None:
+    """Replace the rows of ``months`` (first days) in result table ``name`` by ``df``; other months stay untouched.
+
+    Rows carry the labels ``year`` and ``month``.  A missing table is created
+    split by them, and each month of such a table is switched by itself.  A table
+    that isn't split is switched as a whole, with its other rows copied.  Months
+    without rows in ``df`` end up without rows.
+    """
+    spark = df.sparkSession
+    labels = [(f"{m.year:04d}", MONTH_NAMES[m.month - 1]) for m in months]
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        home = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{home}'")
+    elif not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        replaced = F.broadcast(spark.createDataFrame(labels, "year string, month string"))
+        kept = spark.table(name).join(replaced, ["year", "month"], "left_anti")
+        replace_table(kept.select(*df.columns).unionByName(df), name, root)
+        return
+    location = _write_aside(df, root, "year", "month")
+    made = spark.read.schema(df.schema).parquet(location).select("year", "month").distinct().collect()
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for year, month in labels:
+        part = f"PARTITION (year = '{year}', month = '{month}')"
+        folder = f"year={year}/month={month}"
+        if (year, month) not in made:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {part}")
+        elif folder in known:
+            spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{location}/{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{location}/{folder}'")
+    spark.catalog.refreshTable(name)

@@ -1,26 +1,27 @@
 """Keeping clean shifts, duplicate counts and the pay metric current as timesheet rows arrive.
 
-Rows may arrive in any order and batching, late rows for past months
-included.  Every query keeps its progress in a checkpoint folder, and every
-micro-batch changes its tables in a way that can be repeated (shifts are
-appended where they are missing, running totals only ever grow), so a query
-stopped at any point resumes without losing or recounting rows.  Tables stay
-as large as their current content: a batch replaces the months it touches.
-
-State: the counts of duplicates and the running totals live in Spark's state
-store, keyed by shift or by employee-month.  On a cluster use the RocksDB state
-store provider so that state larger than executor memory spills to local disk
-and is checkpointed to the shared folder.
+Every query keeps its progress in a checkpoint folder and can be stopped at any
+point.  What a micro-batch finds is written as files of its own, which a replay
+of the batch replaces, so nothing another batch brought can be lost or counted
+twice.  Result tables live in the catalog and are switched month by month.
+
+State: every shift seen is a key in Spark's state store, so that repeats count
+once.  Rows may arrive however late, unless the query has a bound on lateness,
+which also lets it forget old shifts.  On a cluster use the RocksDB state store
+provider, so that state larger than executor memory spills to local disk and is
+checkpointed to the shared folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions import format_seconds, in_months, month_start, punch_seconds_strict
 from shiftledger.operators.cleaning import SHIFT_KEY, clean_timesheets, parsed_complete_punches, resolve_known_employees
-from shiftledger.operators.payroll import labelled, rates_from_totals
-from shiftledger.schemas import SALARY_EFFECTIVITY
-from shiftledger.sinks.tables import append_missing, folder_exists, publish_partitioned, read_folder
+from shiftledger.operators.payroll import employee_month_seconds, labelled, rates_from_employee_months
+from shiftledger.sinks.tables import append_missing, folder_exists, replace_months
 
 
 def _run(writer, checkpoint: str, once: bool):
@@ -37,36 +38,16 @@ def _touched_months(df: DataFrame) -> list:
     return [r[0] for r in df.select("month_start").distinct().collect()]
 
 
-def _read_months(spark: SparkSession, path: str, schema: str, months: list) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).where(in_months("month_start", months))
-
-
-def merge_growing_totals(batch: DataFrame, path: str, key, total: str, schema: str, rows_per_file: int = 1_000_000) -> list:
-    """Merge totals that only ever grow into the table at ``path``, split by ``month_start``.
-
-    Of equal keys the largest total stays, so a replayed batch changes nothing.
-    Only the months in ``batch`` are read and replaced, each as files of about
-    ``rows_per_file`` rows written side by side.  Returns those months.
-    """
-    spark = batch.sparkSession
-    months = _touched_months(batch)
-    if months:
-        columns = ["month_start", *key, total]
-        merged = batch.select(columns)
-        if folder_exists(spark, path):
-            merged = merged.unionByName(_read_months(spark, path, schema, months).select(columns))
-        largest = merged.groupBy("month_start").count().agg(F.max("count")).first()[0]
-        part = F.pmod(F.xxhash64(*key), F.lit(-(-largest // rows_per_file)))
-        (
-            merged.groupBy("month_start", *key)
-            .agg(F.max(total).alias(total))
-            .repartition("month_start", part)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_start")
-            .parquet(path)
-        )
-    return months
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write rows with a ``month_start`` as the files of one micro-batch, in place of what a stopped attempt left."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .hint("rebalance", "month_start")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month_start", "batch_id")
+        .parquet(path)
+    )
 
 
 def stream_clean_timesheets(rows: DataFrame, target: str, checkpoint: str, once: bool = True):
@@ -93,26 +74,24 @@ DUPLICATE_COUNTS = "employee_id string, date date, cin int, cout int, rows long,
 
 
 def duplicate_counts_current(path: str, spark: SparkSession) -> DataFrame:
-    """Current duplicate shifts, from the table that :func:`stream_duplicate_timesheets` keeps."""
+    """Current duplicate shifts, from the files that :func:`stream_duplicate_timesheets` writes."""
     if folder_exists(spark, path):
         counts = spark.read.schema(DUPLICATE_COUNTS).parquet(path)
     else:
         counts = spark.createDataFrame([], DUPLICATE_COUNTS)
-    return counts.select(
-        "employee_id",
-        "date",
-        format_seconds("cin").alias("checkin"),
-        format_seconds("cout").alias("checkout"),
-        "rows",
+    return (
+        counts.groupBy("employee_id", "date", "cin", "cout")
+        .agg(F.max("rows").alias("rows"))
+        .select("employee_id", "date", format_seconds("cin").alias("checkin"), format_seconds("cout").alias("checkout"), "rows")
     )
 
 
 def stream_duplicate_timesheets(rows: DataFrame, path: str, checkpoint: str, once: bool = True):
     """Keep row counts of repeated (employee, date, checkin time, checkout time) groups.
 
-    The state store holds one count per group.  Each micro-batch merges the
-    groups it changed that have more than one row into the table at ``path``;
-    read it with :func:`duplicate_counts_current`.
+    The state store holds one count per group.  Each micro-batch writes the
+    new counts of the groups it changed that have more than one row; counts only
+    grow, so the largest is current.  Read them with :func:`duplicate_counts_current`.
     """
     parsed = rows.select(
         "employee_id",
@@ -120,77 +99,101 @@ def stream_duplicate_timesheets(rows: DataFrame, path: str, checkpoint: str, onc
         punch_seconds_strict("checkin").alias("cin"),
         punch_seconds_strict("checkout").alias("cout"),
     )
-    key = ["employee_id", "date", "cin", "cout"]
-    counts = parsed.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    counts = parsed.groupBy("employee_id", "date", "cin", "cout").agg(F.count(F.lit(1)).alias("rows"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.where("rows > 1").withColumn("month_start", month_start("date")).persist()
-        try:
-            merge_growing_totals(repeated, path, key, "rows", DUPLICATE_COUNTS)
-        finally:
-            repeated.unpersist()
+        _write_batch(batch.where("rows > 1").withColumn("month_start", month_start("date")), path, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, once)
 
 
-EMPLOYEE_MONTH_SECONDS = "employee_id string, seconds long, month_start date"
+EMPLOYEE_MONTH_SECONDS = "employee_id string, seconds long, month_start date, batch_id long"
+
+
+def _rates_of_new_shifts(shifts: DataFrame, employees: DataFrame, seconds_path: str, table: str, root: str):
+    """A writer that keeps result table ``table`` current from a stream that brings every clean shift once.
+
+    Each micro-batch writes its seconds per employee and month under
+    ``seconds_path``; the months it touched are then computed from all batches
+    and switched in the table, whose files lie under ``root``.  A table the
+    catalog doesn't know gets every month.
+    """
+    resolved = resolve_known_employees(employees)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _write_batch(employee_month_seconds(batch), seconds_path, batch_id)
+        if not folder_exists(spark, seconds_path):
+            return
+        seconds = spark.read.schema(EMPLOYEE_MONTH_SECONDS).parquet(seconds_path)
+        known = spark.catalog.tableExists(table)
+        months = _touched_months(seconds.where(F.col("batch_id") == batch_id) if known else seconds)
+        if months:
+            summed = seconds.where(in_months("month_start", months)).groupBy("employee_id", "month_start").agg(F.sum("seconds").alias("seconds"))
+            replace_months(labelled(rates_from_employee_months(resolved, summed)), months, table, root)
+
+    return shifts.writeStream.outputMode("append").foreachBatch(write_batch)
 
 
 def stream_salary_per_hour(
+    rows: DataFrame, employees: DataFrame, seconds_path: str, table: str, root: str, checkpoint: str, once: bool = True
+):
+    """Keep the metric current in catalog table ``table`` while timesheet rows arrive, however late.
+
+    Clean shifts are de-duplicated across all batches in the state store, and a
+    late row changes exactly the month it belongs to.  ``employees`` is read whole.
+    """
+    shifts = parsed_complete_punches(rows).dropDuplicates(list(SHIFT_KEY))
+    return _run(_rates_of_new_shifts(shifts, employees, seconds_path, table, root), checkpoint, once)
+
+
+def too_late(days: int) -> Column:
+    """Whether a row was received more than ``days`` days after the day of its shift."""
+    return F.coalesce(F.datediff("received_on", "date") > days, F.lit(False))
+
+
+@contextmanager
+def _several_watermarks(spark: SparkSession) -> Iterator[None]:
+    # Spark allows a second watermark only in queries limited to one stateful step.
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stream_salary_per_hour_watermarked(
     rows: DataFrame,
     employees: DataFrame,
-    totals_path: str,
-    result_path: str,
+    seconds_path: str,
+    late_path: str,
+    table: str,
+    root: str,
     checkpoint: str,
+    days: int = 60,
     once: bool = True,
 ):
-    """Keep the metric current while timesheet rows arrive.
+    """Keep the metric current from a feed whose rows count only up to ``days`` days after their shift.
 
-    Streaming part: clean shifts are de-duplicated across all batches and
-    their seconds summed per (employee_id, month_start) in the state store.
-    Each micro-batch receives the employee-months it changed, with their new
-    totals, and:
+    ``rows`` has the columns of timesheets and ``received_on``, and arrives in
+    the order of that column; the order within a day doesn't matter.  Later rows
+    change nothing and go to the Parquet table ``late_path`` instead, as they
+    came.  A shift sent several times counts once if any of its rows is in time.
 
-    1. merges them into the table of totals at ``totals_path``;
-    2. recomputes the touched months from that table, joined with the
-       resolved employees read whole;
-    3. replaces those months in ``result_path`` (split by year and month).
-
-    A late row therefore changes exactly the months it belongs to.
+    The time of the stream is the last ``received_on`` seen, and a shift is
+    forgotten when that time has passed the last day on which it could arrive.
+    Once this holds for a whole month, nothing is kept about its single shifts,
+    and its result is final.  Returns the two queries, of the rates and of the late rows.
     """
-    shifts = parsed_complete_punches(rows).dropDuplicates(list(SHIFT_KEY))
-    seconds = F.abs(F.col("checkout_seconds") - F.col("checkin_seconds"))
-    monthly = shifts.groupBy("employee_id", month_start("date").alias("month_start")).agg(
-        F.sum(seconds).alias("seconds")
-    )
-    resolved = resolve_known_employees(employees)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch (employee-months it changed, at most employees x months)
-        # is read several times; kept, it does not repeat the micro-batch's
-        # de-duplication and state updates.
-        changed = batch.persist()
-        try:
-            months = merge_growing_totals(changed, totals_path, ["employee_id"], "seconds", EMPLOYEE_MONTH_SECONDS)
-            if months:
-                publish_months(batch.sparkSession, months)
-        finally:
-            changed.unpersist()
-
-    def publish_months(spark: SparkSession, months: list) -> None:
-        current = _read_months(spark, totals_path, EMPLOYEE_MONTH_SECONDS, months)
-        totals = (
-            current.join(resolved.select("employee_id", "branch_id", "salary"), "employee_id", "left")
-            .groupBy("month_start", "branch_id", "employee_id", "salary")
-            .agg(F.sum("seconds").alias("seconds"))
-        )
-        publish_partitioned(labelled(rates_from_totals(totals)), result_path)
-
-    writer = monthly.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _run(writer, checkpoint, once)
-
-
-def current_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The metric kept by :func:`stream_salary_per_hour`."""
-    return read_folder(spark, result_path, SALARY_EFFECTIVITY).select(*SALARY_EFFECTIVITY.fieldNames())
+    late = rows.where(too_late(days)).writeStream.format("parquet").option("path", late_path)
+    # Both watermarks hold together: shifts expire by the stream's own clock, even if some are dated ahead of it.
+    in_time = rows.withColumn("received_at", F.col("received_on").cast("timestamp")).withWatermark("received_at", "0 seconds")
+    shifts = parsed_complete_punches(in_time.where(~too_late(days)))
+    shifts = shifts.withColumn("expires_at", F.date_add("date", days + 1).cast("timestamp")).withWatermark("expires_at", "0 seconds")
+    shifts = shifts.dropDuplicates(["expires_at", *SHIFT_KEY])
+    with _several_watermarks(rows.sparkSession):
+        rates = _run(_rates_of_new_shifts(shifts, employees, seconds_path, table, root), f"{checkpoint}/rates", once)
+    return rates, _run(late, f"{checkpoint}/late", once)

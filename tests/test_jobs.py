@@ -25,35 +25,46 @@ def clean_inputs(spark):
     return edge_frames(spark, kept)
 
 
-def test_snapshot_twice_gives_the_same_table(spark, workdir):
-    employees, timesheets = clean_inputs(spark)
-    target = f"{workdir}/salary_effectivity"
-    first = rows(jobs.run_snapshot(spark, employees, timesheets, target, f"{workdir}/staging"))
-    second = rows(jobs.run_snapshot(spark, employees, timesheets, target, f"{workdir}/staging"))
-    assert first == second == rows(payroll.salary_per_hour(employees, timesheets, strict=True))
+@pytest.fixture
+def table(spark):
+    with jobs.passing_table(spark) as name:
+        yield name
 
 
-def test_failed_snapshot_keeps_previous_content(spark, workdir):
+def test_snapshot_replaces_the_table_for_plain_readers_and_fails_without_a_trace(spark, workdir, table):
     employees, timesheets = clean_inputs(spark)
-    target = f"{workdir}/salary_effectivity"
-    before = rows(jobs.run_snapshot(spark, employees, timesheets, target, f"{workdir}/staging"))
-    bad_employees, bad_timesheets = edge_frames(spark)
+    first = rows(jobs.run_snapshot(employees, timesheets, table, workdir))
+    assert first == rows(payroll.salary_per_hour(employees, timesheets, strict=True))
+    assert rows(spark.table(table)) == first
     with pytest.raises(PySparkException, match="strict mode"):
-        jobs.run_snapshot(spark, bad_employees, bad_timesheets, target, f"{workdir}/staging")
-    assert rows(read_folder(spark, target, SALARY_EFFECTIVITY)) == before
+        jobs.run_snapshot(*edge_frames(spark), table, workdir)
+    assert rows(spark.table(table)) == first
+    fewer = timesheets.where("timesheet_id = '1'")
+    assert rows(jobs.run_snapshot(employees, fewer, table, workdir)) == rows(spark.table(table)) == [("2020", "January", "A", 888888.89)]
 
 
-def test_failed_publishing_keeps_previous_content(spark, workdir, monkeypatch):
-    target = f"{workdir}/table"
-    frame = lambda n: spark.createDataFrame([(n,)], "n int")
-    tables.replace_contents(spark, frame(1), target, f"{workdir}/staging")
-    monkeypatch.setattr(tables, "latest_version", lambda *_: 0)  # the move meets a version that exists
-    with pytest.raises(OSError, match="keeps its previous content"):
-        tables.replace_contents(spark, frame(2), target, f"{workdir}/staging")
-    monkeypatch.undo()
-    assert [r.n for r in read_folder(spark, target).collect()] == [1]
-    tables.replace_contents(spark, frame(3), target, f"{workdir}/staging")
-    assert [r.n for r in read_folder(spark, target).collect()] == [3]
+def test_month_refresh_after_a_snapshot_gives_the_new_rate(spark, workdir, table):
+    employees, timesheets = clean_inputs(spark)
+    jobs.run_snapshot(employees, timesheets, table, workdir)
+    new = spark.createDataFrame([("90", "b1", dt.date(2020, 2, 1), "08:00:00", "09:00:00")], TIMESHEETS)
+    timesheets = timesheets.unionByName(new)
+    out = rows(jobs.refresh_months(employees, timesheets, new, table, workdir))
+    assert out == rows(spark.table(table)) == rows(payroll.salary_per_hour(employees, timesheets))
+
+
+def test_months_of_a_split_table_are_switched_one_by_one(spark, workdir, table):
+    rates = lambda *rows: spark.createDataFrame(rows, SALARY_EFFECTIVITY)
+    may, june = dt.date(2020, 5, 1), dt.date(2020, 6, 1)
+    tables.replace_months(rates(("2020", "May", "A", 1.0), ("2020", "May", None, None), ("2020", "June", "A", 2.0)), [may, june], table, workdir)
+    tables.replace_months(rates(("2020", "June", "B", 3.0)), [june], table, workdir)
+    content = lambda: rows(spark.table(table).select("year", "month", "branch_id", "salary_per_hour"))
+    assert content() == [("2020", "June", "B", 3.0), ("2020", "May", "A", 1.0), ("2020", "May", None, None)]
+    with pytest.raises(PySparkException, match="broken"):
+        broken = rates(("2020", "May", "C", 4.0)).withColumn("salary_per_hour", F.raise_error(F.lit("broken")).cast("double"))
+        tables.replace_months(broken, [may], table, workdir)
+    assert len(content()) == 3
+    tables.replace_months(rates(), [may], table, workdir)
+    assert content() == [("2020", "June", "B", 3.0)]
 
 
 def test_append_from_csv_files(spark, workdir):
@@ -112,31 +123,27 @@ def test_publish_replaces_only_produced_months(spark, workdir):
     assert rows(again) == out
 
 
-def test_refresh_recomputes_touched_months_only(spark, workdir):
+def test_refresh_recomputes_touched_months_only(spark, workdir, table):
     employees, timesheets = edge_frames(spark)
     new_rows = timesheets.where(F.col("timesheet_id") == "9")
     old_rows = timesheets.where(F.col("timesheet_id") != "9")
-    target = f"{workdir}/result"
-    from shiftledger.sinks.tables import publish_partitioned
-
-    publish_partitioned(payroll.salary_per_hour(employees, old_rows), target)
-    out = jobs.refresh_months(spark, employees, timesheets, new_rows, target)
+    tables.replace_table(payroll.salary_per_hour(employees, old_rows), table, workdir)
+    out = jobs.refresh_months(employees, timesheets, new_rows, table, workdir)
     assert rows(out) == rows(payroll.salary_per_hour(employees, timesheets))
 
 
-def test_upsert_results_by_key_updates_inserts_and_is_idempotent(spark, workdir):
+def test_upsert_results_by_key_updates_inserts_and_is_idempotent(spark, workdir, table):
     employees, timesheets = edge_frames(spark)
     stored = spark.createDataFrame(
         [("2020", "January", "A", 1.0), ("2018", "May", "Q", 3.0)], SALARY_EFFECTIVITY
     )
     fresh = payroll.salary_per_hour(employees, timesheets)
-    target = f"{workdir}/merged"
-    out = rows(jobs.upsert_results_by_key(spark, fresh, stored, target, f"{workdir}/staging"))
+    out = rows(jobs.upsert_results_by_key(fresh, stored, table, workdir))
     keys = {(r[0], r[1], r[2]): r[3] for r in out}
     assert keys[("2020", "January", "A")] == 682593.86
     assert keys[("2018", "May", "Q")] == 3.0
     assert ("2020", "January", None) not in keys and ("2020", "January", "Z") not in keys
-    again = rows(jobs.upsert_results_by_key(spark, fresh, read_folder(spark, target, SALARY_EFFECTIVITY), target, f"{workdir}/staging"))
+    again = rows(jobs.upsert_results_by_key(fresh, spark.table(table), table, workdir))
     assert again == out
 
 
@@ -202,14 +209,14 @@ def test_quarantine_load_is_completed_after_a_stop(spark, workdir, monkeypatch,
     assert spark.read.parquet(quarantine).count() == 3
 
 
-def test_month_refresh_reads_only_touched_months(spark, workdir, monkeypatch):
+def test_month_refresh_reads_only_touched_months(spark, workdir, table, monkeypatch):
     employees, timesheets = edge_frames(spark)
     timesheets.write.parquet(f"{workdir}/timesheets")
     stored = read_folder(spark, f"{workdir}/timesheets", TIMESHEETS)
     seen = []
     compute = payroll.salary_per_hour
     monkeypatch.setattr(payroll, "salary_per_hour", lambda e, t: seen.append(t) or compute(e, t))
-    out = jobs.refresh_months(spark, employees, stored, stored.where("timesheet_id = '9'"), f"{workdir}/result")
+    out = jobs.refresh_months(employees, stored, stored.where("timesheet_id = '9'"), table, workdir)
     assert [(r.year, r.month) for r in out.collect()] == [("2020", "February")]
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date,2020-02-01)" in plan and "LessThan(date,2020-03-01)" in plan
@@ -230,19 +237,18 @@ def test_employee_loads_give_new_unique_ids(spark, workdir):
         jobs.load_employee_files(spark, lines, read_folder(spark, stored_path, EMPLOYEES_WITH_ID), stored_path)
 
 
-def test_upsert_employee_uploads_keeps_newest_record(spark, workdir):
+def test_upsert_employee_uploads_keeps_newest_record(spark, workdir, table):
     employees, _ = edge_frames(spark)
     header = '"employe_id","branch_id","salary","join_date","resign_date"'
     older = upload(spark, "employees_2020-12-01_000000.csv", header, ["b1,B,1,2020-01-01,", "b1,B,2,2020-01-01,"])
     newer = upload(spark, "employees_2020-12-02_000001.csv", header, ["b1,B,3,2020-01-01,", "new,N,4,2020-01-01,", "bad,N,x,2020-01-01,"])
     lines = older.unionByName(newer)
-    target = f"{workdir}/employees"
-    out = rows(jobs.upsert_employee_uploads(spark, lines, employees, target, f"{workdir}/staging"))
+    out = rows(jobs.upsert_employee_uploads(lines, employees, table, workdir))
     b1 = [r for r in out if r[0] == "b1"]
     assert [r[2] for r in b1] == [3]
     assert any(r[0] == "new" for r in out) and not any(r[0] == "bad" for r in out)
     assert len([r for r in out if r[0] == "f1"]) == 2
-    again = rows(jobs.upsert_employee_uploads(spark, lines, read_folder(spark, target), target, f"{workdir}/staging"))
+    again = rows(jobs.upsert_employee_uploads(lines, spark.table(table), table, workdir))
     assert again == out
 
 
@@ -257,18 +263,6 @@ def test_jdbc_options():
         jdbc_read_options("u")
 
 
-def test_snapshot_into_catalog_table_switches_atomically(spark, workdir):
-    employees, timesheets = clean_inputs(spark)
-    name = "effectivity_" + workdir.rsplit("/", 1)[-1].replace("-", "_")
-    first = rows(jobs.run_snapshot_table(spark, employees, timesheets, name, f"{workdir}/versions"))
-    assert first == rows(payroll.salary_per_hour(employees, timesheets, strict=True))
-    bad_employees, bad_timesheets = edge_frames(spark)
-    with pytest.raises(PySparkException, match="strict mode"):
-        jobs.run_snapshot_table(spark, bad_employees, bad_timesheets, name, f"{workdir}/versions")
-    assert rows(spark.table(name)) == first
-    assert rows(jobs.run_snapshot_table(spark, employees, timesheets, name, f"{workdir}/versions")) == first
-
-
 def test_loading_into_a_folder_beside_read_only_base_rows(spark, workdir):
     base = spark.createDataFrame([("1", "a", dt.date(2020, 1, 1), "08:00:00", "17:00:00")], TIMESHEETS)
     header = "timesheet_id,employee_id,date,checkin,checkout"

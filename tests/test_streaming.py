@@ -1,13 +1,16 @@
 """Streaming jobs end with the same content as the batch queries, and resume cleanly."""
 
+import datetime as dt
 import glob
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shiftledger.operators import cleaning, payroll, quality
-from shiftledger.schemas import TIMESHEETS, UPLOAD_LINES
+from shiftledger.plans.jobs import passing_table
+from shiftledger.schemas import EMPLOYEES, RESULT_COLUMNS, TIMESHEET_FEED, TIMESHEETS, UPLOAD_LINES
 from shiftledger.sources import read_table
 from shiftledger.sources.uploads import timesheet_load_results
 from shiftledger.streaming import timesheets as stream_ts
@@ -28,26 +31,99 @@ def inputs(spark, small_dir):
     return read_table(spark, small_dir, "employees"), read_table(spark, small_dir, "timesheets")
 
 
-def test_stream_salary_per_hour_equals_batch_and_resumes(spark, workdir, inputs):
+@pytest.fixture
+def table(spark):
+    with passing_table(spark) as name:
+        yield name
+
+
+def result_rows(spark, table):
+    return rows(spark.table(table).select(*RESULT_COLUMNS))
+
+
+def test_stream_salary_per_hour_equals_batch_and_resumes(spark, workdir, inputs, table):
     employees, timesheets = inputs
     source = f"{workdir}/feed"
     first_half, second_half = timesheets.randomSplit([0.5, 0.5], seed=3)
     first_half.repartition(3).write.parquet(source)
+    args = (employees, f"{workdir}/seconds", table, f"{workdir}/months", f"{workdir}/checkpoint")
     stream = spark.readStream.schema(TIMESHEETS).option("maxFilesPerTrigger", 1).parquet(source)
-    args = (employees, f"{workdir}/totals", f"{workdir}/result", f"{workdir}/checkpoint")
     stream_ts.stream_salary_per_hour(stream, *args)
     # later rows, late months included, arrive after a stop; the query resumes from its checkpoint
     second_half.repartition(3).write.mode("append").parquet(source)
     stream = spark.readStream.schema(TIMESHEETS).option("maxFilesPerTrigger", 1).parquet(source)
     stream_ts.stream_salary_per_hour(stream, *args)
-    got = rows(stream_ts.current_result(spark, f"{workdir}/result"))
-    assert got == rows(payroll.salary_per_hour(employees, timesheets))
-    # however many batches wrote a month, its result and its totals are one file each
-    months = glob.glob(f"{workdir}/result/year=*/month=*")
-    logged = glob.glob(f"{workdir}/totals/month_start=*")
-    assert months and logged
-    for folder in months + logged:
-        assert len(glob.glob(f"{folder}/*.parquet")) == 1
+    assert result_rows(spark, table) == rows(payroll.salary_per_hour(employees, timesheets))
+
+
+@pytest.mark.parametrize("stop_in", ["_write_batch", "replace_months"])
+def test_a_stop_while_writing_loses_no_hours(spark, workdir, table, monkeypatch, stop_in):
+    employees = spark.createDataFrame([("a", "1", 1000, None, None), ("b", "1", 2000, None, None)], EMPLOYEES)
+    day = dt.date(2020, 5, 4)
+    feed = lambda *rows: spark.createDataFrame(rows, TIMESHEETS).coalesce(1).write.mode("append").parquet(f"{workdir}/feed")
+    args = (employees, f"{workdir}/seconds", table, f"{workdir}/months", f"{workdir}/checkpoint")
+    run = lambda: stream_ts.stream_salary_per_hour(spark.readStream.schema(TIMESHEETS).parquet(f"{workdir}/feed"), *args)
+    feed(("1", "a", day, "08:00:00", "18:00:00"))
+    run()
+    feed(("2", "b", day, "08:00:00", "18:00:00"))
+    write = getattr(stream_ts, stop_in)
+
+    def stop(df, *rest):
+        write(df, *rest)
+        # the stop leaves the files of the batch half removed
+        for path in glob.glob(f"{workdir}/seconds/month_start=*/batch_id=1/*.parquet"):
+            os.remove(path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream_ts, stop_in, stop)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    run()
+    assert result_rows(spark, table) == [("2020", "May", "1", 150.0)]
+
+
+def feed_row(number, employee, date, received_on, checkin="08:00:00", checkout="18:00:00"):
+    return str(number), employee, dt.date.fromisoformat(date), checkin, checkout, dt.date.fromisoformat(received_on)
+
+
+def test_watermarked_stream_counts_rows_in_time_and_forgets_finished_months(spark, workdir, table):
+    employees = spark.createDataFrame([("a", "1", 1000, None, None), ("b", "1", 2000, None, None)], EMPLOYEES)
+    days = [
+        [feed_row(1, "a", "2020-01-31", "2020-01-31"), feed_row(2, "b", "2020-03-30", "2020-01-31", "08:00:00", "09:00:00")],
+        [feed_row(3, "a", "2020-01-31", "2020-02-20"), feed_row(4, "x", "2020-02-01", "2020-02-20")],
+        # the last day on which a shift of January counts, once new and once known
+        [feed_row(5, "b", "2020-01-31", "2020-03-31"), feed_row(6, "a", "2020-01-31", "2020-03-31")],
+        [feed_row(7, "b", "2020-01-31", "2020-04-01", "07:00:00"), feed_row(8, "b", "2020-01-31", "2020-04-01"), feed_row(9, "a", "2020-01-30", "2020-04-01", None)],
+        [feed_row(10, "a", "2020-07-01", "2020-07-01")],
+    ]
+    args = (employees, f"{workdir}/seconds", f"{workdir}/late", table, f"{workdir}/months", f"{workdir}/checkpoint")
+    for day in days:
+        spark.createDataFrame(day, TIMESHEET_FEED).coalesce(1).write.mode("append").parquet(f"{workdir}/feed")
+        stream = spark.readStream.schema(TIMESHEET_FEED).parquet(f"{workdir}/feed")
+        rates, _ = stream_ts.stream_salary_per_hour_watermarked(stream, *args)
+    assert [r.timesheet_id for r in spark.read.parquet(f"{workdir}/late").orderBy("timesheet_id").collect()] == ["7", "8", "9"]
+    assert result_rows(spark, table) == [
+        ("2020", "February", None, None),
+        ("2020", "January", "1", 150.0),
+        ("2020", "July", "1", 100.0),
+        ("2020", "March", "1", 2000.0),
+    ]
+    # only the shift of July can still be repeated
+    assert rates.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_watermarked_stream_equals_batch_over_rows_in_time(spark, workdir, small_dir, table):
+    employees, feed = read_table(spark, small_dir, "employees"), read_table(spark, small_dir, "timesheet_feed")
+    for first, last in [("2019-01-01", "2019-06-14"), ("2019-06-15", "2020-03-01"), ("2020-03-02", "2022-01-01")]:
+        feed.where(F.col("received_on").between(first, last)).coalesce(1).write.mode("append").parquet(f"{workdir}/feed")
+    stream = spark.readStream.schema(TIMESHEET_FEED).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/feed")
+    stream_ts.stream_salary_per_hour_watermarked(
+        stream, employees, f"{workdir}/seconds", f"{workdir}/late", table, f"{workdir}/months", f"{workdir}/checkpoint"
+    )
+    late = F.datediff("received_on", "date") > 60
+    assert result_rows(spark, table) == rows(payroll.salary_per_hour(employees, feed.where(~late)))
+    assert rows(spark.read.parquet(f"{workdir}/late")) == rows(feed.where(late))
 
 
 def test_stream_clean_timesheets_equals_batch(spark, workdir, inputs):
@@ -75,8 +151,6 @@ def test_stream_timesheet_uploads_equal_batch(spark, workdir, small_dir, inputs)
 
 
 def test_stream_withdraws_a_line_when_its_twin_arrives_later(spark, workdir):
-    import datetime as dt
-
     header = "timesheet_id,employee_id,date,checkin,checkout"
     first = [("timesheets_a_1.csv", 1, header), ("timesheets_a_1.csv", 2, "7,e,2020-12-01,08:00:00,17:00:00")]
     second = [("timesheets_b_2.csv", 1, header), ("timesheets_b_2.csv", 2, "7,e,2020-12-02,08:00:00,17:00:00"),
