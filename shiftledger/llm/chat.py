@@ -2,12 +2,13 @@
 
 Records arrive as VARIANT values (``parse_json`` of a line, or a struct made
 with ``to_variant_object``).  The nested field paths of a record are hashed to
-a fingerprint, and the fingerprint selects a declarative :class:`Layout` that
+fingerprints, and these select a declarative :class:`Layout` that
 says where the turns are.  The turns are then written in one template.
 """
 
 import re
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,20 @@ class Layout:
 
     @property
     def paths(self) -> list[str]:
-        """The field paths a record of this layout has, sorted."""
+        """The field paths a record of this layout can have, sorted."""
         if self.turns:
             return sorted([self.turns, f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"])
         return sorted(field for field, _ in self.parts)
 
+    @property
+    def variants(self) -> list[list[str]]:
+        """The sets of those paths that make it up: all parts, or the array with any of its two fields."""
+        if not self.turns:
+            return [self.paths]
+        return [[p for p in self.paths if p not in missing] for n in range(3) for missing in combinations(self.paths[1:], n)]
+
 
+# The first layout that a record fits counts, so those with more fields come first.
 LAYOUTS = (
     Layout("messages", turns="messages", role="role", text="content"),
     Layout(
@@ -46,10 +55,10 @@ LAYOUTS = (
         text="value",
         roles=(("human", "user"), ("gpt", "assistant")),
     ),
-    Layout("prompt", parts=(("prompt", "user"), ("response", "assistant"))),
     Layout("prompt with system", parts=(("system", "system"), ("prompt", "user"), ("response", "assistant"))),
-    Layout("instruction", parts=(("instruction", "user"), ("output", "assistant"))),
+    Layout("prompt", parts=(("prompt", "user"), ("response", "assistant"))),
     Layout("instruction with input", parts=(("instruction", "system"), ("input", "user"), ("output", "assistant"))),
+    Layout("instruction", parts=(("instruction", "user"), ("output", "assistant"))),
 )
 
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
@@ -76,21 +85,21 @@ def unescape(text: Column) -> Column:
 
 
 def field_paths(record: Column) -> Column:
-    """Names of a record's fields, and of the fields inside its arrays of objects, as ``a`` and ``a[].b``."""
+    """Names of a record's fields, and of the fields of any object in its arrays, as ``a`` and ``a[].b``."""
     entries = F.map_entries(F.try_variant_get(record, "$", "map<string,variant>"))
 
     def paths(entry):
-        inner = F.map_keys(F.try_variant_get(entry.value, "$[0]", "map<string,variant>"))
+        items = F.try_variant_get(entry.value, "$", "array<map<string,variant>>")
+        inner = F.array_distinct(F.flatten(F.transform(items, F.map_keys)))
         nested = F.transform(inner, lambda k: F.concat(entry.key, F.lit("[]."), k))
         return F.concat(F.array(entry.key), F.coalesce(nested, F.array().cast("array<string>")))
 
     return F.flatten(F.transform(entries, paths))
 
 
-def fingerprint(record: Column, layouts=LAYOUTS) -> Column:
-    """Hash of the record's field paths that any layout uses; further fields don't matter."""
-    known = sorted({path for layout in layouts for path in layout.paths})
-    present = F.array_sort(F.array_intersect(field_paths(record), F.array(*map(F.lit, known))))
+def fingerprint(paths: Column, layout: Layout) -> Column:
+    """Hash of those of a record's field paths that the layout uses; further fields don't matter."""
+    present = F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, layout.paths))))
     return F.xxhash64(F.array_join(present, "\n"))
 
 
@@ -120,15 +129,17 @@ def _turns(record: Column, layout: Layout) -> Column:
 
 
 def canonical_turns(df: DataFrame, record_col: str = "record", layouts=LAYOUTS) -> DataFrame:
-    """Add ``layout`` and ``turns`` (array of role and text), chosen by each record's fingerprint.
+    """Add ``layout`` and ``turns`` (array of role and text), chosen by each record's fingerprints.
 
-    Missing and NULL roles and texts become empty.  A record that is NULL, no
-    object, or of an unknown layout gets NULL in both columns.
+    Missing and NULL roles and texts become empty, and an empty array has no
+    turns.  A record that is NULL, no object, or of an unknown layout gets NULL
+    in both columns.  Of several layouts that fit, the first in ``layouts`` counts.
     """
-    seen = df.withColumn("layout_fingerprint", fingerprint(F.col(record_col), layouts))
+    seen = df.withColumn("field_paths", field_paths(F.col(record_col)))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
-    for layout in layouts:
-        matches = F.col("layout_fingerprint") == F.xxhash64(F.lit("\n".join(layout.paths)))
+    for layout in reversed(layouts):
+        known = [F.xxhash64(F.lit("\n".join(paths))) for paths in layout.variants]
+        matches = fingerprint(F.col("field_paths"), layout).isin(*known)
         name = F.when(matches, F.lit(layout.name)).otherwise(name)
         turns = F.when(matches, _turns(F.col(record_col), layout)).otherwise(turns)
     return seen.withColumns({"layout": name, "turns": turns})

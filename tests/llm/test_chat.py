@@ -23,6 +23,10 @@ def test_layouts_are_found_by_their_field_paths(spark):
         '{"question": "q"}',
         "not json",
         None,
+        '{"messages": [{"role": "user"}, {"role": "assistant", "content": "a"}]}',
+        '{"messages": []}',
+        '{"prompt": "p", "response": "r", "messages": [{"role": "user", "content": "q"}]}',
+        '{"system": "s", "prompt": "q", "response": "a"}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "n int, line string").withColumn("record", F.expr("try_parse_json(line)"))
     got = {r.n: (r.layout, r.turns and [tuple(t) for t in r.turns]) for r in canonical_turns(df).collect()}
@@ -31,6 +35,10 @@ def test_layouts_are_found_by_their_field_paths(spark):
     assert got[2] == ("prompt", [("user", "q"), ("assistant", "a")])
     assert got[3] == ("instruction with input", [("system", "i"), ("user", "q"), ("assistant", "a")])
     assert got[4] == got[5] == got[6] == (None, None)
+    assert got[7] == ("messages", [("user", ""), ("assistant", "a")])
+    assert got[8] == ("messages", [])
+    assert got[9] == ("messages", [("user", "q")])
+    assert got[10] == ("prompt with system", [("system", "s"), ("user", "q"), ("assistant", "a")])
 
 
 def test_digests_describe_the_original_turns(spark):
