@@ -61,14 +61,32 @@ class Node:
 
 
 def coordinate(df: DataFrame, column: str) -> Column:
-    """An order-preserving number for a metadata value; NULL gives 0."""
+    """An order-preserving number for a metadata value, NULL giving 0; text as it is, marked to tell NULL from empty."""
     if df.schema[column].dataType.simpleString() == "string":
-        start = F.hex(F.substring(F.encode(F.col(column), "utf-8"), 1, 6))
-        return F.coalesce(F.conv(F.rpad(start, 12, "0"), 16, 10).cast("double"), F.lit(0.0))
+        return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
     value = F.col(column).cast("double")
     return F.coalesce(F.signum(value) * F.log2(F.abs(value) + 1), F.lit(0.0))
 
 
+def place_texts(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the text in ``column`` by the share of all bytes that lies before it in sort order, half its own included.
+
+    The values are counted first and summed up in sorted ranges, so that even
+    very many distinct ones never meet in one task.
+    """
+    values = rows.groupBy(column).agg(F.sum("size").alias("bytes"), F.count("*").alias("with_value"))
+    values = materialize(values.repartitionByRange(column).withColumn("range", F.spark_partition_id()), "shard-values")
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy("range").agg(F.sum("bytes").alias("in_range"))
+    ranges = ranges.select("range", F.coalesce(F.sum("in_range").over(before(Window.orderBy("range"))), F.lit(0)).alias("earlier"))
+    within = F.coalesce(F.sum("bytes").over(before(Window.partitionBy("range").orderBy(column))), F.lit(0))
+    total = values.agg(F.sum("bytes")).first()[0] or 1
+    places = values.withColumn("within", within).join(F.broadcast(ranges), "range")
+    places = places.select(column, "with_value", ((F.col("earlier") + F.col("within") + F.col("bytes") / 2) / total).alias("place"))
+    placed = join_groups(rows, materialize(places, "shard-places"), column, "with_value")
+    return placed.withColumn(column, F.col("place")).drop("place", "with_value")
+
+
 def _packed(large: list[Large], shards: int) -> list[list[Large]]:
     """Large points by shard, each put where the least weight is, the heaviest first."""
     packed, loads = [[] for _ in range(shards)], [(0, i) for i in range(shards)]
@@ -196,8 +214,8 @@ def assign_shards(
 
     A row's size is its text's UTF-8 bytes (NULL: none) plus ``row_overhead``.
     Equal texts go to one shard; only where no shard can hold them are they
-    dealt out, in portions of ``tolerance`` of a shard.  NULL metadata sorts
-    first; repeated rows are placed like others.  Returns the id, ``size``,
+    dealt out, in portions of ``tolerance`` of a shard.  A NULL text counts as
+    empty.  NULL metadata sorts first; repeated rows are placed like others.  Returns the id, ``size``,
     ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in each shard).
     """
     raw = F.encode(F.coalesce(F.col(text_col), F.lit("")), "utf-8")
@@ -206,12 +224,15 @@ def assign_shards(
             F.col(id_col),
             (F.length(raw) + row_overhead).cast("bigint").alias("size"),
             F.crc32(raw).alias("text_crc32"),
-            F.xxhash64(F.col(text_col)).alias("text_key"),
+            F.xxhash64(raw).alias("text_key"),
             *(coordinate(df, c).alias(f"x{i}") for i, c in enumerate(dimensions)),
         ),
         "shard-rows",
     )
     xs = [f"x{i}" for i in range(len(dimensions))]
+    for x in xs:
+        if rows.schema[x].dataType.simpleString() == "string":
+            rows = materialize(place_texts(rows, x), "shard-rows")
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"), *(F.min(x).alias(x) for x in xs))
     groups = materialize(groups, "shard-groups")
     totals = groups.agg(F.sum("bytes").alias("bytes"), F.sum("copies").alias("rows")).first()

@@ -18,6 +18,21 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_sources_with_a_common_beginning_split_like_others(spark):
+    # 16 sources of equal weight: each fills one of 16 shards, whatever their names begin with
+    for start in ("", "https://www."):
+        rows = [(i, f"text {i:05}", f"{start}{chr(97 + i % 16)}.example") for i in range(4800)]
+        df = spark.createDataFrame([*rows, (5000, None, None), (5001, "", None)], "doc_id bigint, text string, source string")
+        homes, empty = defaultdict(Counter), set()
+        for r in assign_shards(df, 16, ["source"]).collect():
+            if r.doc_id < 5000:
+                homes[r.doc_id % 16][r.shard] += 1
+            else:
+                empty.add(r.shard)
+        assert all(max(c.values()) > 280 for c in homes.values())
+        assert len(empty) == 1
+
+
 def test_groups_that_fit_a_shard_stay_whole(spark):
     # 20 texts with 5 to 24 copies, the largest nearly half a shard, among many small ones
     rows = [(n * 100 + i, f"{n:03}" * 300, "s") for n in range(20) for i in range(n + 5)]
