@@ -216,7 +216,8 @@ def find_captures(parts: DataFrame, folder: str, keys: DataFrame) -> DataFrame:
 
     asked = keys.where("url_key IS NOT NULL").select("url_key").distinct()
     asked = asked.select("url_key", F.explode(F.pandas_udf(route, "array<int>")("url_key")).alias("part"))
-    return asked.repartition("part").sortWithinPartitions("part", "url_key").mapInPandas(look_up, CAPTURE)
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return asked.repartition(tasks, "part").sortWithinPartitions("part", "url_key").mapInPandas(look_up, CAPTURE)
 
 
 def read_records(captures: DataFrame, folder: str, id_type: str = "bigint") -> DataFrame:
@@ -242,7 +243,9 @@ def read_records(captures: DataFrame, folder: str, id_type: str = "bigint") -> D
                         yield pd.DataFrame(found, columns=names)
 
     stretch = F.floor(F.col("offset") / (16 * READ_BYTES))
-    ordered = captures.repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+    # a fixed number of tasks: captures are few bytes, but each stands for a record to read
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = captures.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
     ids = {c: F.when(F.col(c) != "", F.col(c)).cast(id_type) for c in ("page_id", "refers_to")}
     return ordered.mapInPandas(read, schema).withColumns(ids)
 
