@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from shiftledger.plans import audits, comparisons, jobs, metric, results, shifts
+from shiftledger.plans import audits, closing, comparisons, jobs, metric, results, shifts
 from shiftledger.session import build_session
 
-MODULES = (metric, comparisons, audits, shifts, results, jobs)
+MODULES = (metric, comparisons, audits, shifts, results, jobs, closing)
 
 
 def available_queries() -> dict:

@@ -110,6 +110,56 @@ def rates_under_other_assumptions(employees: DataFrame, timesheets: DataFrame) -
     )
 
 
+def explain_rate_changes(employees: DataFrame, timesheets: DataFrame, received: DataFrame, employees_after: DataFrame) -> DataFrame:
+    """How received timesheet rows and employee records move each branch-month's rate, in three steps.
+
+    ``hours_effect`` adds the received shifts of people who already worked in
+    that month, ``people_effect`` those of all others, and ``records_effect``
+    replaces ``employees`` by ``employees_after``.  Effects are differences of the
+    rounded rates, so they add up exactly; one beside a missing rate is NULL.
+    """
+    source = lambda rows, number: parsed_complete_punches(rows).withColumn("source", F.lit(number))
+    first = source(timesheets, 0).unionByName(source(received, 1)).groupBy(*SHIFT_KEY).agg(F.min("source").alias("source"))
+    stored = F.col("source") == 0
+    worked = (
+        shift_hours(first)
+        .groupBy("employee_id", month_start("date").alias("month_start"))
+        .agg(_sum_where(stored, F.col("seconds")).alias("old_seconds"), F.sum("seconds").alias("seconds"), F.count_if(stored).alias("old_shifts"))
+    )
+
+    def sums(records: DataFrame) -> DataFrame:
+        known = F.col("old_shifts") > 0
+        return (
+            worked.join(resolve_known_employees(records).select("employee_id", "branch_id", "salary"), "employee_id", "left")
+            .groupBy(*MONTH, "employee_id", "salary")
+            .agg(F.sum("old_seconds").alias("old_seconds"), F.sum("seconds").alias("seconds"), F.max("old_shifts").alias("old_shifts"))
+            .groupBy(*MONTH)
+            .agg(
+                rate_per_hour(F.sum(F.when(known, F.col("salary"))), F.sum("old_seconds")).alias("old_rate"),
+                rate_per_hour(F.sum(F.when(known, F.col("salary"))), _sum_where(known, F.col("seconds"))).alias("hours_rate"),
+                rate_per_hour(F.sum("salary"), F.sum("seconds")).alias("rate"),
+                F.max(known).alias("known"),
+            )
+        )
+
+    before = sums(employees).select(*MONTH, "old_rate", "hours_rate", F.col("rate").alias("people_rate"), F.lit(None).cast("double").alias("new_rate"), "known")
+    nothing = [F.lit(None).cast("double").alias(c) for c in ("old_rate", "hours_rate", "people_rate")]
+    after = sums(employees_after).select(*MONTH, *nothing, F.col("rate").alias("new_rate"), F.lit(True).alias("known"))
+    rates = ("old_rate", "hours_rate", "people_rate", "new_rate")
+    both = before.unionByName(after).groupBy(*MONTH).agg(*[F.max(c).alias(c) for c in (*rates, "known")]).where("known")
+    effect = lambda a, b: (F.col(b).cast("decimal(38,2)") - F.col(a).cast("decimal(38,2)")).cast("double")
+    return labelled(
+        both.select(
+            *MONTH,
+            "old_rate",
+            "new_rate",
+            effect("old_rate", "hours_rate").alias("hours_effect"),
+            effect("hours_rate", "people_rate").alias("people_effect"),
+            effect("people_rate", "new_rate").alias("records_effect"),
+        )
+    )
+
+
 def employment_periods(employees: DataFrame) -> DataFrame:
     """Every employee's branch and salary by date: periods from ``start`` up to but not including ``end``.
 
