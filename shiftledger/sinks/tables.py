@@ -165,3 +165,24 @@ def replace_months(df: DataFrame, months: list, name: str, root: str) -> None:
         else:
             spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{location}/{folder}'")
     spark.catalog.refreshTable(name)
+
+
+def write_buckets(df: DataFrame, root: str, bucket: str, sort_by: str) -> str:
+    """Write ``df`` to a new folder under ``root``, split by ``bucket`` and sorted; returns the folder.
+
+    A bucket that outgrows a task, say by one key with very many rows, is
+    written by several.
+    """
+    location = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", bucket).sortWithinPartitions(bucket, sort_by)
+    rows.write.mode("errorifexists").partitionBy(bucket).parquet(location)
+    return location
+
+
+def switch_partitions(spark: SparkSession, name: str, column: str, values: list[int], location: str) -> None:
+    """Point the partitions ``values`` of catalog table ``name`` at their folders under ``location``, one by one."""
+    for value in values:
+        part, folder = f"PARTITION ({column} = {value})", f"{location}/{column}={value}"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
