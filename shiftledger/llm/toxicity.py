@@ -1,9 +1,11 @@
 """Tagging toxic spans with a linear-chain conditional random field.
 
-Documents are labelled as a whole, so words that labelled toxic documents use
-far more than clean ones give the token labels to learn from.  The field then
-tags every token as clean or toxic in the light of its neighbours.  A
-document's score comes from the marginal probabilities of its tokens.
+Documents are labelled as a whole.  Words, and beginnings of words, that
+labelled toxic documents use far more than clean ones are evidence.  The field
+learns from it which tokens are toxic: none in a clean document, at least one in
+a toxic one, and nothing more is told.  It tags every token in the light of its
+whole document.  A document's score comes from the marginal probabilities of its
+tokens.
 """
 
 import re
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from shiftledger.llm.fitting import Logistic
 from shiftledger.sources.tables import read_table
 
-WINDOW = 64  # tokens of one chain
+WINDOW = 64  # tokens of one chain; a document's chains pass messages to each other
+CHARS_AT_ONCE = 1_000_000
 LEVELS = np.array([0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 4.0])  # steps of a word's evidence
+STEPS = len(LEVELS) + 1
 STARTS = range(4, 11)  # lengths of word beginnings that carry evidence
 _EDGES = re.compile(r"^\W+|\W+$")
 
@@ -40,7 +44,7 @@ class Uses:
         own = Counter()
         for word, n in Counter(words).items():
             for trait in traits(word):
-                own[trait] += min(n, 3)
+                own[trait] += 1 + np.log(n)  # repeats within a document tell less and less
         self.tokens[toxic].update(own)
         self.totals[toxic] += len(words)
         if toxic:
@@ -67,7 +71,7 @@ class Uses:
 
 
 class Levels(dict):
-    """Evidence level of a token, from its strongest trait; kept for tokens seen before."""
+    """Evidence of a token in one number: level of the whole word and of its strongest beginning; kept for tokens seen before."""
 
     def __init__(self, evidence: dict[str, float], most: int = 500_000):
         self.evidence, self.most = evidence, most
@@ -75,8 +79,12 @@ class Levels(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= self.most:
             self.clear()
-        best = max((self.evidence.get(t, 0.0) for t in traits(token)), default=0.0)
-        self[token] = level = int(np.searchsorted(LEVELS, best, side="right"))
+        best = [0.0, 0.0]
+        for trait in traits(token):
+            kind = trait.endswith("-")
+            best[kind] = max(best[kind], self.evidence.get(trait, 0.0))
+        word, beginning = np.searchsorted(LEVELS, best, side="right")
+        self[token] = level = int(word * STEPS + beginning)
         return level
 
 
@@ -87,21 +95,49 @@ def windows(levels: np.ndarray) -> np.ndarray:
 
 
 class Field:
-    """A two-state chain: emission scores of the toxic state by level, and transition scores."""
+    """A two-state chain: scores of the toxic state by a token's evidence, and of moves between the states.
+
+    A document tagged all clean scores zero.
+    """
 
     def __init__(self):
-        self.emission = np.zeros(len(LEVELS) + 1)
+        self.emission = np.maximum.outer(np.arange(STEPS), np.arange(STEPS)).ravel() - 6.0
         self.transition = np.zeros((2, 2))
 
-    def forward_backward(self, chains: np.ndarray):
+    def _toxic(self, chains: np.ndarray) -> np.ndarray:
+        return np.where(chains >= 0, np.exp(self.emission[np.maximum(chains, 0)]), 1.0).T
+
+    def borders(self, chains: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Messages that reach each chain from its document's chains before and after it.
+
+        ``first`` marks the chains that start a document.
+        """
+        toxic, step, n = self._toxic(chains), np.exp(self.transition), len(chains)
+        through = np.tile(np.eye(2), (n, 1, 1))
+        for t in range(chains.shape[1]):
+            own = through @ step if t else through.copy()
+            own[..., 1] *= toxic[t][:, None]
+            own /= own.sum(axis=(1, 2), keepdims=True)
+            through = np.where(chains[:, t, None, None] >= 0, own, through)
+        place = np.arange(n) - np.flatnonzero(first)[np.cumsum(first) - 1]
+        later = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place)))[1:-1]
+        before, after = np.ones((n, 2)), np.ones((n, 2))
+        for at in later:
+            own = np.einsum("ni,nij->nj", before[at - 1], through[at - 1]) @ step
+            before[at] = own / own.sum(axis=1, keepdims=True)
+        for at in reversed(later):
+            own = np.einsum("nij,nj->ni", through[at], after[at]) @ step.T
+            after[at - 1] = own / own.sum(axis=1, keepdims=True)
+        return before, after
+
+    def forward_backward(self, chains: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0):
         """Messages along the chains, in both directions, and each token's toxic weight."""
-        real = chains >= 0
-        toxic = np.where(real, np.exp(self.emission[np.maximum(chains, 0)]), 1.0).T
-        step = np.exp(self.transition)
+        real, toxic, step = chains >= 0, self._toxic(chains), np.exp(self.transition)
         n, length = chains.shape
         ahead, behind = np.ones((length, n, 2)), np.ones((length, n, 2))
+        behind[-1] = after
         for t in range(length):
-            own = ahead[t - 1] @ step if t else np.ones((n, 2))
+            own = ahead[t - 1] @ step if t else np.ones((n, 2)) * before
             own[:, 1] *= toxic[t]
             ahead[t] = own / own.sum(axis=1, keepdims=True)
         for t in range(length - 2, -1, -1):
@@ -111,37 +147,45 @@ class Field:
             behind[t] = own / own.sum(axis=1, keepdims=True)
         return ahead, behind, toxic
 
-    def marginals(self, chains: np.ndarray) -> np.ndarray:
-        """Probability of the toxic state for every token."""
-        ahead, behind, _ = self.forward_backward(chains)
+    def marginals(self, chains: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
+        """Probability of the toxic state for every token; without ``first`` every chain is a document."""
+        borders = () if first is None or not len(chains) else self.borders(chains, first)
+        ahead, behind, _ = self.forward_backward(chains, *borders)
         both = ahead * behind
         return (both[..., 1] / both.sum(axis=2)).T * (chains >= 0)
 
-    def fit(self, chains: np.ndarray, labels: np.ndarray, rounds: int = 60, penalty: float = 1.0) -> "Field":
-        """Climb the penalised likelihood of token ``labels`` (0 or 1, same shape as ``chains``)."""
-        size = len(self.emission)
-        count = lambda c, weight: np.bincount(c[c >= 0], weights=weight[c >= 0], minlength=size)
-        both = chains[:, 1:] >= 0
-        moves = np.array([[(both & (labels[:, :-1] == i) & (labels[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)])
-        seen = count(chains, labels.astype(float))
+    def fit(self, chains: np.ndarray, documents: np.ndarray, toxic: np.ndarray, rounds: int = 60, penalty: float = 1.0) -> "Field":
+        """Climb the likelihood that toxic documents hold a toxic token and clean ones hold none.
+
+        ``documents`` gives the document of each chain and ``toxic`` the label of
+        each document.  The tags themselves stay hidden: toxic documents count
+        with the tags expected of them, given that not all are clean.
+        """
         # most chains hold no evidence at all: equal ones are computed once
-        chains, repeats = np.unique(chains, axis=0, return_counts=True)
-        repeats = repeats[:, None].astype(float)
-        total = count(chains, np.broadcast_to(repeats, chains.shape)) + 1
-        self.emission = np.log((seen + 0.5) / (total - seen + 0.5)) / 2
-        linked = (chains.T[1:] >= 0) * repeats.T
+        chains, same = np.unique(chains, axis=0, return_inverse=True)
+        same, real = same.ravel(), chains >= 0
+        repeats, linked = np.bincount(same), real.T[1:]
         for _ in range(rounds):
-            ahead, behind, toxic = self.forward_backward(chains)
+            ahead, behind, weight = self.forward_backward(chains)
             states = ahead * behind
-            now = count(chains, (states[..., 1] / states.sum(axis=2)).T * repeats)
+            states /= states.sum(axis=2, keepdims=True)
             later = behind[1:].copy()
-            later[..., 1] *= toxic[1:]
+            later[..., 1] *= weight[1:]
             pairs = ahead[:-1, :, :, None] * np.exp(self.transition) * later[:, :, None, :]
-            expected = (pairs * (linked / pairs.sum(axis=(2, 3)))[..., None, None]).sum(axis=(0, 1))
-            # each step moves a weight by the log ratio of seen to expected counts
-            self.emission += 0.5 * np.log((seen + penalty) / (now + penalty))
-            self.transition += 0.3 * np.log((moves + penalty) / (expected + penalty))
-            self.emission, self.transition = np.clip(self.emission, -12, 12), np.clip(self.transition, -6, 6)
+            pairs = (pairs * (linked / pairs.sum(axis=(2, 3)))[..., None, None]).sum(axis=0)
+            stay = later * np.exp(self.transition[0])
+            stay = np.where(linked, stay[..., 0] / stay.sum(axis=2), 1.0)
+            all_clean = np.log(states[0, :, 0]) + np.log(stay).sum(axis=0)
+            all_clean = np.bincount(documents, weights=all_clean[same], minlength=len(toxic))
+            share = toxic / -np.expm1(np.minimum(all_clean, -1e-9))
+            told = np.bincount(same, weights=share[documents], minlength=len(repeats))
+            # each step moves a score by the log ratio of the counts given the labels to those without them
+            count = lambda times: np.bincount(chains[real], weights=(states[..., 1].T * times[:, None])[real], minlength=len(self.emission))
+            moves = lambda times: np.einsum("nij,n->ij", pairs, times)
+            self.emission += 0.5 * np.log((count(told) + penalty) / (count(repeats) + penalty))
+            moved = 0.3 * np.log((moves(told) + penalty) / (moves(repeats) + penalty))
+            moved[0, 0] = 0
+            self.emission, self.transition = np.clip(self.emission, -12, 12), np.clip(self.transition + moved, -6, 6)
         return self
 
 
@@ -164,12 +208,11 @@ class Tagger:
             uses[side].add(words, label)
         known = [Levels(u.evidence()) for u in uses]
         levels = [np.array([known[1 - h][w] for w in words], dtype=np.int64) for words, h in zip(tokens, half)]
-        chains = [windows(own) for own in levels]
-        labels = [(c >= 4) * label for c, label in zip(chains, toxic)]
         self.field = Field()
         if texts:
-            self.field.fit(np.concatenate(chains), np.concatenate(labels))
-        facts = np.array([summary(self.field.marginals(c).ravel()[: len(w)]) for c, w in zip(chains, levels)] or [[0.0] * 3])
+            chains = [windows(own) for own in levels]
+            self.field.fit(np.concatenate(chains), np.repeat(np.arange(len(texts)), [len(c) for c in chains]), toxic)
+        facts = np.array([summary(own) for own in self.sureness(levels)] or [[0.0] * 3])
         self.document = Logistic(facts, toxic if texts else np.zeros(1))
         both = Uses()
         for side in uses:
@@ -179,17 +222,25 @@ class Tagger:
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "levels"}
 
+    def sureness(self, levels: list[np.ndarray]) -> list[np.ndarray]:
+        """Probability of being toxic for every token of the documents."""
+        chains = [windows(own) for own in levels]
+        if not chains:
+            return []
+        sizes = np.array([len(c) for c in chains])
+        first = np.zeros(sizes.sum(), dtype=bool)
+        first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+        marginals = self.field.marginals(np.concatenate(chains), first).ravel()
+        ends = np.cumsum(sizes) * WINDOW
+        return [marginals[end - c.size : end - c.size + len(own)] for end, c, own in zip(ends, chains, levels)]
+
     def tag(self, texts: list[str]) -> list[tuple[float, list[dict]]]:
         """Score of every text, and start and end of its toxic spans in characters."""
         if "levels" not in self.__dict__:
             self.levels = Levels(self.evidence)
         levels = [np.fromiter(map(self.levels.__getitem__, t.split()), dtype=np.int64) for t in texts]
-        chains = [windows(own) for own in levels]
-        marginal = self.field.marginals(np.concatenate(chains)).ravel() if chains else np.array([])
-        at, facts, spans = 0, [], []
-        for text, own, chain in zip(texts, levels, chains):
-            sure = marginal[at : at + len(own)]
-            at += chain.size
+        facts, spans = [], []
+        for text, sure in zip(texts, self.sureness(levels)):
             facts.append(summary(sure))
             spans.append(toxic_spans(text, sure >= 0.5) if (sure >= 0.5).any() else [])
         scores = 1 / (1 + np.exp(-self.document.log_odds(np.array(facts))))
@@ -210,7 +261,7 @@ def toxic_spans(text: str, toxic: np.ndarray) -> list[dict]:
 
 def tag_toxicity(
     df: DataFrame, labels: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "toxic", sample_rows: int = 4_000, texts_at_once: int = 500,
+    label_col: str = "toxic", sample_rows: int = 4_000,
 ) -> DataFrame:
     """Score every whole text and mark its toxic spans.
 
@@ -228,8 +279,7 @@ def tag_toxicity(
 
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), texts_at_once):
-                part = batch.iloc[at : at + texts_at_once]
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // CHARS_AT_ONCE, sort=False):
                 found = tagger.value.tag(list(part["text"]))
                 yield pd.DataFrame({id_col: part["id"].to_numpy(), "score": [s for s, _ in found], "spans": [p for _, p in found]})
 

@@ -4,7 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shiftledger.llm.toxicity import Field, tag_toxicity
+from shiftledger.llm.toxicity import WINDOW, Field, Tagger, tag_toxicity, windows
 
 
 def test_marginals_equal_the_sum_over_all_taggings():
@@ -20,6 +20,30 @@ def test_marginals_equal_the_sum_over_all_taggings():
     assert np.allclose(field.marginals(chain)[0], np.r_[toxic / total, 0, 0])
 
 
+def test_a_long_document_is_tagged_like_one_chain():
+    field, rng = Field(), np.random.default_rng(3)
+    field.emission = rng.normal(0, 2, len(field.emission))
+    field.transition = np.array([[0.0, -2.0], [-3.0, 1.5]])
+    texts = [rng.integers(0, len(field.emission), n) for n in (1, 5 * WINDOW + 7, WINDOW, 2 * WINDOW, 3)]
+    tagger = Tagger([], [])
+    tagger.field = field
+    for own, sure in zip(texts, tagger.sureness([texts[0][:0], *texts])[1:], strict=True):
+        assert np.allclose(sure, field.marginals(own[None, :])[0])
+
+
+def test_the_field_finds_the_toxic_tokens_from_document_labels():
+    # evidence 5 stands in every toxic document, 3 in all documents alike
+    rng = np.random.default_rng(4)
+    documents = [rng.choice([0, 3], 100) for _ in range(200)]
+    toxic = np.arange(200) % 4 == 0
+    for own in itertools.compress(documents, toxic):
+        own[rng.integers(0, 100)] = 5
+    chains = [windows(own) for own in documents]
+    field = Field().fit(np.concatenate(chains), np.repeat(np.arange(200), 2), toxic)
+    sure = field.marginals(np.array([[0, 3, 5, 3, 0]]))[0]
+    assert sure[2] > 0.9 and sure[[0, 1, 3, 4]].max() < 0.1
+
+
 def test_held_out_documents_are_told_apart_and_spans_marked(spark):
     rng = random.Random(2)
     bad = ["vexword", "grumblish", "snarkoid"]  # insults made up for the test
