@@ -58,7 +58,10 @@ def deduplicate(df: DataFrame, index: str, id_col: str = "doc_id", text_col: str
 
 
 def deduplicate_once(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """:func:`deduplicate` against an empty index that goes away with the session."""
+    """:func:`deduplicate` against an empty index of its own.
+
+    Its catalog entry is dropped again; its files go away with the session.
+    """
     spark = df.sparkSession
     index = open_index(
         spark,
@@ -67,7 +70,10 @@ def deduplicate_once(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         df.schema[id_col].dataType.simpleString(),
     )
-    return deduplicate(df, index, id_col, text_col)
+    try:
+        return deduplicate(df, index, id_col, text_col)
+    finally:
+        spark.sql(f"DROP TABLE {index}")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
