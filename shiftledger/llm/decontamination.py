@@ -10,7 +10,8 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.sources.tables import read_table
@@ -84,6 +85,16 @@ class ItemFinder:
                     yield name, begin + end, edits
 
 
+def item_blocks(benchmark: DataFrame, block_chars: int, item_col: str, text_col: str) -> Iterator[Broadcast]:
+    """Ids and normalised texts of the items, broadcast in blocks of about ``block_chars`` characters."""
+    items = benchmark.where(F.trim(F.col(text_col)) != "").select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(chars / block_chars))
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([(r.item, normalise(r.text)) for r in own if normalise(r.text)])
+
+
 def find_items(
     df: DataFrame,
     benchmark: DataFrame,
@@ -103,17 +114,11 @@ def find_items(
     ``block_chars`` characters, each block searched in all documents, so a
     large benchmark takes more passes, not more memory.
     """
-    spark = df.sparkSession
-    items = benchmark.where(F.trim(F.col(item_text_col)) != "").select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(chars / block_chars))
     kind = lambda frame, name: frame.schema[name].dataType.simpleString()
     schema = f"`{id_col}` {kind(df, id_col)}, `{item_col}` {kind(benchmark, item_col)}, match_end bigint, edits int"
     texts = df.where(F.col(text_col) != "").select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
-        shared = spark.sparkContext.broadcast([(r.item, normalise(r.text)) for r in own if normalise(r.text)])
+    for shared in item_blocks(benchmark, block_chars, item_col, item_text_col):
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             finder = ItemFinder(shared.value, error_share) if shared.value else None
@@ -126,6 +131,33 @@ def find_items(
     return found
 
 
+def holds_item(text: Column, block: Broadcast, error_share: float) -> Column:
+    """Whether a text holds any item of a block from :func:`item_blocks`."""
+
+    @F.pandas_udf("boolean")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = ItemFinder(block.value, error_share) if block.value else None
+        for texts in batches:
+            yield pd.Series([finder is not None and any(finder.find(normalise(t))) for t in texts], dtype=bool)
+
+    return search(F.coalesce(text, F.lit("")))
+
+
+def drop_contaminated(
+    df: DataFrame,
+    benchmark: DataFrame,
+    error_share: float = 0.08,
+    block_chars: int = 5_000_000,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``df`` in which :func:`find_items` finds nothing, filtered where they are, without a shuffle."""
+    for block in item_blocks(benchmark, block_chars, item_col, item_text_col):
+        df = df.where(~holds_item(F.col(text_col), block, error_share))
+    return df
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold an item of ``benchmark``, with the item; others have no row."""
     return find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

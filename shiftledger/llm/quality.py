@@ -1,9 +1,10 @@
 """Judging document quality from the text and from the site it comes from.
 
-A classifier turns the look of a text into evidence.  Its mean over a host,
-and over each path of the host, tells how good the site is; sites with few
-documents are shrunk towards their host, and hosts towards the whole corpus,
-by as much as such sites are found to differ (empirical Bayes).
+A classifier turns a text's words, pairs of neighbouring words and look into
+evidence.  Its mean over a host, and over each path of the host, tells how good
+the site is; sites with few documents are shrunk towards their host, and hosts
+towards the whole corpus, by as much as such sites are found to differ
+(empirical Bayes).
 """
 
 import string
@@ -11,6 +12,9 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from shiftledger.llm.groups import join_groups
 from shiftledger.session import materialize
 from shiftledger.sources.tables import read_table
 
+TERMS = 1 << 16  # slots that words and pairs are hashed to
 _UPPER, _DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
 _PLAIN = (string.ascii_letters + string.digits + string.whitespace + ".,;:'\"?-()").encode() + bytes(range(128, 256))
 
@@ -58,6 +63,33 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def clipped(odds: Column) -> Column:
+    """Log odds between -30 and 30."""
+    return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))
+
+
+def with_terms(df: DataFrame) -> DataFrame:
+    """Add ``terms``: which words and pairs of neighbours ``text`` has, hashed and scaled to length one."""
+    df = df.withColumn("words", F.split(F.lower("text"), r"\s+"))
+    df = NGram(n=2, inputCol="words", outputCol="pairs").transform(df).withColumn("both", F.concat("words", "pairs"))
+    df = HashingTF(numFeatures=TERMS, binary=True, inputCol="both", outputCol="found").transform(df)
+    return Normalizer(inputCol="found", outputCol="terms").transform(df).drop("words", "pairs", "both", "found")
+
+
+def learn_terms(sample: DataFrame) -> list[LogisticRegressionModel]:
+    """Two classifiers of ``terms``, each learned from the rows of ``sample`` in the other's ``half``."""
+    learner = LogisticRegression(featuresCol="terms", regParam=1e-4, standardization=False, maxIter=50)
+    models = [learner.fit(sample.where(F.col("half") != half).select("terms", F.col("label").cast("double"))) for half in (0, 1)]
+    return [m.setPredictionCol("").setProbabilityCol("").setRawPredictionCol(f"odds_{half}") for half, m in enumerate(models)]
+
+
+def with_term_odds(df: DataFrame, models: list[LogisticRegressionModel]) -> DataFrame:
+    """Replace ``terms`` by ``odds_0`` and ``odds_1``, the log odds that each classifier gives."""
+    for model in models:
+        df = model.transform(df)
+    return df.withColumns({c: clipped(vector_to_array(c)[1]) for c in ("odds_0", "odds_1")}).drop("terms")
+
+
 def judge(
     df: DataFrame,
     labels: DataFrame,
@@ -67,45 +99,64 @@ def judge(
     text_col: str = "text",
     label_col: str = "quality",
     sample_rows: int = 20_000,
+    carry: str | None = None,
 ) -> DataFrame:
     """Probability that each document is good, and whether to keep it.
 
     ``labels`` gives 1 (good) or 0 for some ids; at most ``sample_rows`` of
     them, picked by a hash of the id, fit the text classifier and the weight
-    of the site evidence.  Returns the id, ``text_log_odds``, ``site_quality``,
-    ``score`` and ``kept`` (a score of a half or more).  NULL texts are empty
-    and judged by their site alone but for their length; NULL hosts and paths
-    are sites of their own; repeated rows are judged each.  Without labels
-    every document is kept.
+    of the site evidence.  Returns the column ``carry`` (by default the id),
+    ``text_log_odds``, ``site_quality``, ``score`` and ``kept`` (a score of a
+    half or more).  Carry a struct of all columns to filter documents without
+    joining them to their verdicts.  NULL texts are empty and judged by their
+    site alone but for their length; NULL hosts and paths are sites of their
+    own; repeated rows are judged each, and of a repeated id one row teaches.
+    Without labels every document is kept.
     """
 
     @F.pandas_udf("array<double>")
     def looks(texts: pd.Series) -> pd.Series:
         return pd.Series([look(t) for t in texts])
 
+    carry = carry or id_col
     site = lambda *c: F.xxhash64(*(F.coalesce(F.col(x).cast("string"), F.lit("\0")) for x in c))
-    rows = df.select(
+    texts = df.select(
+        F.col(carry).alias("row"),
         F.col(id_col).alias("id"),
         site(host_col).alias("host"),
         site(host_col, path_col).alias("path"),
-        looks(F.coalesce(F.col(text_col), F.lit(""))).alias("look"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
-    rows = materialize(rows, "document-looks")
-    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    sample = rows.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    picked = known.join(df.select(F.col(id_col).alias("id")), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    picked = materialize(picked, "picked-labels")
+    if picked.isEmpty():
+        kept = df.select(F.col(carry), F.lit(0.0).alias("text_log_odds"), F.lit(0.5).alias("site_quality"))
+        return kept.withColumns({"score": F.lit(0.5), "kept": F.lit(True)})
+    sample = texts.join(F.broadcast(picked), "id").groupBy("id").agg(F.max(F.struct("label", "path", "text")).alias("own"))
+    sample = sample.select((F.xxhash64("id", F.lit("half")) % 2 != 0).cast("int").alias("half"), "own.*")
+    # one imagined empty text of each label keeps the classifiers finite
+    halves = df.sparkSession.range(4).select((F.col("id") % 2).cast("int").alias("half"), F.floor(F.col("id") / 2).alias("label"))
+    imagined = halves.select("half", "label", F.lit(None).cast("bigint").alias("path"), F.lit("").alias("text"))
+    # good texts with their words in random order teach that order matters
+    mixed = F.array_join(F.shuffle(F.split("text", r"\s+"), 0), " ")
+    mixed = sample.where("label = 1").select("half", F.lit(0).alias("label"), F.lit(None).cast("bigint").alias("path"), mixed.alias("text"))
+    sample = sample.unionByName(mixed).unionByName(imagined)
+    sample = materialize(with_terms(sample).withColumn("look", looks("text")).drop("text"), "labelled-terms")
+    models = learn_terms(sample)
+    unseen = F.when(F.col("half") == 0, F.col("odds_0")).otherwise(F.col("odds_1"))
+    sample = with_term_odds(sample.where("path IS NOT NULL"), models).select("path", "label", F.concat("look", F.array(unseen)).alias("look"))
     sample = materialize(sample, "labelled-looks")
     seen = sample.select("look", "label").toArrow()
-    if seen.num_rows == 0:
-        kept = rows.select(F.col("id").alias(id_col), F.lit(0.0).alias("text_log_odds"), F.lit(0.5).alias("site_quality"))
-        return kept.withColumns({"score": F.lit(0.5), "kept": F.lit(True)})
     text_model = Logistic(np.array(seen["look"].to_pylist()), seen["label"].to_numpy())
     weights = text_model.weights[1:] / text_model.scale
     start = float(text_model.weights[0] - weights @ text_model.mean)
-    odds = sum((F.get("look", F.lit(i)) * float(w) for i, w in enumerate(weights)), F.lit(start))
-    evidence = lambda frame: frame.withColumn("text_log_odds", F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))).drop("look")
-    good = 1 / (1 + F.exp(-F.col("text_log_odds")))
+    odds = clipped(sum((F.get("look", F.lit(i)) * float(w) for i, w in enumerate(weights)), F.lit(start)))
 
-    judged = evidence(rows)
+    rows = with_term_odds(with_terms(texts.withColumn("look", looks("text"))).drop("text"), models)
+    rows = rows.withColumn("look", F.concat("look", F.array((F.col("odds_0") + F.col("odds_1")) / 2)))
+    judged = materialize(rows.select("row", "host", "path", odds.alias("text_log_odds")), "text-evidence")
+    good = 1 / (1 + F.exp(-F.col("text_log_odds")))
     paths = materialize(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.avg(good).alias("quality")), "paths")
     overall = paths.agg(F.sum(F.col("quality") * F.col("n")) / F.sum("n")).first()[0]
     hosts = paths.groupBy("host").agg((F.sum(F.col("quality") * F.col("n")) / F.sum("n")).alias("quality"), F.sum("n").alias("n"))
@@ -114,14 +165,14 @@ def judge(
     sites = materialize(sites.select("path", "n", F.col("posterior").alias("site_quality")), "path-quality")
 
     lift = log_odds(F.col("site_quality")) - log_odds(F.lit(overall))
-    fitted = evidence(sample).join(sites, "path").select("text_log_odds", lift.alias("lift"), "label").toArrow()
+    fitted = sample.join(sites, "path").select(odds.alias("text_log_odds"), lift.alias("lift"), "label").toArrow()
     both = Logistic(np.column_stack([fitted["text_log_odds"], fitted["lift"]]), fitted["label"].to_numpy())
     text_weight, site_weight = (float(w) for w in both.weights[1:] / both.scale)
     base = float(both.weights[0] - both.mean @ [text_weight, site_weight])
     total = F.col("text_log_odds") * text_weight + lift * max(0.0, site_weight) + base
-    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))))
+    score = 1 / (1 + F.exp(-clipped(total)))
     return join_groups(judged.drop("host"), sites, "path", "n").select(
-        F.col("id").alias(id_col), "text_log_odds", "site_quality", score.alias("score"), (score >= 0.5).alias("kept")
+        F.col("row").alias(carry), "text_log_odds", "site_quality", score.alias("score"), (score >= 0.5).alias("kept")
     )
 
 

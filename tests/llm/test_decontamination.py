@@ -1,6 +1,8 @@
 import random
 
-from shiftledger.llm.decontamination import Pattern, find_items
+from pyspark.sql import functions as F
+
+from shiftledger.llm.decontamination import Pattern, drop_contaminated, find_items
 
 
 def plain_distance(item, window):
@@ -45,3 +47,15 @@ def test_edited_items_are_found_and_others_left_alone(spark):
         got = {(r.doc_id, r.item_id, r.edits) for r in find_items(df, benchmark, block_chars=block).collect()}
         assert got == want
     assert find_items(df, benchmark.limit(0)).count() == 0
+
+
+def test_filtering_drops_just_the_rows_with_items(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    docs = docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("bigint"), "text": F.lit(None).cast("string")}))
+    found = {r.doc_id for r in find_items(docs, items).collect()}
+    for block_chars in (5_000_000, 2_000):  # one block of items, and several
+        left = drop_contaminated(docs, items, block_chars=block_chars)
+        assert left.columns == docs.columns
+        assert {r.doc_id for r in left.collect()} == {r.doc_id for r in docs.collect()} - found
+    assert found and drop_contaminated(docs, items.limit(0)).count() == docs.count()

@@ -1,4 +1,7 @@
 import random
+from statistics import mean
+
+from pyspark.sql import functions as F
 
 from shiftledger.llm.quality import judge
 
@@ -12,6 +15,21 @@ def test_junk_is_rejected_and_clean_documents_stay(spark, data_root):
     assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.1 * len(junk)
 
 
+def test_word_order_counts_and_columns_are_carried(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    good = docs.join(labels.where("quality = 1 AND doc_id % 3 = 0"), "doc_id").select(docs.columns)
+    # made up for the test: the words of good documents in random order
+    mixed = good.select((-F.col("doc_id")).alias("doc_id"), F.array_join(F.shuffle(F.split("text", r"\s+"), 1), " ").alias("text"), "lang", "source", "n_chars")
+    both = docs.unionByName(mixed).withColumn("score", F.lit("theirs"))
+    got = judge(both.withColumn("own", F.struct("*")), labels.where("doc_id % 3 <> 0"), carry="own").collect()
+    odds = {r.own.doc_id: r.text_log_odds for r in got}
+    assert len(got) == both.count() and all(r.own.score == "theirs" for r in got)
+    pairs = [(odds[-i], odds[i]) for i in odds if i > 0 and -i in odds]
+    print(mean(a < b for a, b in pairs), mean(b - a for a, b in pairs))
+    assert mean(a < b for a, b in pairs) > 0.8
+
+
 def test_small_sites_are_shrunk_and_odd_rows_have_a_result(spark):
     rng = random.Random(4)
     rows = []
