@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.decontamination import find_items
+from shiftledger.llm.decontamination import drop_contaminated
 from shiftledger.llm.exact_dedup import deduplicate_once
 from shiftledger.llm.packing import pack_documents
 from shiftledger.llm.quality import judge
@@ -21,6 +21,7 @@ from shiftledger.sources.tables import read_table
 
 
 KEY = "_row_key"
+WHOLE = "_document"  # all columns of a document in one
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
@@ -43,10 +44,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    docs = with_keys(docs)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    labels = docs.select("doc_id", KEY).join(labels, "doc_id").select(KEY, "quality")
-    return without(docs, judge(docs, labels, id_col=KEY).where("NOT kept"))
+    docs = docs.withColumn(WHOLE, F.struct("*"))
+    return judge(docs, read_table(spark, data_dir, "labels"), carry=WHOLE).where("kept").select(f"{WHOLE}.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,8 +62,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    docs = with_keys(docs)
-    return without(docs, find_items(docs, read_table(spark, data_dir, "benchmark"), id_col=KEY))
+    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
