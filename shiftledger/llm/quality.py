@@ -9,12 +9,10 @@ towards the whole corpus, by as much as such sites are found to differ
 
 import string
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,26 +66,30 @@ def clipped(odds: Column) -> Column:
     return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))
 
 
-def with_terms(df: DataFrame) -> DataFrame:
-    """Add ``terms``: which words and pairs of neighbours ``text`` has, hashed and scaled to length one."""
-    df = df.withColumn("words", F.split(F.lower("text"), r"\s+"))
-    df = NGram(n=2, inputCol="words", outputCol="pairs").transform(df).withColumn("both", F.concat("words", "pairs"))
-    df = HashingTF(numFeatures=TERMS, binary=True, inputCol="both", outputCol="found").transform(df)
-    return Normalizer(inputCol="found", outputCol="terms").transform(df).drop("words", "pairs", "both", "found")
+def terms(text: str) -> np.ndarray:
+    """Slots of the distinct words and pairs of neighbouring words, by a hash."""
+    words = text.lower().split()
+    codes = {w: crc32(w.encode()) for w in set(words)}
+    codes = np.array([codes[w] for w in words], dtype=np.uint64)
+    pairs = (codes[:-1] * np.uint64(0x9E3779B1) + codes[1:]) >> np.uint64(13)
+    return np.unique(np.concatenate([codes, pairs]) % np.uint64(TERMS)).astype(np.int32)
 
 
-def learn_terms(sample: DataFrame) -> list[LogisticRegressionModel]:
-    """Two classifiers of ``terms``, each learned from the rows of ``sample`` in the other's ``half``."""
-    learner = LogisticRegression(featuresCol="terms", regParam=1e-4, standardization=False, maxIter=50)
-    models = [learner.fit(sample.where(F.col("half") != half).select("terms", F.col("label").cast("double"))) for half in (0, 1)]
-    return [m.setPredictionCol("").setProbabilityCol("").setRawPredictionCol(f"odds_{half}") for half, m in enumerate(models)]
+def learn_terms(sample: DataFrame) -> np.ndarray:
+    """How much each slot speaks for good texts, learned for either ``half`` of the sample from the other."""
 
+    @F.pandas_udf("array<int>")
+    def slots(texts: pd.Series) -> pd.Series:
+        return texts.map(terms)
 
-def with_term_odds(df: DataFrame, models: list[LogisticRegressionModel]) -> DataFrame:
-    """Replace ``terms`` by ``odds_0`` and ``odds_1``, the log odds that each classifier gives."""
-    for model in models:
-        df = model.transform(df)
-    return df.withColumns({c: clipped(vector_to_array(c)[1]) for c in ("odds_0", "odds_1")}).drop("terms")
+    counts = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    found, totals = np.zeros((2, 2, TERMS)), np.zeros((2, 2, 1))
+    for r in counts(sample.select("half", "label", F.explode(slots("text")).alias("slot")), "half", "slot"):
+        found[1 - r.half, :, r.slot] = r.n - r.good, r.good
+    for r in counts(sample, "half"):
+        totals[1 - r.half, :, 0] = r.n - r.good, r.good
+    shares = np.log((found + 1) / (totals + 2))
+    return shares[:, 1] - shares[:, 0]
 
 
 def judge(
@@ -113,11 +115,6 @@ def judge(
     own; repeated rows are judged each, and of a repeated id one row teaches.
     Without labels every document is kept.
     """
-
-    @F.pandas_udf("array<double>")
-    def looks(texts: pd.Series) -> pd.Series:
-        return pd.Series([look(t) for t in texts])
-
     carry = carry or id_col
     site = lambda *c: F.xxhash64(*(F.coalesce(F.col(x).cast("string"), F.lit("\0")) for x in c))
     texts = df.select(
@@ -135,26 +132,32 @@ def judge(
         return kept.withColumns({"score": F.lit(0.5), "kept": F.lit(True)})
     sample = texts.join(F.broadcast(picked), "id").groupBy("id").agg(F.max(F.struct("label", "path", "text")).alias("own"))
     sample = sample.select((F.xxhash64("id", F.lit("half")) % 2 != 0).cast("int").alias("half"), "own.*")
-    # one imagined empty text of each label keeps the classifiers finite
-    halves = df.sparkSession.range(4).select((F.col("id") % 2).cast("int").alias("half"), F.floor(F.col("id") / 2).alias("label"))
-    imagined = halves.select("half", "label", F.lit(None).cast("bigint").alias("path"), F.lit("").alias("text"))
+    sample = materialize(sample, "labelled-documents")
     # good texts with their words in random order teach that order matters
     mixed = F.array_join(F.shuffle(F.split("text", r"\s+"), 0), " ")
     mixed = sample.where("label = 1").select("half", F.lit(0).alias("label"), F.lit(None).cast("bigint").alias("path"), mixed.alias("text"))
-    sample = sample.unionByName(mixed).unionByName(imagined)
-    sample = materialize(with_terms(sample).withColumn("look", looks("text")).drop("text"), "labelled-terms")
-    models = learn_terms(sample)
-    unseen = F.when(F.col("half") == 0, F.col("odds_0")).otherwise(F.col("odds_1"))
-    sample = with_term_odds(sample.where("path IS NOT NULL"), models).select("path", "label", F.concat("look", F.array(unseen)).alias("look"))
-    sample = materialize(sample, "labelled-looks")
+    shared = df.sparkSession.sparkContext.broadcast(learn_terms(materialize(sample.unionByName(mixed), "labelled-texts")))
+
+    @F.pandas_udf("array<double>")
+    def looks(texts: pd.Series) -> pd.Series:
+        evidence = lambda slots: shared.value[:, slots].mean(axis=1) if len(slots) else np.zeros(2)
+        return pd.Series([[*look(t), *evidence(terms(t))] for t in texts])
+
+    def with_look(frame: DataFrame, term_evidence: Column) -> DataFrame:
+        """Replace the text by its look, with one number for its terms at the end."""
+        frame = frame.withColumn("all", looks("text")).drop("text")
+        return frame.withColumn("look", F.concat(F.expr("slice(all, 1, size(all) - 2)"), F.array(term_evidence))).drop("all")
+
+    first, second = F.element_at("all", -2), F.element_at("all", -1)
+    sample = with_look(sample, F.when(F.col("half") == 0, first).otherwise(second))
+    sample = materialize(sample.select("path", "label", "look"), "labelled-looks")
     seen = sample.select("look", "label").toArrow()
     text_model = Logistic(np.array(seen["look"].to_pylist()), seen["label"].to_numpy())
     weights = text_model.weights[1:] / text_model.scale
     start = float(text_model.weights[0] - weights @ text_model.mean)
     odds = clipped(sum((F.get("look", F.lit(i)) * float(w) for i, w in enumerate(weights)), F.lit(start)))
 
-    rows = with_term_odds(with_terms(texts.withColumn("look", looks("text"))).drop("text"), models)
-    rows = rows.withColumn("look", F.concat("look", F.array((F.col("odds_0") + F.col("odds_1")) / 2)))
+    rows = with_look(texts, (first + second) / 2)
     judged = materialize(rows.select("row", "host", "path", odds.alias("text_log_odds")), "text-evidence")
     good = 1 / (1 + F.exp(-F.col("text_log_odds")))
     paths = materialize(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.avg(good).alias("quality")), "paths")

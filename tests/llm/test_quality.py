@@ -26,7 +26,6 @@ def test_word_order_counts_and_columns_are_carried(spark, data_root):
     odds = {r.own.doc_id: r.text_log_odds for r in got}
     assert len(got) == both.count() and all(r.own.score == "theirs" for r in got)
     pairs = [(odds[-i], odds[i]) for i in odds if i > 0 and -i in odds]
-    print(mean(a < b for a, b in pairs), mean(b - a for a, b in pairs))
     assert mean(a < b for a, b in pairs) > 0.8
 
 
