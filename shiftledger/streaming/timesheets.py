@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions import format_seconds, in_months, month_start, punch_seconds_strict
-from shiftledger.operators.cleaning import SHIFT_KEY, clean_timesheets, parsed_complete_punches, resolve_known_employees
+from shiftledger.operators.cleaning import SHIFT_KEY, parsed_complete_punches, resolve_known_employees
 from shiftledger.operators.payroll import employee_month_seconds, labelled, rates_from_employee_months
-from shiftledger.sinks.tables import append_missing, folder_exists, replace_months
+from shiftledger.sinks.tables import append_rows, folder_exists, read_folder, replace_months, write_run
 
 
 def _run(writer, checkpoint: str, once: bool):
@@ -50,6 +50,37 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+DAY, FIRST_DAY = 86400, 1_000_000  # seconds of a day; days from before any date to 1970
+
+
+def _moment() -> Column:
+    """A shift's date and punches as one number, so that little is moved; a NULL date counts as day 0."""
+    day = F.coalesce(F.unix_date("date") + FIRST_DAY, F.lit(0)).cast("long")
+    return (day * DAY + F.col("checkin_seconds")) * DAY + F.col("checkout_seconds")
+
+
+def _new_shifts(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The clean shifts of a micro-batch that ``stored`` lacks, each once; NULLs are equal.
+
+    New and stored shifts are compared in one step, which moves each of them once.
+    """
+    shifts = parsed_complete_punches(batch)
+    if stored is None:
+        return shifts.distinct()
+    months = _touched_months(shifts.select(month_start("date").alias("month_start")))
+    key = ["employee_id", _moment().alias("moment")]
+    known = stored.where(in_months("date", months)).select(*key, F.lit(True).alias("known"))
+    both = shifts.select(*key, F.lit(False).alias("known")).unionByName(known)
+    new = both.groupBy("employee_id", "moment").agg(F.max("known").alias("known")).where(~F.col("known"))
+    day = F.expr(f"int(moment div {DAY * DAY})")
+    return new.select(
+        "employee_id",
+        F.when(day > 0, F.date_from_unix_date(day - FIRST_DAY)).alias("date"),
+        F.expr(f"int(moment div {DAY} % {DAY})").alias("checkin_seconds"),
+        F.expr(f"int(moment % {DAY})").alias("checkout_seconds"),
+    )
+
+
 def stream_clean_timesheets(rows: DataFrame, target: str, checkpoint: str, once: bool = True):
     """Append each clean shift that the Parquet table ``target`` lacks.
 
@@ -60,12 +91,8 @@ def stream_clean_timesheets(rows: DataFrame, target: str, checkpoint: str, once:
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        shifts = clean_timesheets(batch).persist()
-        try:
-            months = _touched_months(shifts.select(month_start("date").alias("month_start")))
-            append_missing(shifts, target, SHIFT_KEY, among=in_months("date", months))
-        finally:
-            shifts.unpersist()
+        spark = batch.sparkSession
+        append_rows(_new_shifts(batch, read_folder(spark, target) if folder_exists(spark, target) else None), target)
 
     return _run(rows.writeStream.foreachBatch(write_batch), checkpoint, once)
 

@@ -215,3 +215,14 @@ def test_stream_clean_timesheets_respects_shifts_already_stored(spark, workdir,
     stream = feed(spark, timesheets, f"{workdir}/feed", 2, TIMESHEETS)
     stream_ts.stream_clean_timesheets(stream, f"{workdir}/clean", f"{workdir}/checkpoint")
     assert rows(spark.read.parquet(f"{workdir}/clean")) == rows(clean)
+
+
+def test_new_shifts_are_compared_with_stored_ones_in_one_shuffle(spark):
+    day, old = dt.date(2020, 5, 4), dt.date(1500, 1, 1)
+    batch = [("1", "a", day, "8:00:00", "23:59:59"), ("2", "a", day, "08:00:00", "23:59:59"), ("3", "b", day, "9:00:00", "0:00:00")]
+    batch += [("4", None, None, "0:00:00", "0:00:00"), ("5", "c", None, "0:00:01", "0:00:02"), ("6", "c", old, "0:00:00", "0:00:00"), ("7", "a", day, None, "9:00:00")]
+    stored = [("b", day, 32400, 0), (None, None, 0, 0), ("a", day, 28800, 0)]
+    stored = spark.createDataFrame(stored, "employee_id string, date date, checkin_seconds int, checkout_seconds int")
+    new = stream_ts._new_shifts(spark.createDataFrame(batch, TIMESHEETS), stored)
+    assert rows(new) == [("a", day, 28800, 86399), ("c", old, 0, 0), ("c", None, 1, 2)]
+    assert new._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
