@@ -97,7 +97,7 @@ def stream_clean_timesheets(rows: DataFrame, target: str, checkpoint: str, once:
     return _run(rows.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
-DUPLICATE_COUNTS = "employee_id string, date date, cin int, cout int, rows long, month_start date"
+DUPLICATE_COUNTS = "employee_id string, date date, cin int, cout int, rows long, batch_id long"
 
 
 def duplicate_counts_current(path: str, spark: SparkSession) -> DataFrame:
@@ -108,31 +108,31 @@ def duplicate_counts_current(path: str, spark: SparkSession) -> DataFrame:
         counts = spark.createDataFrame([], DUPLICATE_COUNTS)
     return (
         counts.groupBy("employee_id", "date", "cin", "cout")
-        .agg(F.max("rows").alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
+        .where("rows > 1")
         .select("employee_id", "date", format_seconds("cin").alias("checkin"), format_seconds("cout").alias("checkout"), "rows")
     )
 
 
 def stream_duplicate_timesheets(rows: DataFrame, path: str, checkpoint: str, once: bool = True):
-    """Keep row counts of repeated (employee, date, checkin time, checkout time) groups.
+    """Keep row counts of (employee, date, checkin time, checkout time) groups, to find the repeated ones.
 
-    The state store holds one count per group.  Each micro-batch writes the
-    new counts of the groups it changed that have more than one row; counts only
-    grow, so the largest is current.  Read them with :func:`duplicate_counts_current`.
+    Each micro-batch writes the counts of its own rows, which a replay replaces,
+    so a batch costs the same however many came before.  The counts of all
+    batches add up in :func:`duplicate_counts_current`.
     """
-    parsed = rows.select(
-        "employee_id",
-        "date",
-        punch_seconds_strict("checkin").alias("cin"),
-        punch_seconds_strict("checkout").alias("cout"),
-    )
-    counts = parsed.groupBy("employee_id", "date", "cin", "cout").agg(F.count(F.lit(1)).alias("rows"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.where("rows > 1").withColumn("month_start", month_start("date")), path, batch_id)
+        parsed = batch.select(
+            "employee_id",
+            "date",
+            punch_seconds_strict("checkin").alias("cin"),
+            punch_seconds_strict("checkout").alias("cout"),
+        )
+        counts = parsed.groupBy("employee_id", "date", "cin", "cout").agg(F.count(F.lit(1)).alias("rows"))
+        write_run(counts, path, batch_id, "batch_id")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _run(writer, checkpoint, once)
+    return _run(rows.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
 EMPLOYEE_MONTH_SECONDS = "employee_id string, seconds long, month_start date, batch_id long"

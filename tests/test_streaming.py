@@ -226,3 +226,14 @@ def test_new_shifts_are_compared_with_stored_ones_in_one_shuffle(spark):
     new = stream_ts._new_shifts(spark.createDataFrame(batch, TIMESHEETS), stored)
     assert rows(new) == [("a", day, 28800, 86399), ("c", old, 0, 0), ("c", None, 1, 2)]
     assert new._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_duplicate_counts_keep_no_state_between_batches(spark, workdir):
+    day = dt.date(2020, 5, 4)
+    for number in range(3):
+        row = (str(number), "a", day, "8:00:00", None)
+        spark.createDataFrame([row], TIMESHEETS).coalesce(1).write.mode("append").parquet(f"{workdir}/feed")
+        stream = spark.readStream.schema(TIMESHEETS).parquet(f"{workdir}/feed")
+        query = stream_ts.stream_duplicate_timesheets(stream, f"{workdir}/counts", f"{workdir}/checkpoint")
+        assert not query.lastProgress.stateOperators
+    assert rows(stream_ts.duplicate_counts_current(f"{workdir}/counts", spark)) == [("a", day, "08:00:00", None, 3)]
