@@ -5,11 +5,12 @@ point.  What a micro-batch finds is written as files of its own, which a replay
 of the batch replaces, so nothing another batch brought can be lost or counted
 twice.  Result tables live in the catalog and are switched month by month.
 
-State: every shift seen is a key in Spark's state store, so that repeats count
-once.  Rows may arrive however late, unless the query has a bound on lateness,
-which also lets it forget old shifts.  On a cluster use the RocksDB state store
-provider, so that state larger than executor memory spills to local disk and is
-checkpointed to the shared folder.
+Repeats: rows may arrive however late, so the shifts seen are kept as files,
+which a micro-batch is compared with.  Memory doesn't grow with them.  Only the
+query with a bound on lateness keeps them as keys in Spark's state store, since it
+can forget old ones.  On a cluster use the RocksDB state store provider for it, so
+that state larger than executor memory spills to local disk and is checkpointed
+to the shared folder.
 """
 
 from collections.abc import Iterator
@@ -135,11 +136,12 @@ def stream_duplicate_timesheets(rows: DataFrame, path: str, checkpoint: str, onc
     return _run(rows.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
+SHIFTS_BY_BATCH = "employee_id string, date date, checkin_seconds int, checkout_seconds int, batch_id long"
 EMPLOYEE_MONTH_SECONDS = "employee_id string, seconds long, month_start date, batch_id long"
 
 
-def _rates_of_new_shifts(shifts: DataFrame, employees: DataFrame, seconds_path: str, table: str, root: str):
-    """A writer that keeps result table ``table`` current from a stream that brings every clean shift once.
+def _rates_of_new_shifts(employees: DataFrame, seconds_path: str, table: str, root: str):
+    """A function that keeps result table ``table`` current from micro-batches that bring every clean shift once.
 
     Each micro-batch writes its seconds per employee and month under
     ``seconds_path``; the months it touched are then computed from all batches
@@ -160,7 +162,7 @@ def _rates_of_new_shifts(shifts: DataFrame, employees: DataFrame, seconds_path:
             summed = seconds.where(in_months("month_start", months)).groupBy("employee_id", "month_start").agg(F.sum("seconds").alias("seconds"))
             replace_months(labelled(rates_from_employee_months(resolved, summed)), months, table, root)
 
-    return shifts.writeStream.outputMode("append").foreachBatch(write_batch)
+    return write_batch
 
 
 def stream_salary_per_hour(
@@ -168,11 +170,23 @@ def stream_salary_per_hour(
 ):
     """Keep the metric current in catalog table ``table`` while timesheet rows arrive, however late.
 
-    Clean shifts are de-duplicated across all batches in the state store, and a
-    late row changes exactly the month it belongs to.  ``employees`` is read whole.
+    The clean shifts that a batch brings first are kept under ``root``, in ``shifts``,
+    where later batches look for repeats.  A late row changes exactly the month
+    it belongs to.  ``employees`` is read whole.
     """
-    shifts = parsed_complete_punches(rows).dropDuplicates(list(SHIFT_KEY))
-    return _run(_rates_of_new_shifts(shifts, employees, seconds_path, table, root), checkpoint, once)
+    shifts_path = f"{root.rstrip('/')}/shifts"
+    add_to_rates = _rates_of_new_shifts(employees, seconds_path, table, root)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        read = lambda: spark.read.schema(SHIFTS_BY_BATCH).parquet(shifts_path)
+        # a replay replaces what the batch left, so it compares with earlier batches only
+        earlier = read().where(F.col("batch_id") < batch_id) if folder_exists(spark, shifts_path) else None
+        write_run(_new_shifts(batch, earlier), shifts_path, batch_id, "batch_id")
+        if folder_exists(spark, shifts_path):
+            add_to_rates(read().where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+
+    return _run(rows.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
 def too_late(days: int) -> Column:
@@ -222,5 +236,6 @@ def stream_salary_per_hour_watermarked(
     shifts = shifts.withColumn("expires_at", F.date_add("date", days + 1).cast("timestamp")).withWatermark("expires_at", "0 seconds")
     shifts = shifts.dropDuplicates(["expires_at", *SHIFT_KEY])
     with _several_watermarks(rows.sparkSession):
-        rates = _run(_rates_of_new_shifts(shifts, employees, seconds_path, table, root), f"{checkpoint}/rates", once)
+        writer = shifts.writeStream.outputMode("append").foreachBatch(_rates_of_new_shifts(employees, seconds_path, table, root))
+        rates = _run(writer, f"{checkpoint}/rates", once)
     return rates, _run(late, f"{checkpoint}/late", once)

@@ -237,3 +237,14 @@ def test_duplicate_counts_keep_no_state_between_batches(spark, workdir):
         query = stream_ts.stream_duplicate_timesheets(stream, f"{workdir}/counts", f"{workdir}/checkpoint")
         assert not query.lastProgress.stateOperators
     assert rows(stream_ts.duplicate_counts_current(f"{workdir}/counts", spark)) == [("a", day, "08:00:00", None, 3)]
+
+
+def test_streamed_rates_keep_no_state_between_batches(spark, workdir, table):
+    employees = spark.createDataFrame([("a", "1", 1000, None, None)], EMPLOYEES)
+    args = (employees, f"{workdir}/seconds", table, f"{workdir}/months", f"{workdir}/checkpoint")
+    for number, checkin in enumerate(["08:00:00", "8:00:00"]):  # the same shift twice
+        row = (str(number), "a", dt.date(2020, 5, 4), checkin, "18:00:00")
+        spark.createDataFrame([row], TIMESHEETS).coalesce(1).write.mode("append").parquet(f"{workdir}/feed")
+        query = stream_ts.stream_salary_per_hour(spark.readStream.schema(TIMESHEETS).parquet(f"{workdir}/feed"), *args)
+        assert not query.lastProgress.stateOperators
+    assert result_rows(spark, table) == [("2020", "May", "1", 100.0)]
