@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions import format_seconds, punch_seconds_strict
 from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
 from shiftledger.operators.payroll import shift_hours
+from shiftledger.session import materialize
 
 DAY = 86400
 
@@ -24,9 +25,10 @@ def typical_shift_lengths(timesheets: DataFrame, prior_shifts: float = 1.0, accu
     Returns ``(per_employee, company_median)``.  An employee's own median
     weighs by the number of shifts, the company's like ``prior_shifts`` more
     of them, whatever the length of the history.  The company median is one number from a
-    mergeable sketch, so it is taken to the driver as a scalar.
+    mergeable sketch, so it is taken to the driver as a scalar.  The lengths are
+    stored for the two of them, so that the shifts are parsed and compared once.
     """
-    lengths = shift_hours(clean_timesheets(timesheets))
+    lengths = materialize(shift_hours(clean_timesheets(timesheets)).select("employee_id", "seconds"), "shift-lengths")
     company = lengths.agg(F.percentile_approx("seconds", 0.5, accuracy)).first()[0]
     per_employee = lengths.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("shifts"),

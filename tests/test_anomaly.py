@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from shiftledger.operators import anomaly
 from shiftledger.schemas import EMPLOYEES, TIMESHEETS
@@ -83,3 +84,9 @@ def test_planted_odd_shifts_are_flagged(spark):
     assert flagged[("short", 9 * 3600, 9 * 3600)] == "zero_length"
     assert flagged[("long", 20 * 3600, 7 * 3600)] == "reversed"
     assert len(flagged) <= 6
+
+
+def test_shift_lengths_are_computed_once(spark):
+    rows, _ = history()
+    stats, _ = anomaly.typical_shift_lengths(spark.createDataFrame(rows, TIMESHEETS))
+    assert any("shift-lengths" in f for f in stats.inputFiles())
