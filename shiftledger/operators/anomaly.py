@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import format_seconds, punch_seconds_strict
-from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
+from shiftledger.operators.cleaning import clean_timesheets, parsed_complete_punches, resolve_known_employees
 from shiftledger.operators.payroll import shift_hours
 from shiftledger.session import materialize
 
 DAY = 86400
+PARTS = 8  # an employee's shifts are spread over so many places
 
 
 def typical_shift_lengths(timesheets: DataFrame, prior_shifts: float = 1.0, accuracy: int = 10000):
@@ -109,16 +110,20 @@ def unusual_shifts(employees: DataFrame, timesheets: DataFrame, threshold: float
     more shifts, so a short history leans on the branch.  ``score`` is the
     largest absolute z-score.  A shift is flagged when the score exceeds ``threshold``, its punches are equal,
     or they are reversed.
+
+    The shifts are moved once, by employee and a part of the dates: copies then lie
+    together, and the figures of an employee are sent to all of its parts.
     """
-    shifts = shift_hours(clean_timesheets(timesheets)).withColumn(
-        "start", F.least("checkin_seconds", "checkout_seconds")
-    )
+    part = F.coalesce(F.pmod(F.unix_date("date"), F.lit(PARTS)), F.lit(0))
+    moved = parsed_complete_punches(timesheets).withColumn("part", part).repartition("employee_id", "part")
+    shifts = shift_hours(moved.distinct()).withColumn("start", F.least("checkin_seconds", "checkout_seconds"))
     home = resolve_known_employees(employees).groupBy("employee_id").agg(F.min("branch_id").alias("branch_id"))
     own = _moments(shifts).join(home, "employee_id", "left")
     branches = own.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
         *(F.sum(name).alias(f"branch_{name}") for name in MOMENTS)
     )
-    scored = shifts.join(own.join(branches, "branch_id", "left"), "employee_id", "left")
+    figures = own.join(branches, "branch_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    scored = shifts.join(figures, ["employee_id", "part"], "left")
 
     def against_branch(value, name):
         return _z(F.col(value), F.col("branch_n"), F.col(f"branch_{name}"), F.col(f"branch_{name}_sq"))

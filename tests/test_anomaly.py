@@ -90,3 +90,11 @@ def test_shift_lengths_are_computed_once(spark):
     rows, _ = history()
     stats, _ = anomaly.typical_shift_lengths(spark.createDataFrame(rows, TIMESHEETS))
     assert any("shift-lengths" in f for f in stats.inputFiles())
+
+
+def test_scoring_moves_shifts_by_employee_and_part_only(spark):
+    rows, _ = history()
+    employees = spark.createDataFrame([("short", "1", 1000, None, None)], EMPLOYEES)
+    scored = anomaly.unusual_shifts(employees, spark.createDataFrame(rows, TIMESHEETS))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and not re.search(r"hashpartitioning\(employee_id#\d+, date#\d+", plan)
