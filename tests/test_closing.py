@@ -49,3 +49,24 @@ def test_versions_and_current_rates(spark, workdir, monkeypatch, stops):
         assert rows(closing.close_months(employees, feed, *args)) == EXPECTED
         assert rows(spark.table(table).select(*RESULT_COLUMNS)) == rows(payroll.salary_per_hour(employees, feed))
     assert closing.close_months(employees, feed.limit(0), f"{workdir}/none", "missing_table", workdir).count() == 0
+
+
+def test_many_closings_read_the_feed_as_often_as_one_and_know_what_was_received(spark, workdir):
+    employees = [("a", "1", 1000, D("2019-01-01"), None), ("b", "1", 700, D("2019-01-01"), None), ("b", "1", 900, D("2019-05-01"), None)]
+    employees = spark.createDataFrame([*employees, ("b", "2", 800, D("2019-06-01"), None)], EMPLOYEES)
+    days = [(who, D(f"2020-0{month}-03"), D(f"2020-0{late}-20")) for who in "abx" for month in range(1, 5) for late in range(month, 7, 2)]
+    feed = [(str(i), who, day, "08:00:00", f"{9 + i % 7:02d}:00:00", late) for i, (who, day, late) in enumerate(days)]
+    stored = spark.createDataFrame(feed, TIMESHEET_FEED)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    with passing_table(spark) as table:
+        history = closing.close_months(employees, stored.mapInPandas(counted, TIMESHEET_FEED), f"{workdir}/history", table, workdir)
+    assert read.value <= 4 * len(feed)
+    for end in (D("2020-02-29"), D("2020-06-30")):
+        known = history.where((F.col("published_on") <= end) & F.coalesce(F.col("replaced_on") > end, F.lit(True)))
+        assert rows(known.select(*RESULT_COLUMNS)) == rows(payroll.salary_per_hour(employees, stored.where(F.col("received_on") <= end)))
