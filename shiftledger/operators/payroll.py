@@ -23,8 +23,8 @@ holding a large share of all punches never produces a skewed join.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions import month_label, month_start, rate_per_hour, year_label
-from shiftledger.operators.cleaning import clean_timesheets, resolve_known_employees
+from shiftledger.functions import integral_div, month_label, month_start, rate_per_hour, year_label
+from shiftledger.operators.cleaning import clean_timesheets, parsed_complete_punches, resolve_known_employees
 from shiftledger.session import materialize
 
 
@@ -49,6 +49,26 @@ def employee_month_seconds(clean: DataFrame) -> DataFrame:
     )
 
 
+def worked_employee_months(timesheets: DataFrame) -> DataFrame:
+    """:func:`employee_month_seconds` of the clean shifts, each of which is shuffled once, as three short values.
+
+    An employee's shifts of one week meet in a task, which drops the repeated
+    ones and adds up the rest.  An account with a large share of all shifts is
+    thus spread over the weeks, and at most six rows a month are left to add up.
+    """
+    day = F.lit(86400).cast("long")
+    weekday = F.coalesce(F.weekday("date"), F.lit(0))
+    punches = ((weekday * day + F.col("checkin_seconds")) * day + F.col("checkout_seconds")).alias("punches")
+    weeks = parsed_complete_punches(timesheets).select("employee_id", F.trunc("date", "week").alias("week"), punches)
+    shifts = weeks.repartition("employee_id", "week").distinct().select(
+        "employee_id",
+        F.date_add("week", integral_div("punches", day * day).cast("int")).alias("date"),
+        (integral_div("punches", day) % day).alias("checkin_seconds"),
+        (F.col("punches") % day).alias("checkout_seconds"),
+    )
+    return employee_month_seconds(shifts)
+
+
 def paid_employee_months(resolved: DataFrame, worked: DataFrame) -> DataFrame:
     """One row per (month_start, branch_id, employee_id, salary) from the seconds per employee and month.
 
@@ -149,7 +169,7 @@ def salary_per_hour(employees: DataFrame, timesheets: DataFrame, strict: bool =
     the checked result is stored first, so that no later filter, count or
     column choice can skip a check.
     """
-    totals = employee_month_totals(resolve_known_employees(employees), clean_timesheets(timesheets))
+    totals = paid_employee_months(resolve_known_employees(employees), worked_employee_months(timesheets))
     rates = labelled(rates_from_totals(totals, strict))
     return materialize(rates, "strict-rates") if strict else rates
 

@@ -1,9 +1,10 @@
 """Correcting stored timesheets by id from received files.
 
 The timesheets live in a catalog table split into buckets by a hash of their id,
-so that received ids are looked up in their own buckets only.  Within a bucket
-rows are sorted by date, so that computing a month skips most of the others.
-More buckets mean that a small file of corrections reads and rewrites less.
+so that received ids are looked up in their own buckets only, and go there while
+the stored rows stay where they are.  Within a bucket rows are sorted by date, so
+that computing a month skips most of the others.  A task rewrites a bucket.  More
+of them mean that a small file of corrections reads and rewrites less.
 """
 
 from pyspark.sql import DataFrame
@@ -21,17 +22,19 @@ BUCKET, BUCKETS = "id_bucket", "id_buckets"
 
 
 def _in_buckets(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("timesheet_id"), F.lit(buckets)).cast("int"))
+    """Rows with the bucket in which Spark looks for their id."""
+    return df.withColumn(BUCKET, F.pmod(F.hash("timesheet_id"), F.lit(buckets)))
 
 
 def store_by_id(timesheets: DataFrame, table: str, root: str, buckets: int = 64) -> None:
     """Create catalog table ``table`` with the given rows, split into ``buckets`` by timesheet_id."""
     spark = timesheets.sparkSession
     rows = _in_buckets(timesheets.select(*TIMESHEET_COLUMNS), buckets)
-    location = write_buckets(rows, root, BUCKET, "date")
+    location = write_buckets(rows.hint("rebalance", BUCKET), root, BUCKET, "timesheet_id", buckets, "date")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) "
+        f"CLUSTERED BY (timesheet_id) SORTED BY (date) INTO {buckets} BUCKETS "
         f"LOCATION '{location}' TBLPROPERTIES ('{BUCKETS}' = '{buckets}')"
     )
     spark.catalog.recoverPartitions(table)
@@ -69,7 +72,8 @@ def apply_timesheet_corrections(
     is_touched = F.col(BUCKET).isin(touched)
     stored = spark.table(timesheets)
     theirs = stored.where(is_touched)
-    lost = theirs.join(newest, "timesheet_id", "left_semi")
+    received = newest.select("timesheet_id").hint("shuffle_hash")  # goes to the buckets, which aren't shuffled
+    lost = theirs.join(received, "timesheet_id", "left_semi")
 
     change = lost.withColumn("n", F.lit(-1)).unionByName(newest.withColumn("n", F.lit(1)))
     change = change.groupBy(*TIMESHEET_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
@@ -77,8 +81,9 @@ def apply_timesheet_corrections(
     if not months:
         return spark.table(results).select(*RESULT_COLUMNS)
 
-    kept = theirs.join(newest, "timesheet_id", "left_anti")
-    location = write_buckets(kept.select(*stored.columns).unionByName(newest), root, BUCKET, "date")
+    kept = theirs.join(received, "timesheet_id", "left_anti").select(*stored.columns)
+    rows = kept.unionByName(newest.repartition(BUCKET))
+    location = write_buckets(rows, root, BUCKET, "timesheet_id", buckets, "date")
     corrected = stored.where(~is_touched).unionByName(spark.read.schema(stored.schema).parquet(location))
     replace_months(payroll.salary_per_hour(employees, corrected.where(in_months("date", months))), months, results, root)
     switch_partitions(spark, timesheets, BUCKET, touched, location)

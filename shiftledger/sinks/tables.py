@@ -167,15 +167,20 @@ def replace_months(df: DataFrame, months: list, name: str, root: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def write_buckets(df: DataFrame, root: str, bucket: str, sort_by: str) -> str:
+def write_buckets(df: DataFrame, root: str, bucket: str, key: str, buckets: int, sort_by: str) -> str:
     """Write ``df`` to a new folder under ``root``, split by ``bucket`` and sorted; returns the folder.
 
-    A bucket that outgrows a task, say by one key with very many rows, is
-    written by several.
+    ``bucket`` is the number that Spark gives ``key`` among ``buckets``, so that
+    a table over the folder joins by ``key`` without being shuffled.
     """
+    spark = df.sparkSession
     location = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
-    rows = df.hint("rebalance", bucket).sortWithinPartitions(bucket, sort_by)
-    rows.write.mode("errorifexists").partitionBy(bucket).parquet(location)
+    name = f"written_{uuid.uuid4().hex}"  # only tables are written in buckets; their files outlast this one
+    rows = df.write.format("parquet").option("path", location).option("compression", "zstd")
+    try:
+        rows.partitionBy(bucket).bucketBy(buckets, key).sortBy(sort_by).saveAsTable(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     return location
 
 

@@ -95,3 +95,13 @@ def test_repeated_ids_are_replaced_together_and_nothing_received_changes_nothing
         for sent, left in ((spark.createDataFrame([], UPLOAD_LINES), 3), (spark.createDataFrame(lines, UPLOAD_LINES), 1)):
             corrections.apply_timesheet_corrections(sent, employees, stored, results, f"{workdir}/quarantine", workdir)
             assert spark.table(stored).count() == left
+
+
+def test_stored_rows_stay_in_their_buckets_when_ids_are_looked_up(spark, tables):
+    received = spark.createDataFrame([("9",), ("1",)], "timesheet_id string").hint("shuffle_hash")
+    for _ in range(2):
+        found = spark.table(tables[1]).join(received, "timesheet_id", "left_semi")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert {r.timesheet_id for r in found.collect()} == {"9", "1"}
+        corrections.apply_timesheet_corrections(upload(spark, *FILES), *tables)  # rewritten buckets are no different

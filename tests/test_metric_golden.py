@@ -144,3 +144,15 @@ def test_metric_is_unchanged_by_order_partitioning_copies_and_incomplete_rows(sp
         .repartition(5)
     )
     assert as_dict(payroll.salary_per_hour(employees.repartition(3), noisy)) == base
+
+
+def test_weekly_sums_of_shifts_equal_those_of_the_clean_shifts(spark):
+    # repeated, reversed and midnight punches in weeks that span two months or years
+    days = ["2019-12-30", "2019-12-31", "2020-01-01", "2020-01-05", "2020-02-29", "2020-03-01", "1969-12-31", "1969-12-29", None]
+    punches = [("00:00:00", "23:59:59"), ("23:59:59", "00:00:00"), ("08:00:00", "17:00:00"), ("8:00:00", "17:00:00"), (None, "17:00:00")]
+    shifts = [(who, day, *pair) for who in ("a", "b", None) for day in days for pair in punches]
+    timesheets = spark.createDataFrame(shifts, "employee_id string, date string, checkin string, checkout string")
+    timesheets = timesheets.withColumn("date", F.col("date").cast("date"))
+    got = payroll.worked_employee_months(timesheets)
+    want = payroll.employee_month_seconds(cleaning.clean_timesheets(timesheets))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
